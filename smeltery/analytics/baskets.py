@@ -98,8 +98,8 @@ def recommend_products(star: Star, limit: int = 5) -> DataFrame:
         ]
     )
     owns = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
-    reasons = join_groups(join_groups(reasons, lists, ["because_of"]), owns, ["customer_id"], "left")
-    reads = reasons.selectExpr(
+    listed = join_groups(reasons, lists, ["because_of"])
+    reads = join_groups(listed, owns, ["customer_id"], "left").selectExpr(
         "customer_id", "top", f"least(size, {limit} + coalesce(owns, 0)) AS depth"
     )
     places = repeat_rows(reads, "depth", "step").selectExpr("customer_id", "top + step AS place")

@@ -89,14 +89,15 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_months: int =
     cutoffs = [F.add_months(F.lit(cutoff), -back * horizon_months) for back in range(3)]
     habits = snapshot(_habits(visits, cutoffs, horizon_months))
 
-    # The grid's size doesn't grow with the customers, so iterations are cheap, and sorting it
-    # makes the fit the same for any layout of the input.
+    # The calendar bounds the grid, not the number of customers. So iterations are cheap, and
+    # one sorted file of it makes the fit the same to the last bit for any layout of the input.
     grid = [(F.round(F.log1p(name) * _GRID_STEPS) / _GRID_STEPS).alias(name) for name in _HABITS]
     examples = snapshot(
         habits.filter(F.col("cutoff") < cutoff)
         .groupBy(*grid, F.col("bought_again").cast("double").alias("label"))
         .count()
-        .orderBy(*_HABITS, "label")
+        .repartition(1)
+        .sortWithinPartitions(*_HABITS, "label")
     )
     outcomes = dict(examples.groupBy("label").sum("count").collect())
 

@@ -8,7 +8,7 @@ as a share of all weights, including that of the row belonging to nobody in the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.logic import default_if_null
+from smeltery.functions.logic import any_of, default_if_null
 from smeltery.functions.text import UNKNOWN, decode
 from smeltery.operators.joins import flag_unmatched, join_groups, rows_in_groups, unmatched
 from smeltery.operators.pairs import one_edit_apart
@@ -30,6 +30,8 @@ ALREADY_LINKED_WEIGHT = 0.02
 OTHER_GENDER_WEIGHT = 0.1
 NOBODY_WEIGHT = 1.0
 
+_ERP_TABLES = (DEMOGRAPHICS, LOCATIONS)
+
 
 def _bare_number(name: str) -> Column:
     """An id in upper case, without anything but letters and digits and without any prefixes."""
@@ -44,41 +46,53 @@ def _id_alias(number: Column) -> Column:
 
 
 def _strays(bronze: Tables, customers: DataFrame) -> DataFrame:
+    """The raw ERP rows that match no customer, with their gender if they tell one."""
+    gen = decode("gen", ERP_GENDERS)
     rows = {
-        DEMOGRAPHICS: project(
-            bronze.demographics, cid="cid", cleaned=demographics_id(), gen=decode("gen", ERP_GENDERS)
-        ),
+        DEMOGRAPHICS: project(bronze.demographics, cid="cid", cleaned=demographics_id(), gen=gen),
         LOCATIONS: project(bronze.locations, cid="cid", cleaned=location_id(), gen=F.lit(UNKNOWN)),
     }
     strays = unmatched(union_labelled("table_name", rows), "cleaned", customers, "cst_key")
     return strays.select("table_name", "cid", "gen", _bare_number("cid").alias("bare"))
 
 
-def _leads(strays: DataFrame, numbers: DataFrame) -> DataFrame:
-    """For each distinct stray, every ``alias`` that may be its customer's, and the ``evidence``."""
+def _aliases(bronze: Tables, customers: DataFrame) -> DataFrame:
+    """Each customer under its id, and under every number that any of its rows has carried."""
+    numbers = project(bronze.customers, cst_id="cst_id", alias=_bare_number("cst_key"))
+    by_number = customers.join(numbers.dropna().distinct(), "cst_id")
+    return union_all([by_number, customers.withColumn("alias", _id_alias(F.col("cst_id")))])
+
+
+def _leads(strays: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each distinct stray, every ``alias`` that may be its customer's, and the ``evidence``.
+
+    Numbers are issued densely, so each has dozens of neighbours. A typing error is assumed only
+    for a number that nobody has carried, and only toward customers who lack an ERP row.
+    """
     asked = strays.select("table_name", "gen", "bare").dropna().distinct()
     digits = F.regexp_replace("bare", "[^0-9]", "").try_cast("bigint")
-    known = numbers.selectExpr("alias AS bare").distinct()
-    # Numbers are issued densely, so only single-character segments tell them apart.
-    near = one_edit_apart(asked.select("bare").distinct(), known, [], "bare", "alias", segments=16)
+    unheard_of = unmatched(asked.select("bare").distinct(), "bare", aliases, "alias")
+    lacking = any_of(F.col(f"lacks_{table}") for table in _ERP_TABLES)
+    vacant = project(aliases.filter(lacking & ~F.col("alias").startswith("#")), bare="alias")
+    near = one_edit_apart(unheard_of, vacant.distinct(), [], "bare", "alias", segments=16)
     leads = {
         "same_number": asked.withColumn("alias", F.col("bare")),
         "same_digits": asked.withColumn("alias", _id_alias(digits)),
         "one_edit": asked.join(near, "bare"),
     }
-    weighted = {k: v.withColumn("strength", F.lit(EVIDENCE_WEIGHTS[k])) for k, v in leads.items()}
+    weighted = {
+        evidence: rows.withColumn("strength", F.lit(EVIDENCE_WEIGHTS[evidence]))
+        for evidence, rows in leads.items()
+    }
     return drop_null_keys(union_labelled("evidence", weighted), ["alias"])
 
 
-def _holders(aliases: DataFrame, customers: DataFrame, silver: Tables) -> DataFrame:
+def _holders(aliases: DataFrame) -> DataFrame:
     """For each alias, ERP table and ERP gender: the best holder, and the weight of its rivals.
 
     Many customers may hold one number. Reducing them here keeps the join with the strays from
     multiplying.
     """
-    holders = aliases.join(customers, "cst_id")
-    for table in (DEMOGRAPHICS, LOCATIONS):
-        holders = flag_unmatched(holders, "cst_key", silver[table], "cid", f"lacks_{table}")
 
     def case(table: str, gender: str) -> Column:
         weight = F.when(F.col(f"lacks_{table}"), 1.0).otherwise(ALREADY_LINKED_WEIGHT)
@@ -92,7 +106,7 @@ def _holders(aliases: DataFrame, customers: DataFrame, silver: Tables) -> DataFr
     genders = sorted({*ERP_GENDERS.values(), UNKNOWN})
     cases = [case(LOCATIONS, UNKNOWN), *(case(DEMOGRAPHICS, gender) for gender in genders)]
     return (
-        holders.select("alias", "cst_id", "cst_key", F.inline(F.array(*cases)))
+        aliases.select("alias", "cst_id", "cst_key", F.inline(F.array(*cases)))
         .groupBy("alias", "table_name", "gen")
         .agg(
             F.expr("min(struct(-fit, cst_id, cst_key, fit)) AS best"),
@@ -107,20 +121,21 @@ def link_unmatched_erp_rows(bronze: Tables, silver: Tables) -> DataFrame:
 
     Without any candidate, the customer is null and the confidence 0.
     """
-    held = project(bronze.customers, cst_id="cst_id", alias=_bare_number("cst_key")).dropna()
-    customers, numbers = in_parallel(
-        held.sparkSession,
-        lambda: snapshot(silver.customers.select("cst_id", "cst_key", "cst_gndr")),
-        lambda: snapshot(held.distinct()),
+    customers = silver.customers.select("cst_id", "cst_key", "cst_gndr")
+    for table in _ERP_TABLES:
+        customers = flag_unmatched(customers, "cst_key", silver[table], "cid", f"lacks_{table}")
+    customers = snapshot(customers)
+    strays, aliases = in_parallel(
+        customers.sparkSession,
+        lambda: snapshot(_strays(bronze, customers)),
+        lambda: snapshot(_aliases(bronze, customers)),
     )
-    strays = snapshot(_strays(bronze, customers))
-    leads = snapshot(_leads(strays, numbers))
+    leads = snapshot(_leads(strays, aliases))
+    holders = _holders(rows_in_groups(aliases, leads, ["alias"]))
 
-    ids = project(customers, cst_id="cst_id", alias=_id_alias(F.col("cst_id")))
-    aliases = rows_in_groups(union_all([numbers, ids]), leads, ["alias"])
     stray = ["table_name", "gen", "bare"]
     candidates = (
-        leads.join(_holders(aliases, customers, silver), ["alias", "table_name", "gen"])
+        leads.join(holders, ["alias", "table_name", "gen"])
         .groupBy(*stray, "cst_id", "cst_key")
         .agg(
             F.max_by("evidence", "strength").alias("evidence"),

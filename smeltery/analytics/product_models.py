@@ -104,7 +104,8 @@ def predict_product_lines(products: DataFrame, test_every: int = 5) -> DataFrame
     rows = products.select(
         "product_key", "product_line", role.alias("data_role"), _tokens().alias("tokens")
     )
-    rows = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_SLOTS).transform(rows)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_SLOTS)
+    rows = hashing.transform(rows)
     training = rows.filter("data_role = 'train'")
     # Cleaning leaves only the few declared lines.
     lines = sorted(training.agg(F.collect_set("product_line")).first()[0])
@@ -115,4 +116,6 @@ def predict_product_lines(products: DataFrame, test_every: int = 5) -> DataFrame
         label = F.array_position(F.lit(lines), F.col("product_line")) - 1
         rows = NaiveBayes().fit(training.withColumn("label", label)).transform(rows)
         predicted = F.get(F.lit(lines), F.col("prediction").cast("int"))
-    return rows.select("product_key", "product_line", "data_role", predicted.alias("predicted_line"))
+    return rows.select(
+        "product_key", "product_line", "data_role", predicted.alias("predicted_line")
+    )

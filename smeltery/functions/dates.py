@@ -7,41 +7,39 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.logic import ColumnOrName, any_of, column
+from smeltery.functions.logic import ColumnOrName, any_of, column, quotient
 
 # The plausible range of a business date, as yyyyMMdd numbers. Both bounds pass.
 EARLIEST_DATE_NUMBER = 19000101
 LATEST_DATE_NUMBER = 20500101
 
+# The most days that each month can have, from month 0, which has none.
+_MONTH_LENGTHS = "array(0, 31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
+
 
 def timestamp_literal(moment: datetime) -> Column:
     """A wall-clock time as a literal. Passing it as text keeps time zones from shifting it."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def parse_int_date(name: str, strict: bool = False) -> Column:
-    """The day that the eight-digit yyyyMMdd number in column ``name`` stands for.
+def parse_int_date(number: ColumnOrName, strict: bool = False) -> Column:
+    """The day that an eight-digit yyyyMMdd number stands for.
 
     Null, zero, negatives and other lengths give null. An impossible day such as 20230230
-    gives null too, or fails the job if ``strict``. Integer arithmetic is several times faster
-    than formatting each number as text and parsing that.
+    gives null too, or fails the job if ``strict``. Taking the number apart is several times
+    faster than formatting it as text and parsing that.
     """
-    number = "`" + name.replace("`", "``") + "`"
-    year, month, day = f"({number} DIV 10000)", f"({number} DIV 100 % 100)", f"({number} % 100)"
-    impossible = f"raise_error(concat('Impossible date: ', {number}))" if strict else "NULL"
-    return F.expr(
-        f"""
-        CASE WHEN {number} >= 10000000 AND {number} <= 99999999 THEN
-            IF({month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= CASE
-                   WHEN {month} IN (4, 6, 9, 11) THEN 30
-                   WHEN {month} != 2 THEN 31
-                   WHEN {year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0) THEN 29
-                   ELSE 28 END,
-               make_date({year}, {month}, {day}),
-               {impossible})
-        END
-        """
-    )
+    number = column(number)
+    year, month, day = quotient(number, 10_000), quotient(number, 100) % 100, number % 100
+    fits_month = (number - 1) % 100 < F.get(F.expr(_MONTH_LENGTHS), month.cast("int"))
+    # 29 February in three years out of four, and in three century years out of four.
+    false_leap_day = (number % 4_00_00).isin(1_02_29, 2_02_29, 3_02_29)
+    false_leap_day |= (number % 400_00_00).isin(100_02_29, 200_02_29, 300_02_29)
+
+    parsed = F.when(fits_month & ~false_leap_day, F.make_date(year, month, day))
+    if strict:
+        parsed = parsed.otherwise(F.raise_error(F.format_string("Impossible date: %d", number)))
+    return F.when(number.between(1000_00_00, 9999_99_99), parsed)
 
 
 def implausible_date_number(

@@ -30,6 +30,11 @@ def default_if_null(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Integer division, truncated toward zero."""
+    return F.call_function("div", column(dividend), F.lit(divisor))
+
+
 def total(value: ColumnOrName) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return default_if_null(F.sum(value), 0)

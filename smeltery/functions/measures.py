@@ -7,7 +7,7 @@ Both repairs must read the original values, so apply them in one ``select`` or
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltery.functions.logic import ColumnOrName, column
+from smeltery.functions.logic import ColumnOrName, column, quotient
 
 
 def repair_amount(amount: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:
@@ -20,7 +20,7 @@ def repair_amount(amount: ColumnOrName, quantity: ColumnOrName, price: ColumnOrN
 def repair_price(amount: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:
     """The price if it is positive, else amount over quantity, truncated toward zero."""
     price = column(price)
-    implied = F.call_function("div", column(amount), F.nullif(quantity, F.lit(0)))
+    implied = quotient(amount, F.nullif(quantity, F.lit(0)))
     return F.when(price > 0, price).otherwise(implied)
 
 

@@ -30,9 +30,10 @@ def upsert_customers(store: TableStore, rows: DataFrame, **tallies: Column) -> d
     """
     table = _table(store)
     source_row = F.struct(*CUSTOMER_FIELDS, "cst_create_date").alias("source_row")
-    pool = drop_null_keys(rows, ["cst_id"]).select("cst_id", DELIVERED_AT, source_row, *tallies)
+    incoming = drop_null_keys(rows, ["cst_id"]).select("cst_id", DELIVERED_AT, source_row, *tallies)
+    pool = incoming
     if table.exists:
-        pool = pool.unionByName(table.rows_of(pool).select(*pool.columns))
+        pool = incoming.unionByName(table.rows_of(incoming).select(*incoming.columns))
 
     precedence = F.struct(
         newest_first("source_row.cst_create_date"),
@@ -46,7 +47,7 @@ def upsert_customers(store: TableStore, rows: DataFrame, **tallies: Column) -> d
     raw = winners.select(
         "cst_id", "best.source_row.*", f"best.{DELIVERED_AT}", *tallies, "best.source_row"
     )
-    return table.replace_groups(clean_customer_values(raw))
+    return table.replace_groups(incoming, clean_customer_values(raw))
 
 
 def stored_customers(store: TableStore) -> DataFrame:

@@ -62,3 +62,8 @@ def supersede(
     latest = pool.groupBy(*keys).agg(F.max(recency).alias("_latest"))
     compared = join_groups(pool, latest, keys, "left")
     return compared.select(*pool.columns, (recency == F.col("_latest")).alias("survives"))
+
+
+def survivors(pool: DataFrame) -> DataFrame:
+    """The rows that :func:`supersede` keeps, without its flags."""
+    return pool.filter("survives").drop("is_incoming", "survives")

@@ -59,24 +59,23 @@ class OverlayTable:
         return {self._base: base, self._overlay: Contents(base.schema)}
 
     def replace_groups(
-        self, rows: DataFrame, cleared: DataFrame | None = None
+        self, groups: DataFrame, rows: DataFrame, may_vanish: bool = False
     ) -> dict[str, Contents]:
-        """Put ``rows`` in place of the stored rows of their groups.
+        """Put ``rows`` in place of the stored rows of the groups that occur in ``groups``.
 
-        The groups in ``cleared`` lose their stored rows too, even if nothing takes their place.
+        Each of those groups must have a row in ``rows``, unless it ``may_vanish``.
         """
         if not self.exists:
             return self.replace_all(rows)
-        change = rows.withColumn("is_row", F.lit(True))
-        if cleared is not None:
-            markers = cleared.select(*self._keys).distinct().withColumn("is_row", F.lit(False))
-            change = union_all([change, markers])
-
         store = self._store
         if store.size(self._overlay) > self._compaction_share * store.size(self._base):
-            kept = rows_outside_groups(self.rows(), change, self._keys)
+            kept = rows_outside_groups(self.rows(), groups, self._keys)
             return self.replace_all(kept.unionByName(rows))
+
+        parts = [rows.withColumn("is_row", F.lit(True))]
+        if may_vanish:
+            parts.append(groups.select(*self._keys).distinct().withColumn("is_row", F.lit(False)))
         if store.tables[self._overlay].folders:
-            kept = rows_outside_groups(store.read(self._overlay), change, self._keys)
-            change = kept.unionByName(change)
-        return {self._overlay: store.write(self._overlay, change)}
+            parts.append(rows_outside_groups(store.read(self._overlay), groups, self._keys))
+        # Without rebalancing, every change would leave the overlay in more and smaller files.
+        return {self._overlay: store.write(self._overlay, union_all(parts).hint("rebalance"))}

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import match_key
-from smeltery.incremental.deliveries import KEYLESS_DELIVERY, as_first_load, mark_keyless, supersede
+from smeltery.incremental.deliveries import (
+    KEYLESS_DELIVERY,
+    as_first_load,
+    mark_keyless,
+    supersede,
+    survivors,
+)
 from smeltery.incremental.overlay import OverlayTable
 from smeltery.operators.joins import rows_in_groups
 from smeltery.operators.rows import union_all
@@ -40,7 +46,7 @@ def _histories(versions: DataFrame) -> DataFrame:
 def reloaded_products(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The cleaned versions that a full load would give after the deliveries."""
     pool = supersede(_versions(as_first_load(raw)), _versions(deliveries), _VERSION)
-    return clean_products(pool.filter("survives").select(*PRODUCT_FIELDS, "prd_start_dt"))
+    return clean_products(survivors(pool).select(*PRODUCT_FIELDS, "prd_start_dt"))
 
 
 class ProductHistory:
@@ -59,11 +65,10 @@ class ProductHistory:
         incoming = _versions(deliveries)
         stored = _versions(self._table.rows().select("source_row.*"))
         touched = union_all([incoming, rows_in_groups(stored, incoming, _VERSION)])
-        pool = supersede(
-            snapshot(rows_in_groups(stored, touched, ["history_key"])), incoming, _VERSION
-        )
-        rebuilt = _histories(pool.filter("survives"))
-        self._store.commit(self._table.replace_groups(rebuilt, cleared=pool))
+        affected = snapshot(rows_in_groups(stored, touched, ["history_key"]))
+        rebuilt = _histories(survivors(supersede(affected, incoming, _VERSION)))
+        keys = union_all([affected, incoming])
+        self._store.commit(self._table.replace_groups(keys, rebuilt, may_vanish=True))
 
     def rows(self) -> DataFrame:
         """Every cleaned version, with the time at which it was delivered."""

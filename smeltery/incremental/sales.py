@@ -1,19 +1,25 @@
 """The stored order lines, and totals that follow them as orders are added and replaced."""
 
-import functools
-import operator
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import month_start
-from smeltery.functions.logic import total
+from smeltery.functions.logic import any_of, total
 from smeltery.functions.text import match_key
-from smeltery.incremental.deliveries import KEYLESS_DELIVERY, as_first_load, mark_keyless, supersede
+from smeltery.incremental.deliveries import (
+    KEYLESS_DELIVERY,
+    as_first_load,
+    mark_keyless,
+    supersede,
+    survivors,
+)
 from smeltery.incremental.overlay import OverlayTable
-from smeltery.operators.joins import join_groups
+from smeltery.operators.rows import union_all
 from smeltery.plans.silver import clean_sales
 from smeltery.runtime import in_parallel, snapshot
 from smeltery.schemas import BRONZE, DELIVERED_AT, SALES
@@ -43,17 +49,12 @@ class Totals:
             *(total(value.cast("bigint") * sign).alias(name) for name, value in self.sums.items()),
         )
 
-    def compare(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """Add to each group of ``after`` its ``outcome``: new, changed or same."""
-        values = F.struct(*self.measures)
-        earlier = before.select(*self.groups, values.alias("before"))
-        outcome = (
-            F.when(F.isnull("before"), "new")
-            .when(values != F.col("before"), "changed")
-            .otherwise("same")
-        )
-        paired = join_groups(after, earlier, list(self.groups), "left")
-        return paired.select(*after.columns, outcome.alias("outcome"))
+    def with_outcome(self, totals: DataFrame) -> DataFrame:
+        """Say of each stored group whether it is new, changed or the same since the first load."""
+        moved = any_of(F.col(name) != F.col(f"opening_{name}") for name in self.measures)
+        outcome = F.when(F.isnull("opening_line_count"), "new").when(moved, "changed")
+        columns = [*self.groups, *self.measures, outcome.otherwise("same").alias("outcome")]
+        return totals.select(*columns)
 
 
 def monthly_product_totals() -> Totals:
@@ -93,7 +94,7 @@ class SalesLedger:
 
     def start(self, raw: DataFrame) -> None:
         """Store the first, full load."""
-        self._store.commit(self._write_all(_cleaned(as_first_load(raw))))
+        self._store.commit(self._write_first(_cleaned(as_first_load(raw))))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Apply whole deliveries. Neither their order nor applying one twice affects the result."""
@@ -103,38 +104,44 @@ class SalesLedger:
         """Write what merging delivered rows changes, for the caller to commit."""
         incoming = _cleaned(rows)
         if not self._lines.exists:
-            pool = supersede(incoming.limit(0), incoming, _ORDER)
-            return self._write_all(pool.filter("survives").select(*incoming.columns))
-        return self._write(OverlayTable.replace_groups, self._changes(incoming, whole_deliveries))
-
-    def _write_all(self, lines: DataFrame) -> dict[str, Contents]:
-        totals = {table: spec.of(lines, F.lit(1)) for spec, table in self._totals.items()}
-        return self._write(OverlayTable.replace_all, {self._lines: lines, **totals})
+            return self._write_first(survivors(supersede(incoming.limit(0), incoming, _ORDER)))
 
-    def _write(self, how: Callable, rows: Mapping[OverlayTable, DataFrame]) -> dict[str, Contents]:
-        jobs = (functools.partial(how, table, df) for table, df in rows.items())
-        return functools.reduce(operator.or_, in_parallel(self._store.spark, *jobs))
-
-    def _changes(self, incoming: DataFrame, whole: bool) -> dict[OverlayTable, DataFrame]:
-        """The new rows of the orders and of the groups of totals that ``incoming`` touches."""
         stored = self._lines.rows_of(incoming)
         # Lines of the first load lose to any delivery. Unless totals must take them back, the
         # filter lets the scan skip them, and a merge reads only what was delivered before.
         stored = snapshot(stored) if self._totals else stored.filter(F.isnotnull(DELIVERED_AT))
-        pool = supersede(stored, incoming, _ORDER, whole)
-        changes = {self._lines: pool.filter("survives").select(*incoming.columns)}
+        pool = supersede(stored, incoming, _ORDER, whole_deliveries)
+        return self._write_together(
+            partial(self._lines.replace_groups, incoming, survivors(pool)),
+            *(partial(self._write_steps, spec, pool) for spec in self._totals),
+        )
+
+    def _write_together(self, *writes: Callable[[], dict[str, Contents]]) -> dict[str, Contents]:
+        return dict(ChainMap(*in_parallel(self._store.spark, *writes)))
+
+    def _write_first(self, lines: DataFrame) -> dict[str, Contents]:
+        return self._write_together(
+            partial(self._lines.replace_all, lines),
+            *(partial(self._write_opening, spec, lines) for spec in self._totals),
+        )
+
+    def _write_opening(self, spec: Totals, lines: DataFrame) -> dict[str, Contents]:
+        opening = {f"opening_{name}": F.col(name) for name in spec.measures}
+        return self._totals[spec].replace_all(spec.of(lines, F.lit(1)).withColumns(opening))
 
+    def _write_steps(self, spec: Totals, pool: DataFrame) -> dict[str, Contents]:
+        """Add the incoming lines that count, and take back the stored ones that no longer do."""
         moving = pool.filter("survives = is_incoming")
-        for spec, table in self._totals.items():
-            steps = snapshot(spec.of(moving, F.expr("IF(is_incoming, 1, -1)")))
-            summed = steps.unionByName(table.rows_of(steps)).groupBy(*spec.groups)
-            changes[table] = summed.agg(*(F.sum(name).alias(name) for name in spec.measures))
-        return changes
+        steps = snapshot(spec.of(moving, F.expr("IF(is_incoming, 1, -1)")))
+        stored = self._totals[spec].rows_of(steps)
+        sums = (F.sum(name).alias(name) for name in stored.columns if name not in spec.groups)
+        updated = union_all([stored, steps]).groupBy(*spec.groups).agg(*sums)
+        return self._totals[spec].replace_groups(steps, updated)
 
     def rows(self) -> DataFrame:
         """Every cleaned line that still counts, with the time at which it was delivered."""
         return self._lines.rows().drop(KEYLESS_DELIVERY)
 
     def totals(self, spec: Totals) -> DataFrame:
-        """The stored totals of the groups that have any lines."""
+        """The groups that have any lines, with their totals and their ``opening_`` totals."""
         return self._totals[spec].rows().filter("line_count > 0")

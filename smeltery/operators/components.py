@@ -49,7 +49,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         if roots is None:
             roots = trees
         else:
-            roots = snapshot(_follow(roots, "root", trees).drop("moved").unionByName(trees), "roots")
+            rerooted = _follow(roots, "root", trees).drop("moved")
+            roots = snapshot(rerooted.unionByName(trees), "roots")
         edges = descending(_follow(_follow(edges, "high", trees), "low", trees), "high", "low")
         if edges.isEmpty():
             return roots

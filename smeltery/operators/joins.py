@@ -10,11 +10,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from smeltery.functions.logic import all_of
+from smeltery.functions.logic import all_of, default_if_null
 from smeltery.functions.text import match_key
-from smeltery.operators.skew import reshuffled
-from smeltery.schemas import TEXT
+from smeltery.operators.skew import hot_keys, reshuffled, salt
+from smeltery.schemas import INT, TEXT
 
 _PARENT_KEY = "_parent_key"
 
@@ -48,8 +49,25 @@ def lookup(
     """Add ``columns`` from the matching parent rows.
 
     A row without a match stays, with nulls. Several matches multiply it.
+
+    Adaptive execution can split only the left side of a left join. So the rows of a key that is
+    hot in the parent are divided into shares here, and its children go to meet each share.
     """
-    return _join(df, key, _keyed(parent, parent_key, columns), "left").drop(_PARENT_KEY)
+    keyed = _keyed(parent, parent_key, columns)
+    hot = hot_keys(keyed, _PARENT_KEY)
+    if not hot:
+        return _join(df, key, keyed, "left").drop(_PARENT_KEY)
+
+    entries = F.create_map(*(F.lit(item) for entry in hot.items() for item in entry))
+    shares = entries.cast(MapType(keyed.schema[_PARENT_KEY].dataType, INT))
+    divided = keyed.withColumn("_share", salt() % default_if_null(shares[F.col(_PARENT_KEY)], 1))
+    copies = df.withColumn("_shares", shares[business_key(df, key)]).withColumn(
+        "_copy", F.expr("explode(sequence(0, coalesce(_shares, 1) - 1))")
+    )
+    meets = (business_key(df, key) == reshuffled(_PARENT_KEY)) & (F.col("_copy") == F.col("_share"))
+    joined = copies.join(divided, meets, "left")
+    # A hot key has matches, so a copy that met an empty share is not an unmatched row.
+    return joined.filter(F.isnull("_shares") | F.isnotnull("_share")).select(*df.columns, *columns)
 
 
 def enrich(

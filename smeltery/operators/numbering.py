@@ -70,8 +70,9 @@ def running_totals(
         .dropna(how="all", subset=[f"_carry_{name}" for name in values])
     )
 
+    # With the hash in front, the sort compares integers and hardly ever the blocks themselves.
     so_far = (
-        Window.partitionBy("_block")
+        Window.partitionBy(F.xxhash64("_block"), "_block")
         .orderBy(position)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -15,44 +15,60 @@ from smeltery.runtime import snapshot
 CHUNK_SIZE = 1024
 
 
-def pairs_within(
-    members: DataFrame, group: str, member: str, chunk_size: int = CHUNK_SIZE
-) -> DataFrame:
-    """Each two members of a group, as ``first`` below ``second``, once for every shared group.
+def _oversized(members: DataFrame, group: str, chunk_size: int) -> DataFrame | None:
+    """The groups that exceed one chunk, with their ``row_count``; ``None`` if there are none."""
+    sizes = snapshot(count_by(members, [group]).filter(F.col("row_count") > chunk_size))
+    return None if sizes.isEmpty() else sizes
 
-    ``members`` must be distinct and free of nulls. A large group is hashed into chunks of about
-    ``chunk_size``, and each two chunks form a tile that any task can take. So no task holds a
-    whole group, and none emits much more than ``chunk_size`` squared pairs for one tile.
-    """
-    large = count_by(members, [group]).filter(F.col("row_count") > chunk_size)
-    chunk_count = default_if_null(F.ceil(F.col("row_count") / chunk_size), 1)
-    chunks = (
-        join_groups(members, large, [group], "left")
-        .groupBy(
-            group,
-            chunk_count.alias("chunks"),
-            F.pmod(F.xxhash64(member), chunk_count).alias("chunk"),
-        )
-        .agg(F.collect_list(member).alias("these"))
-    )
 
-    crossing = chunks.filter("chunks > 1").selectExpr(
-        "*", "explode(sequence(0, chunks - 1)) AS partner"
+def _pairs_inside_chunks(members: DataFrame, chunk: Sequence[str], member: str) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(member)).alias("these")
+    return (
+        spread(members, *chunk)
+        .groupBy(*chunk)
+        .agg(ordered)
+        .selectExpr("these", "posexplode(slice(these, 1, size(these) - 1)) AS (place, first)")
+        .selectExpr("first", "explode(slice(these, place + 2, size(these))) AS second")
     )
-    partners = crossing.filter("chunk > partner").select(
-        group, F.expr("partner AS chunk"), F.expr("chunk AS partner"), F.expr("these AS those")
+
+
+def _pairs_across_chunks(members: DataFrame, group: str, member: str) -> DataFrame:
+    sides = (
+        members.groupBy(group, "chunks", "chunk")
+        .agg(F.collect_list(member).alias("these"))
+        .withColumn("partner", F.expr("explode(sequence(0, chunks - 1))"))
+        .filter("partner != chunk")
+        .withColumn("tile", F.sort_array(F.array("chunk", "partner")))
     )
-    between = crossing.filter("chunk < partner").join(partners, [group, "chunk", "partner"])
-    inside = chunks.filter("size(these) > 1").selectExpr("*", "chunk AS partner", "these AS those")
-    tiles = spread(inside.unionByName(between), group, "chunk", "partner")
+    tiles = spread(sides, group, "tile").groupBy(group, "tile")
     return (
-        tiles.selectExpr("chunk != partner AS crosses", "those", "explode(these) AS a")
-        .selectExpr("crosses", "a", "explode(those) AS b")
-        .filter("crosses OR a < b")
+        tiles.agg(F.collect_list("these").alias("sides"))
+        .selectExpr("get(sides, 1) AS those", "explode(sides[0]) AS a")
+        .selectExpr("a", "explode(those) AS b")
         .selectExpr("least(a, b) AS first", "greatest(a, b) AS second")
     )
 
 
+def pairs_within(
+    members: DataFrame, group: str, member: str, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """Each two members of a group, as ``first`` below ``second``, once for every shared group.
+
+    This is for results that are themselves pairs. ``members`` must be distinct and free of
+    nulls. A large group is hashed into chunks of about ``chunk_size``, and each two chunks form
+    a tile that any task can take, so no task holds a whole group or emits all its pairs.
+    """
+    oversized = _oversized(members, group, chunk_size)
+    if oversized is None:
+        return _pairs_inside_chunks(members, [group], member)
+    chunks = default_if_null(F.ceil(F.col("row_count") / chunk_size), 1)
+    chunked = join_groups(members, oversized, [group], "left").withColumns(
+        {"chunks": chunks, "chunk": F.pmod(F.xxhash64(member), chunks)}
+    )
+    across = _pairs_across_chunks(chunked.filter("chunks > 1"), group, member)
+    return _pairs_inside_chunks(chunked, [group, "chunk"], member).unionByName(across)
+
+
 def frequent_pairs(
     members: DataFrame, group: str, member: str, at_least: int, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
@@ -64,20 +80,20 @@ def frequent_pairs(
     pair is still found, and the withheld groups are then looked up for the found pairs only.
     """
     members = members.select(F.col(group).alias("group"), F.col(member).alias("member"))
-    oversized = count_by(members, ["group"]).filter(F.col("row_count") > chunk_size)
+    frequent = F.col("shared") >= at_least
 
-    def counted(rows: DataFrame) -> DataFrame:
-        pairs = pairs_within(rows, "group", "member", chunk_size)
+    def counted(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("first", "second").agg(F.count("*").alias("shared"))
 
-    frequent = F.col("shared") >= at_least
-    if oversized.isEmpty():
-        return counted(members).filter(frequent)
+    oversized = _oversized(members, "group", chunk_size)
+    if oversized is None:
+        return counted(_pairs_inside_chunks(members, ["group"], "member")).filter(frequent)
 
     in_oversized = snapshot(join_groups(members, oversized, ["group"]))
     largest = [F.desc("row_count"), "group"]
     withheld = top_per_key(in_oversized, ["member"], largest, at_least - 1, "rank")
-    candidates = counted(members.join(withheld, ["group", "member"], "left_anti"))
+    offered = snapshot(members.join(withheld, ["group", "member"], "left_anti"))
+    candidates = counted(pairs_within(offered, "group", "member", chunk_size))
     for side in ("first", "second"):
         own = withheld.groupBy(F.col("member").alias(side)).agg(
             F.collect_list("group").alias(f"{side}_groups")
@@ -106,7 +122,8 @@ def _signatures(
     length = F.length(text)
     lengths = F.array(*(length + change for change in length_changes))
     cuts = (
-        df.select(*keys, text, F.explode(lengths).alias("_length"))
+        spread(df, F.xxhash64(*keys, text))
+        .select(*keys, text, F.explode(lengths).alias("_length"))
         .filter("_length >= 0")
         .withColumn("_parts", F.expr(f"greatest(1, least({segments}, _length))"))
         .withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
@@ -145,5 +162,5 @@ def one_edit_apart(
     else:
         distinct = F.col(text) != F.col(other)
     near = same & distinct & (F.levenshtein(text, other, 1) == 1)
-    # The optimizer doesn't count exploded rows, so it must not judge them small enough to broadcast.
+    # The optimizer doesn't count exploded rows, and might think them few enough to broadcast.
     return probes.join(index.hint("merge"), near).select(*keys, text, other).distinct()

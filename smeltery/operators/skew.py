@@ -1,5 +1,7 @@
 """Building blocks that keep a hot key, or a flood of identical rows, out of a single task."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ SALTS = 1024
 ROWS_PER_CHUNK = 1 << 16
 BROADCAST_ROWS = 1_000_000
 
+# A key is hot above this many rows. A table of this few bytes is not searched for such keys.
+HOT_KEY_ROWS = 250_000
+SMALL_TABLE_BYTES = 16 << 20
+
 
 def salt() -> Column:
     """A value that divides any group, even one of identical rows, as its input was divided.
@@ -28,6 +34,18 @@ def reshuffled(key: ColumnOrName) -> Column:
     return F.greatest(key, key)
 
 
+def hot_keys(df: DataFrame, key: str, limit: int = 1000) -> dict[object, int]:
+    """The hot values of ``key``, each with the number of tasks that it should be split over.
+
+    Only the ``limit`` hottest are collected. Any other holds under ``1 / limit`` of the rows.
+    """
+    if int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_TABLE_BYTES:
+        return {}
+    counts = df.groupBy(key).count().filter(F.col("count") > HOT_KEY_ROWS)
+    hottest = counts.orderBy(F.desc("count")).limit(limit).collect()
+    return {value: min(math.ceil(rows / HOT_KEY_ROWS), SALTS) for value, rows in hottest}
+
+
 def spread(df: DataFrame, *by: ColumnOrName) -> DataFrame:
     """Distribute a few rows that are about to multiply over all shuffle partitions.
 

@@ -6,15 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery import schemas
+from smeltery.functions.logic import total
 from smeltery.functions.text import match_key, split_key
 from smeltery.operators import checks
 from smeltery.operators.joins import Link, flag_unmatched, join_groups
 from smeltery.operators.profiles import exact_medians
-from smeltery.operators.rows import drop_null_keys, one_row_per_fault, project, union_labelled
+from smeltery.operators.rows import (
+    drop_null_keys,
+    one_row_per_fault,
+    project,
+    union_all,
+    union_labelled,
+)
 from smeltery.plans.gold import Star
 from smeltery.plans.silver import demographics_id, location_id
 from smeltery.runtime import snapshot
-from smeltery.schemas import SALES_DATES, SALES_MEASURES
+from smeltery.schemas import LOAD_TIME, SALES_DATES, SALES_MEASURES
 from smeltery.sources.tables import Tables
 
 EARLIEST_BIRTHDATE = date(1926, 1, 1)
@@ -28,6 +35,14 @@ UNPADDED_COLUMNS = {
     schemas.CATEGORIES: ("cat", "subcat", "maintenance"),
 }
 
+# What all lines of an order should agree on, under the name of its count of distinct values.
+HEADER_COUNTS = {
+    "customers": "sls_cust_id",
+    "order_dates": "sls_order_dt",
+    "ship_dates": "sls_ship_dt",
+    "due_dates": "sls_due_dt",
+}
+
 
 def silver_links(silver: Tables) -> dict[str, Link]:
     """Every place where one cleaned table points at another."""
@@ -130,28 +145,35 @@ def orphan_counts(silver: Tables) -> DataFrame:
 
 
 def order_consistency(sales: DataFrame) -> DataFrame:
-    """Orders whose cleaned lines repeat, or disagree on the customer or on a date."""
-    header = dict(
-        zip(
-            ("customers", "order_dates", "ship_dates", "due_dates"),
-            ("sls_cust_id", *SALES_DATES),
-            strict=True,
-        )
+    """Orders whose cleaned lines repeat, or disagree on the customer or on a date.
+
+    Counting four columns' distinct values is costly, so the faulty orders are found first.
+    """
+    order = ["sls_ord_num"]
+    lines = drop_null_keys(sales, order).drop(LOAD_TIME)
+    repeats = (
+        checks.count_by(lines, lines.columns)
+        .filter("row_count > 1")
+        .groupBy(*order)
+        .agg(F.expr("sum(row_count - 1) AS repeated_lines"))
     )
-    numbered = drop_null_keys(sales, ["sls_ord_num"])
-    headers = numbered.groupBy("sls_ord_num", *header.values()).agg(
-        F.count("*").alias("lines"),
-        F.count_distinct(F.struct("sls_prd_key", *SALES_MEASURES)).alias("distinct_lines"),
+    headers = checks.count_by(lines, [*order, *HEADER_COUNTS.values()])
+    faulty = (
+        union_all([headers.select(*order, "row_count"), repeats])
+        .groupBy(*order)
+        .agg(
+            F.sum("row_count").alias("line_count"),
+            total("repeated_lines").alias("repeated_lines"),
+            F.count("row_count").alias("headers"),
+        )
+        .filter("repeated_lines > 0 OR headers > 1")
     )
-    orders = headers.groupBy("sls_ord_num").agg(
-        F.sum("lines").alias("line_count"),
-        F.expr("sum(lines - distinct_lines) AS repeated_lines"),
-        *(
-            F.expr(f"count(DISTINCT {column}) + max(int({column} IS NULL)) AS {name}")
-            for name, column in header.items()
-        ),
+    values = (
+        F.expr(f"count(DISTINCT {column}) + max(int({column} IS NULL)) AS {name}")
+        for name, column in HEADER_COUNTS.items()
     )
-    return orders.filter((F.col("repeated_lines") > 0) | (F.greatest(*header) > 1))
+    orders = join_groups(headers, faulty, order).groupBy(*order, "line_count", "repeated_lines")
+    return orders.agg(*values)
 
 
 def price_outliers(sales: DataFrame, factor: int = 5) -> DataFrame:
@@ -178,8 +200,8 @@ def join_fanout(customers: DataFrame, products: DataFrame) -> DataFrame:
 
 def flag_fact_keys(star: Star) -> DataFrame:
     """The fact with ``no_customer`` and ``no_product``: whether that key leads nowhere."""
-    facts = flag_unmatched(star.sales, "customer_key", star.customers, "customer_key", "no_customer")
-    return flag_unmatched(facts, "product_key", star.products, "product_key", "no_product")
+    rows = flag_unmatched(star.sales, "customer_key", star.customers, "customer_key", "no_customer")
+    return flag_unmatched(rows, "product_key", star.products, "product_key", "no_product")
 
 
 def fact_keys(star: Star) -> DataFrame:

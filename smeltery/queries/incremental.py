@@ -51,10 +51,9 @@ def update_sales_totals(spark: SparkSession, folder: str, runs: int = RUNS) -> D
     totals = monthly_product_totals()
     ledger = SalesLedger(scratch_store(spark), [totals])
     ledger.start(read_sources(spark, folder).sales)
-    opening = ledger.totals(totals)
     for deliveries in in_runs(read_deliveries(spark, folder, SALES), runs):
         ledger.merge(deliveries)
-    return totals.compare(opening, ledger.totals(totals))
+    return totals.with_outcome(ledger.totals(totals))
 
 
 def resolve_late_customers(spark: SparkSession, folder: str, runs: int = RUNS) -> DataFrame:

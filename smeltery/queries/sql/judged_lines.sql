@@ -18,11 +18,14 @@ SELECT source_table, file_name, line_no, line_text,
        [nullif(field, '') FOR field IN any_value(fields)] AS fields,
        CASE WHEN count(*) <> length(any_value(layout)) THEN 'field_count'
             WHEN NOT bool_and(cell = '' OR CASE kind
-                WHEN 'i' THEN regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS INTEGER) IS NOT NULL
-                WHEN 'l' THEN regexp_full_match(cell, '-?[0-9]+') AND try_cast(cell AS BIGINT) IS NOT NULL
+                WHEN 'i' THEN regexp_full_match(cell, '-?[0-9]+')
+                          AND try_cast(cell AS INTEGER) IS NOT NULL
+                WHEN 'l' THEN regexp_full_match(cell, '-?[0-9]+')
+                          AND try_cast(cell AS BIGINT) IS NOT NULL
                 WHEN 'd' THEN regexp_full_match(cell, '\d{4}-\d\d-\d\d')
                           AND coalesce(year(try_cast(cell AS DATE)) > 0, false)
-                WHEN 't' THEN regexp_full_match(cell, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+                WHEN 't' THEN regexp_full_match(
+                                  cell, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
                           AND coalesce(year(try_cast(cell AS TIMESTAMP)) > 0, false)
                 ELSE true END) THEN 'bad_value'
             WHEN bool_or(kind = 's' AND length(cell) > 50) THEN 'too_long'

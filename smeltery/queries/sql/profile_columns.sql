@@ -25,9 +25,12 @@ shown AS (
            (if(kind IN ('INTEGER', 'BIGINT'), try_cast(cell AS BIGINT), 0), cell) AS place
     FROM cells
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(DISTINCT cell) AS distinct_count, count(*) FILTER (regexp_full_match(cell, ' *')) AS blank_count,
+SELECT table_name, column_name, count(kind) AS row_count, count(kind) - count(cell) AS null_count,
+       count(DISTINCT cell) AS distinct_count,
+       count(*) FILTER (regexp_full_match(cell, ' *')) AS blank_count,
        (max(length(cell)) FILTER (kind = 'VARCHAR'))::INTEGER AS max_length,
        arg_min(label, place) AS min_value, arg_max(label, place) AS max_value
-FROM shown
+FROM source_table_names
+JOIN information_schema.columns USING (table_name)
+LEFT JOIN shown USING (table_name, column_name)
 GROUP BY table_name, column_name

@@ -27,14 +27,15 @@ from smeltery.runtime import small_frame, snapshot
 from smeltery.schemas import BIGINT, DATE, INT, TEXT, TEXT_LIMIT, TIMESTAMP, table, text_columns
 from smeltery.sources.files import FileSystem, literal_path
 
-# How a value of each type must be written. A cast then tests its range or the calendar.
+# How a field of each type may be written. A cast then tests its range or the calendar.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _SPELLINGS = {
-    TEXT: "[^,]++",
-    INT: "-?[0-9]++",
-    BIGINT: "-?[0-9]++",
-    DATE: _DAY,
-    TIMESTAMP: _DAY + "(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",
+    TEXT: "[^,]*",
+    INT: "-?[0-9]*",
+    BIGINT: "-?[0-9]*",
+    DATE: f"(?:{_DAY})?",
+    TIMESTAMP: f"(?:{_DAY}(?: {_TIME})?)?",
 }
 
 _SCANNED_LINES = table(file_path=TEXT, split_start=BIGINT, line_text=TEXT)
@@ -47,7 +48,9 @@ def parse_lines(lines: DataFrame, schema: StructType, text_limit: int = TEXT_LIM
     """
     text = F.col("line_text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    split = lines.withColumn("line_text", bare).withColumn("_fields", F.split(text, ","))
+    # Filters can't be pushed through a generator, so they don't each split the line again.
+    fields = F.explode(F.array(F.split(text, ",")))
+    split = lines.withColumn("line_text", bare).withColumn("_fields", fields)
     typed = split.selectExpr(
         "*",
         *(
@@ -57,7 +60,7 @@ def parse_lines(lines: DataFrame, schema: StructType, text_limit: int = TEXT_LIM
         ),
     )
 
-    pattern = ",".join(f"(?:{_SPELLINGS[field.dataType]})?" for field in schema)
+    pattern = ",".join(_SPELLINGS[field.dataType] for field in schema)
     unconverted = any_of(
         F.expr(f"`{field.name}` IS NULL AND get(_fields, {place}) != ''")
         for place, field in enumerate(schema)

@@ -49,6 +49,8 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The committed rows of a table. Later commits don't change the returned frame."""
+        if table not in self.tables:
+            raise LookupError(f"No table {table} has been committed under {self.root}")
         return self.scan(self.tables[table])
 
     def scan(self, contents: Contents) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from smeltery import schemas
+from smeltery.runtime import small_frame
 from smeltery.sources.files import literal_path
 from smeltery.sources.store import Contents, TableStore
 
@@ -77,5 +78,8 @@ class StreamingJob(ABC):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
-        """Process every file that has landed, then stop."""
+        """Process every file that has landed, then stop. If none ever has, the tables are empty."""
         self.start(availableNow=True).awaitTermination()
+        store = self.open_store()
+        if not store.tables:
+            store.commit(self.write_batch(store, small_frame(self.spark, [], self.stream().schema)))

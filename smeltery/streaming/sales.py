@@ -79,7 +79,8 @@ class DailySales(StreamingJob):
 
     def result(self) -> DataFrame:
         totals = daily_totals()
-        return SalesLedger(self.open_store(), [totals]).totals(totals)
+        stored = SalesLedger(self.open_store(), [totals]).totals(totals)
+        return stored.select(*totals.groups, *totals.measures)
 
 
 class SalesQualityMonitor(StreamingJob):
