@@ -28,7 +28,8 @@ def _people(silver: Tables) -> DataFrame:
         cst_key="cst_key",
     )
     births = project(silver.demographics, cid=match_key("cid"), bdate="bdate").dropna().distinct()
-    return snapshot(lookup(customers, "cst_key", births, "cid", ["bdate"]).drop("cst_key"))
+    people = lookup(customers, "cst_key", births, "cid", ["bdate"], few_matches=True)
+    return snapshot(people.drop("cst_key"))
 
 
 def _matches(people: DataFrame) -> DataFrame:

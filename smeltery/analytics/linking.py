@@ -8,7 +8,7 @@ as a share of all weights, including that of the row belonging to nobody in the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.logic import any_of, default_if_null
+from smeltery.functions.logic import default_if_null
 from smeltery.functions.text import UNKNOWN, decode
 from smeltery.operators.joins import flag_unmatched, join_groups, rows_in_groups, unmatched
 from smeltery.operators.pairs import one_edit_apart
@@ -24,13 +24,14 @@ EVIDENCE_WEIGHTS = {
     # Its digits are the customer's id.
     "same_digits": 20.0,
     # One character away from a present or former customer number.
-    "one_edit": 2.0,
+    "one_edit": 0.5,
 }
 ALREADY_LINKED_WEIGHT = 0.02
 OTHER_GENDER_WEIGHT = 0.1
 NOBODY_WEIGHT = 1.0
 
 _ERP_TABLES = (DEMOGRAPHICS, LOCATIONS)
+_ID_MARK = "#"
 
 
 def _bare_number(name: str) -> Column:
@@ -42,7 +43,7 @@ def _bare_number(name: str) -> Column:
 
 def _id_alias(number: Column) -> Column:
     """A numeric id as text that no bare number can equal."""
-    return F.concat(F.lit("#"), number.cast("string"))
+    return F.concat(F.lit(_ID_MARK), number.cast("string"))
 
 
 def _strays(bronze: Tables, customers: DataFrame) -> DataFrame:
@@ -67,14 +68,13 @@ def _leads(strays: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each distinct stray, every ``alias`` that may be its customer's, and the ``evidence``.
 
     Numbers are issued densely, so each has dozens of neighbours. A typing error is assumed only
-    for a number that nobody has carried, and only toward customers who lack an ERP row.
+    for a number that nobody has carried.
     """
     asked = strays.select("table_name", "gen", "bare").dropna().distinct()
     digits = F.regexp_replace("bare", "[^0-9]", "").try_cast("bigint")
     unheard_of = unmatched(asked.select("bare").distinct(), "bare", aliases, "alias")
-    lacking = any_of(F.col(f"lacks_{table}") for table in _ERP_TABLES)
-    vacant = project(aliases.filter(lacking & ~F.col("alias").startswith("#")), bare="alias")
-    near = one_edit_apart(unheard_of, vacant.distinct(), [], "bare", "alias", segments=16)
+    numbers = project(aliases.filter(~F.col("alias").startswith(_ID_MARK)), bare="alias")
+    near = one_edit_apart(unheard_of, numbers.distinct(), [], "bare", "alias", segments=16)
     leads = {
         "same_number": asked.withColumn("alias", F.col("bare")),
         "same_digits": asked.withColumn("alias", _id_alias(digits)),

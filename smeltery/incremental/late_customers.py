@@ -54,7 +54,8 @@ class LateCustomerGate:
             df.select(*_DELIVERED_LINE.names)
             for df in (store.read(WAITING_LINES), delivered_between(lines, after, through))
         )
-        found = lookup(pending, "sls_cust_id", store.scan(known), "cst_id", ["cst_id", "known_at"])
+        ids = store.scan(known)
+        found = lookup(pending, "sls_cust_id", ids, "cst_id", ids.columns, few_matches=True)
         waits = F.isnull("cst_id")
         status = (
             F.when(waits, "waiting")

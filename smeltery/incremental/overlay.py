@@ -5,7 +5,7 @@ all of it. Replaced groups go to a small overlay instead, which hides their rows
 Once the overlay has grown to a share of the base, the next change folds the two together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from smeltery.operators.joins import rows_in_groups, rows_outside_groups
 from smeltery.operators.rows import union_all
 from smeltery.sources.store import Contents, TableStore
 
-COMPACTION_SHARE = 0.5
+COMPACTION_SHARE = 0.25
 
 
 class OverlayTable:
@@ -42,17 +42,21 @@ class OverlayTable:
 
     def rows(self) -> DataFrame:
         """The table's committed rows."""
-        base = self._store.read(self._base)
+        return self._rows(lambda rows: rows)
+
+    def rows_of(self, groups: DataFrame) -> DataFrame:
+        """The committed rows of the groups that occur in ``groups``."""
+        return self._rows(lambda rows: rows_in_groups(rows, groups, self._keys))
+
+    def _rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Narrowing the base first spares most of it the join with the overlay."""
+        base = narrow(self._store.read(self._base))
         if not self._store.tables[self._overlay].folders:
             return base
         overlay = self._store.read(self._overlay)
-        present = overlay.filter("is_row").drop("is_row")
+        present = narrow(overlay.filter("is_row").drop("is_row"))
         return rows_outside_groups(base, overlay, self._keys).unionByName(present)
 
-    def rows_of(self, groups: DataFrame) -> DataFrame:
-        """The committed rows of the groups that occur in ``groups``."""
-        return rows_in_groups(self.rows(), groups, self._keys)
-
     def replace_all(self, rows: DataFrame) -> dict[str, Contents]:
         """Write the whole table anew."""
         base = self._store.write(self._base, rows)

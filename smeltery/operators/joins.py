@@ -44,7 +44,12 @@ def _join(df: DataFrame, key: str, keyed: DataFrame, how: str) -> DataFrame:
 
 
 def lookup(
-    df: DataFrame, key: str, parent: DataFrame, parent_key: str, columns: Sequence[str]
+    df: DataFrame,
+    key: str,
+    parent: DataFrame,
+    parent_key: str,
+    columns: Sequence[str],
+    few_matches: bool = False,
 ) -> DataFrame:
     """Add ``columns`` from the matching parent rows.
 
@@ -52,9 +57,10 @@ def lookup(
 
     Adaptive execution can split only the left side of a left join. So the rows of a key that is
     hot in the parent are divided into shares here, and its children go to meet each share.
+    ``few_matches`` promises that there is no such key, which saves looking for one.
     """
     keyed = _keyed(parent, parent_key, columns)
-    hot = hot_keys(keyed, _PARENT_KEY)
+    hot = {} if few_matches else hot_keys(keyed, _PARENT_KEY)
     if not hot:
         return _join(df, key, keyed, "left").drop(_PARENT_KEY)
 

@@ -1,33 +1,58 @@
 """Estimates from mergeable summaries of fixed size: one scan, and no rows are shuffled."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.logic import default_if_null
+from smeltery.functions.logic import default_if_null, quotient
 from smeltery.operators.joins import Link, business_key
 from smeltery.operators.rows import drop_null_keys, project, union_all
 
-# Sketches hold 2 ** 14 entries, for a standard error under one percent.
+# Distinct-count sketches hold 2 ** 14 entries, for a standard error under one percent.
 SKETCH_BITS = 14
 
+# A quantile sketch of this size is off by about 0.15 percent in rank.
+QUANTILE_SKETCH_SIZE = 2000
+
+MERGE_FAN_IN = 1024
+
+
+def _sketch(
+    df: DataFrame,
+    keys: Sequence[str],
+    names: Sequence[str],
+    build: Callable[[str], Column],
+    merge: Callable[[str], Column],
+) -> DataFrame:
+    """Sketch the named columns for each group of ``keys``.
+
+    Merging goes in two levels, so that no task receives a sketch from every input partition.
+    """
+    branch = quotient(F.spark_partition_id(), MERGE_FAN_IN)
+    branches = df.withColumn("_branch", branch).groupBy(*keys, "_branch")
+    partial = branches.agg(*(build(name).alias(name) for name in names))
+    return partial.groupBy(*keys).agg(*(merge(name).alias(name) for name in names))
+
 
 def key_overlap(link: Link) -> DataFrame:
     """One row that estimates the distinct keys on each side of a link, and on both."""
-    keys = union_all(
-        [
-            project(link.child, child=business_key(link.child, link.child_key)),
-            project(link.parent, parent=business_key(link.parent, link.parent_key)),
-        ]
-    )
 
-    def sketch(side: str) -> Column:
+    def hashed(df: DataFrame, key: str, side: str) -> DataFrame:
         # A sketch passes over empty text, which is an ordinary key here; its hash is not empty.
-        return F.theta_sketch_agg(F.when(F.isnotnull(side), F.xxhash64(side)), SKETCH_BITS)
-
-    sketches = keys.agg(sketch("child").alias("child"), sketch("parent").alias("parent"))
+        return drop_null_keys(df, [key]).select(F.xxhash64(business_key(df, key)).alias(side))
+
+    child = hashed(link.child, link.child_key, "child")
+    parent = hashed(link.parent, link.parent_key, "parent")
+    sketches = _sketch(
+        union_all([child, parent]),
+        [],
+        ["child", "parent"],
+        lambda name: F.theta_sketch_agg(name, SKETCH_BITS),
+        lambda name: F.theta_union_agg(name, SKETCH_BITS),
+    )
     return project(
         sketches,
         child_keys=F.theta_sketch_estimate("child"),
@@ -43,15 +68,20 @@ def heavy_keys(df: DataFrame, keys: Mapping[str, Column], share: float = 0.01) -
     A frequent-items sketch of ``k`` counters errs by at most ``3.5 / k`` of the rows. It is
     sized to keep that under a quarter of ``share``, and the cut is made at three quarters.
     """
-    counters, reported = round(16 / share), round(2 / share) + 1
-    summary = project(df, **keys).agg(
-        F.count("*").alias("all_rows"),
-        *(F.expr(f"approx_top_k(`{name}`, {reported}, {counters})").alias(name) for name in keys),
+    counters, reported = math.ceil(16 / share), math.ceil(2 / share) + 1
+    # A constant is never miscounted, so its sketch gives the number of rows in the same scan.
+    # Grouping by another keeps empty partitions out of the merge, which fails on having no input.
+    summary = _sketch(
+        project(df, **keys, _all=F.lit(0), _table=F.lit(0)),
+        ["_table"],
+        [*keys, "_all"],
+        lambda name: F.expr(f"approx_top_k_accumulate(`{name}`, {counters})"),
+        lambda name: F.expr(f"approx_top_k_combine(`{name}`, {counters})"),
     )
 
     def entries(name: str) -> Column:
         return F.transform(
-            name,
+            F.expr(f"approx_top_k_estimate(`{name}`, {reported})"),
             lambda entry: F.struct(
                 F.lit(name).alias("column_name"),
                 entry["item"].cast("string").alias("key_value"),
@@ -59,25 +89,35 @@ def heavy_keys(df: DataFrame, keys: Mapping[str, Column], share: float = 0.01) -
             ),
         )
 
-    found = summary.select("all_rows", F.inline(F.concat(*map(entries, keys))))
+    all_rows = F.expr("get(approx_top_k_estimate(_all, 1), 0).count AS all_rows")
+    found = summary.select(all_rows, F.inline(F.concat(*map(entries, keys))))
     heavy = F.col("estimated_rows") >= F.col("all_rows") * (0.75 * share)
     return found.filter(heavy & F.isnotnull("key_value")).drop("all_rows")
 
 
-def percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, points: Sequence[int], accuracy: int = 2000
-) -> DataFrame:
-    """Each group's ``value`` at each ``percentile_no``, off by ``1 / accuracy`` in rank at most."""
-    estimates = F.percentile_approx(value, [point / 100 for point in points], accuracy)
-    groups = drop_null_keys(df, [value]).groupBy(*keys).agg(estimates.alias(value))
-    by_point = F.map_from_arrays(F.lit(list(points)), value)
-    return groups.select(*keys, F.explode(by_point).alias("percentile_no", value))
+def percentiles(df: DataFrame, keys: Sequence[str], value: str, points: Sequence[int]) -> DataFrame:
+    """For each group and ``percentile_no``, one of its integer values that has about that rank."""
+    sketches = _sketch(
+        drop_null_keys(df, [value]),
+        keys,
+        [value],
+        lambda name: F.kll_sketch_agg_bigint(name, QUANTILE_SKETCH_SIZE),
+        lambda name: F.kll_merge_agg_bigint(name, QUANTILE_SKETCH_SIZE),
+    )
+    estimates = F.kll_sketch_get_quantile_bigint(value, F.lit([point / 100 for point in points]))
+    by_point = F.map_from_arrays(F.lit(list(points)), estimates)
+    return sketches.select(*keys, F.explode(by_point).alias("percentile_no", value))
 
 
 def daily_sketches(df: DataFrame, day: str, key: str) -> DataFrame:
     """One ``sketch`` of the distinct keys of each ``day``, from which any range is answered."""
-    days = drop_null_keys(df, [day, key]).groupBy(F.col(day).alias("day"))
-    return days.agg(F.hll_sketch_agg(key, SKETCH_BITS).alias("sketch"))
+    return _sketch(
+        project(drop_null_keys(df, [day, key]), day=day, sketch=key),
+        ["day"],
+        ["sketch"],
+        lambda name: F.hll_sketch_agg(name, SKETCH_BITS),
+        F.hll_union_agg,
+    )
 
 
 def distinct_between(sketches: DataFrame, first: date, last: date) -> DataFrame:

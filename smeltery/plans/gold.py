@@ -110,12 +110,13 @@ class Star:
     @classmethod
     def build(cls, silver: Tables) -> "Star":
         """Number the dimensions now; the fact is computed by whatever reads it."""
-        customers, products = in_parallel(
-            silver.sales.sparkSession,
+        customers, products, sales = in_parallel(
+            silver.categories.sparkSession,
             lambda: dim_customers(silver),
             lambda: dim_products(silver.products, silver.categories),
+            lambda: silver.sales,
         )
-        return cls(customers, products, keyed_sales(silver.sales, customers, products))
+        return cls(customers, products, keyed_sales(sales, customers, products))
 
     @classmethod
     def read(cls, gold: TableStore) -> "Star":
@@ -134,5 +135,5 @@ class Star:
         for dimension, key in ((self.customers, "customer_key"), (self.products, "product_key")):
             offered = set(dimension.columns) - set(lines.columns)
             if wanted := [name for name in attributes if name in offered]:
-                lines = lookup(lines, key, dimension, key, wanted)
+                lines = lookup(lines, key, dimension, key, wanted, few_matches=True)
         return lines.select(*FACT_COLUMNS, *attributes)

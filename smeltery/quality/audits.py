@@ -39,7 +39,8 @@ def dropped_customers(raw: DataFrame) -> DataFrame:
     """
     whole_row = F.struct(*raw.columns)
     kept = newest_customer_rows(raw).select("cst_id", whole_row.alias("kept"))
-    compared = lookup(count_by(raw, raw.columns), "cst_id", kept, "cst_id", ["kept"])
+    copies = count_by(raw, raw.columns)
+    compared = lookup(copies, "cst_id", kept, "cst_id", ["kept"], few_matches=True)
     reason = (
         F.when(F.isnull("cst_id"), "null_id")
         .when(whole_row == F.col("kept"), "repeat")

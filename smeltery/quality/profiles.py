@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery import schemas
+from smeltery.functions.text import match_key
 from smeltery.operators.joins import lookup
 from smeltery.operators.profiles import profile_domain, profile_precedence
-from smeltery.operators.rows import filter_in, union_all, union_labelled
+from smeltery.operators.rows import filter_in, project, union_all, union_labelled
 from smeltery.plans.gold import GENDER_SOURCES, customer_members
 from smeltery.plans.silver import rebuild_product_ends
 from smeltery.sources.tables import Tables
@@ -42,6 +43,6 @@ def product_validity(raw: DataFrame, product_keys: Sequence[str] | None = None)
 
 def gender_precedence(silver: Tables) -> DataFrame:
     """The combinations of CRM and ERP gender that occur, and the value that the star takes."""
-    erp_genders = silver.demographics.select("cid", "gen").distinct()
-    paired = lookup(silver.customers, "cst_key", erp_genders, "cid", ["gen"])
+    erp_genders = project(silver.demographics, cid=match_key("cid"), gen="gen").distinct()
+    paired = lookup(silver.customers, "cst_key", erp_genders, "cid", ["gen"], few_matches=True)
     return profile_precedence(paired, GENDER_SOURCES, "new_gen")

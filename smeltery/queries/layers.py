@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery import schemas
 from smeltery.plans import customers, gold, sales
-from smeltery.queries.inputs import scratch_store, silver_of, star_of
+from smeltery.queries.inputs import scratch_store, scratch_warehouse, silver_of, star_of
 from smeltery.sources.tables import read_deliveries, read_sources
 
 MART_COUNTRIES = ("Germany", "Norway", "United States")
@@ -38,7 +38,7 @@ def silver_locations(spark: SparkSession, folder: str) -> DataFrame:
 def silver_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The stored category table, after it is replaced by a stamped copy of the source."""
     categories = silver_of(spark, folder).categories
-    return scratch_store(spark).full_refresh(schemas.CATEGORIES, categories)
+    return scratch_warehouse(spark).silver.full_refresh(schemas.CATEGORIES, categories)
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltery.sources.files import FileSystem
+from smeltery.sources.files import TemporaryFolder, literal_path
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: dict[tuple[str, str], str] = {}
-_scratch_lock = threading.Lock()
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_application_folders_lock = threading.Lock()
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,18 +41,37 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, parent)
+    with _application_folders_lock:
+        if owner not in _application_folders:
+            _application_folders[owner] = TemporaryFolder(spark, parent)
+        return _application_folders[owner]
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own scratch folder, and remove that when the block ends.
+
+    This keeps a long-lived application, such as a stream, from filling the shared folder.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage, valid until the application ends.
+    """An unused path in shared storage.
 
-    It lies in a folder that the application makes for itself and removes on exit.
+    It lasts as long as the enclosing :func:`scratch_space` block, or else the application.
     """
-    owner = (spark.sparkContext.applicationId, shared_folder(spark))
-    with _scratch_lock:
-        if owner not in _scratch_folders:
-            folder = f"{owner[1]}/smeltery-{uuid.uuid4().hex}"
-            FileSystem(spark, folder).make_temporary_folder(folder)
-            _scratch_folders[owner] = folder
-    return f"{_scratch_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = _block_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def snapshot(df: DataFrame, label: str = "snapshot") -> DataFrame:
@@ -60,8 +82,8 @@ def snapshot(df: DataFrame, label: str = "snapshot") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return spark.read.schema(df.schema).parquet(literal_path(path))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
@@ -75,5 +97,7 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     Every job runs to its end. The results come in the order given; the first error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [future.result() for future in futures]

@@ -3,13 +3,23 @@
 No result depends on these settings, so the library also runs in a session made elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Keep streaming state on the executors' disks. The default store holds all of it on their heap.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
@@ -21,6 +31,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Favour throughput, and leave room for generated code without full collections to make it.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+
 
 def build_session(
     app_name: str = "smeltery", settings: Mapping[str, str] | None = None
@@ -37,8 +50,22 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": str(512 * 1024),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
     return build_session(settings={**local, **(settings or {})})
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those ``settings`` that the session has not set for itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

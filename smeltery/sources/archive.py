@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from smeltery.operators.rows import union_all
 from smeltery.sources.extracts import parse_lines
 
-LINES_PER_VOLUME = 2_000_000
+LINES_PER_VOLUME = 500_000
 
 
 def rejected_lines(archive: DataFrame, declared: Mapping[str, StructType]) -> DataFrame:

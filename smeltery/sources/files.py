@@ -39,14 +39,6 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a new folder that is removed when the application ends."""
-        path = self._path(folder)
-        if self._fs.exists(path):
-            raise FileExistsError(folder)
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -65,3 +57,19 @@ class FileSystem:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(path)
+
+
+class TemporaryFolder(FileSystem):
+    """A new, uniquely named folder inside ``parent``, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/smeltery-{uuid.uuid4().hex}"
+        self._own = self._path(self.path)
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._own)
+        self._fs.delete(self._own, True)

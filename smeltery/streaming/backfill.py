@@ -18,7 +18,10 @@ def backfill_deliveries(job: StreamingJob, deliveries: DataFrame, waves: int = 3
 
 def backfill_files(job: StreamingJob, archive: DataFrame, waves: int = 2) -> DataFrame:
     """Land all archived extract files in the job's inbox, and return its final table."""
-    turn = F.pmod(F.crc32("file_name"), F.lit(waves))
+    name = F.col("file_name")
+    first, last = archive.agg(F.min(name), F.max(name)).first()
+    # Hashing alone might put a handful of files all in one wave.
+    turn = F.when(name == first, 0).when(name == last, waves - 1).otherwise(F.crc32(name) % waves)
     for wave in range(waves):
         restore_files(archive.filter(turn == wave), job.inbox)
         job.catch_up()

@@ -1,12 +1,15 @@
 """The frame of a streaming job: a watched folder, a checkpoint and tables written exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from smeltery import schemas
-from smeltery.runtime import small_frame
+from smeltery.runtime import scratch_space, small_frame
+from smeltery.session import default_settings
 from smeltery.sources.files import literal_path
 from smeltery.sources.store import Contents, TableStore
 
@@ -20,6 +23,7 @@ class StreamingJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(
         self, spark: SparkSession, inbox: str, root: str, files_per_batch: int | None = None
@@ -56,15 +60,15 @@ class StreamingJob(ABC):
         schema = schemas.delivered(schemas.BRONZE[table])
         return self.reader().schema(schema).parquet(literal_path(self.inbox))
 
-    def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.open_store()
+    def _commit_batch(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         committed = store.marks.get("batch_id", -1)
         if batch_id < committed:
             raise RuntimeError(f"The checkpoint under {self.root} is older than its tables.")
         if batch_id == committed:
             # The tables have this batch, but any state must still be carried through it.
             batch.write.format("noop").mode("overwrite").save()
-        else:
+            return
+        with scratch_space(self.spark):
             store.commit(self.write_batch(store, batch), batch_id=batch_id)
 
     def start(self, **trigger) -> StreamingQuery:
@@ -73,9 +77,11 @@ class StreamingJob(ABC):
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self._commit_batch)
+            .foreachBatch(partial(self._commit_batch, self.open_store()))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query takes a copy of the session's settings as it starts.
+        with default_settings(self.spark, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process every file that has landed, then stop. If none ever has, the tables are empty."""

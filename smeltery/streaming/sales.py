@@ -10,6 +10,7 @@ from smeltery.incremental.sales import SalesLedger, daily_totals
 from smeltery.plans.gold import FACT_COLUMNS, keyed_sales
 from smeltery.plans.silver import clean_sales
 from smeltery.schemas import BRONZE, DELIVERED_AT, FACT_SALES, SALES, SALES_DATES, SALES_MEASURES
+from smeltery.session import LARGE_STATE_SETTINGS
 from smeltery.sources.store import Contents, TableStore
 from smeltery.streaming.job import StreamingJob
 
@@ -57,6 +58,7 @@ class DistinctLines(_Appending):
 
     table = "distinct_lines"
     output_mode = "update"
+    settings = LARGE_STATE_SETTINGS
 
     def stream(self) -> DataFrame:
         lines = self.deliveries(SALES).withColumn("batch_time", F.current_timestamp())

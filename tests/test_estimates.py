@@ -16,6 +16,13 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True, params=[1, sketches.MERGE_FAN_IN])
+def merge_fan_in(request, monkeypatch, configure):
+    """Do the merging at either of its two levels, with empty partitions among the inputs."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(sketches, "MERGE_FAN_IN", request.param)
+
+
 def close(estimate: int, true: int, scale: int | None = None) -> bool:
     return abs(estimate - true) <= max(2, 0.05 * (true if scale is None else scale))
 

@@ -82,6 +82,16 @@ def test_snapshots_lie_in_the_shared_folder(spark):
     assert files and all(str(shared) in name for name in files)
 
 
+def test_a_scratch_block_removes_only_its_own_snapshots(spark):
+    outside = runtime.snapshot(spark.range(3))
+    with runtime.scratch_space(spark):
+        (inside,) = runtime.in_parallel(spark, lambda: runtime.snapshot(spark.range(3)))
+        written = Path(inside.inputFiles()[0].removeprefix("file:"))
+        assert written.exists()
+    assert not written.exists()
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -81,3 +81,13 @@ def test_each_landed_file_is_ingested_once(spark, folders, tmp_path):
     found = job.result().select("file_name", "cst_id", "cst_create_date")
     assert sorted(tuples(found)) == [("a.csv", 1, datetime(2020, 1, 1)), ("b.csv", 2, None)]
     assert tuples(job.rejects().select("file_name", "line_no")) == [("a.csv", 3)]
+
+
+def test_unbounded_state_goes_to_disk_without_changing_the_session(spark, awkward_folder, folders):
+    job = DistinctLines(spark, *folders)
+    read_deliveries(spark, awkward_folder, SALES).write.mode("append").parquet(job.inbox)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
