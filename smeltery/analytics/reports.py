@@ -115,33 +115,44 @@ def monthly_sales(star: Star) -> DataFrame:
     )
 
 
+def _also_totalled(df: DataFrame, **columns: str) -> DataFrame:
+    """For each ``flag=column``, give each row twice: as it is, and flagged with the column null."""
+    for flag, name in columns.items():
+        df = df.withColumn(flag, F.explode(F.lit([False, True])))
+        df = df.withColumn(name, F.when(~F.col(flag), F.col(name)))
+    return df
+
+
 def sales_cube(star: Star) -> DataFrame:
     """Lines, buyers and money by year, country and category, with all eight levels of totals.
 
-    A customer key has one country, so buyer counts add up over countries. Only year and
-    category need an exact distinct count per level, which halves the rows that are shuffled.
+    ``cube`` with a distinct count would shuffle every buyer's rows eight times over. Here they
+    meet once, so a buyer is counted locally for each level of year and category. A customer key
+    has one country, so those counts then add up over countries.
     """
+    axes = ["order_year", "country", "category"]
+    flags = ["all_years", "all_countries", "all_categories"]
     per_buyer = (
         star.sales_with("country", "category")
-        .groupBy(F.year("order_date").alias("order_year"), "country", "category", "customer_key")
+        .withColumn("order_year", F.year("order_date"))
+        .groupBy("customer_key", *axes)
         .agg(F.count("*").alias("line_count"), *_totals("sales_amount"))
+        .repartition("customer_key")
+    )
+    sums = _totals("line_count", "sales_amount")
+    per_level = (
+        _also_totalled(per_buyer, all_years="order_year", all_categories="category")
+        .groupBy("customer_key", "all_years", "all_categories", *axes)
+        .agg(*sums)
+        .groupBy("all_years", "all_categories", *axes)
+        .agg(*sums, F.count("customer_key").alias("customer_count"))
+    )
+    # The grand total has a row even when there are no sales.
+    grand_total = project(per_level.sparkSession.range(1), **dict.fromkeys(flags, F.lit(True)))
+    cells = union_all([_also_totalled(per_level, all_countries="country"), grand_total])
+    return cells.groupBy(*flags, *axes).agg(
+        *_totals("line_count", "customer_count", "sales_amount")
     )
-    kept = (["order_year", "category"], ["order_year"], ["category"], [])
-    per_country = per_buyer.groupingSets(
-        [["country", *names] for names in kept], "country", "order_year", "category"
-    ).agg(
-        (F.grouping("order_year") == 1).alias("all_years"),
-        (F.grouping("category") == 1).alias("all_categories"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        *_totals("line_count", "sales_amount"),
-    )
-    both_ways = per_country.withColumn("all_countries", F.explode(F.lit([False, True]))).withColumn(
-        "country", F.when(~F.col("all_countries"), F.col("country"))
-    )
-    flags = ["all_years", "all_countries", "all_categories"]
-    grand_total = project(both_ways.sparkSession.range(1), **dict.fromkeys(flags, F.lit(True)))
-    cells = union_all([both_ways, grand_total]).groupBy(*flags, "order_year", "country", "category")
-    return cells.agg(*_totals("line_count", "customer_count", "sales_amount"))
 
 
 def top_products(star: Star, limit: int = 10) -> DataFrame:

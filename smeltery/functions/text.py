@@ -1,6 +1,7 @@
 """Rules for codes, keys and free text. A "space" is U+0020 only, so tabs are kept."""
 
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,6 +63,12 @@ def contains_text(text: ColumnOrName, fragment: str) -> Column:
     return F.contains(F.upper(text), F.upper(F.lit(fragment)))
 
 
+def text_format(text: ColumnOrName) -> Column:
+    """The shape of a text: ASCII digits become ``9`` and letters ``A`` or ``a``; the rest stays."""
+    shapes = "9" * len(digits) + "A" * len(ascii_uppercase) + "a" * len(ascii_lowercase)
+    return F.translate(text, digits + ascii_uppercase + ascii_lowercase, shapes)
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only spaces; null for null."""
     return F.trim(text) == ""

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import total
 from smeltery.functions.measures import repair_amount, repair_price
-from smeltery.functions.text import is_blank, prefer_source
+from smeltery.functions.text import is_blank, prefer_source, text_format
 from smeltery.operators.checks import check_measures, count_by
 from smeltery.operators.joins import join_groups
 from smeltery.operators.numbering import running_totals
 from smeltery.operators.rows import union_all
 from smeltery.runtime import small_frame
-from smeltery.schemas import TEXT, table
+from smeltery.schemas import INT, TEXT, table
 
 
 def profile_domain(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -21,6 +21,12 @@ def profile_domain(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.unpivot([], list(names), "column_name", "found_value").distinct()
 
 
+def profile_formats(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each ``key_format`` that occurs in the named text columns."""
+    values = df.unpivot([], list(names), "column_name", "value")
+    return count_by(values, ["column_name", text_format("value").alias("key_format")])
+
+
 def profile_mapping(df: DataFrame, name: str, rule: Column) -> DataFrame:
     """Each distinct value as ``old_<name>``, beside what ``rule`` makes of it."""
     return df.select(name).distinct().select(F.col(name).alias(f"old_{name}"), rule.alias(name))
@@ -101,7 +107,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             for name, df in tables.items()
             for place, column in enumerate(df.columns)
         ),
-        table(table_name=TEXT, place=statistics.schema["place"].dataType, column_name=TEXT),
+        table(table_name=TEXT, place=INT, column_name=TEXT),
     )
     profile = columns.join(statistics, ["table_name", "place"], "left")
     return profile.fillna(0, list(counts)).drop("place")

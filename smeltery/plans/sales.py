@@ -10,6 +10,7 @@ from smeltery.operators.history import as_of_join
 from smeltery.operators.numbering import running_totals, surrogate_key
 from smeltery.operators.rows import filter_in
 from smeltery.plans.gold import Star
+from smeltery.plans.silver import CUSTOMER_FIELDS
 from smeltery.schemas import LOAD_TIME
 from smeltery.sources.store import TableStore
 
@@ -38,6 +39,14 @@ def with_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def with_customer_version(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to each cleaned line what the customer history says of its buyer on the order date."""
+    columns = ["version_no", *CUSTOMER_FIELDS]
+    return as_of_join(
+        sales, "sls_cust_id", "sls_order_dt", history, "cst_id", "valid_from", columns
+    )
+
+
 def publish_country_mart(store: TableStore, star: Star, countries: Sequence[str]) -> DataFrame:
     """Replace the flat sales table of the listed countries, one folder per country and year."""
     lines = star.sales_with("country", "customer_id", "product_number", "category")

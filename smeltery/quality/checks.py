@@ -138,6 +138,16 @@ def key_alignment(bronze: Tables, silver: Tables, null_aware: bool = False) -> D
     )
 
 
+def erp_coverage(silver: Tables) -> DataFrame:
+    """Customers, once for each ERP table that has no row for them."""
+    customers = silver.customers.select("cst_id", "cst_key")
+    tables = (schemas.DEMOGRAPHICS, schemas.LOCATIONS)
+    for table in tables:
+        customers = flag_unmatched(customers, "cst_key", silver[table], "cid", table)
+    lacking = one_row_per_fault(customers, "table_name", {table: F.col(table) for table in tables})
+    return lacking.drop(*tables)
+
+
 def orphan_counts(silver: Tables) -> DataFrame:
     """Orphans and null keys on every link, and how many orphans ``NOT IN`` would show."""
     links = silver_links(silver)

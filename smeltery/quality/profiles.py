@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery import schemas
 from smeltery.functions.text import match_key
 from smeltery.operators.joins import lookup
-from smeltery.operators.profiles import profile_domain, profile_precedence
+from smeltery.operators.profiles import profile_domain, profile_formats, profile_precedence
 from smeltery.operators.rows import filter_in, project, union_all, union_labelled
 from smeltery.plans.gold import GENDER_SOURCES, customer_members
 from smeltery.plans.silver import rebuild_product_ends
@@ -20,6 +20,14 @@ CODED_COLUMNS = {
     schemas.DEMOGRAPHICS: ("gen",),
     schemas.CATEGORIES: ("cat", "subcat", "maintenance"),
 }
+TEXT_KEYS = {
+    schemas.CUSTOMERS: ("cst_key",),
+    schemas.PRODUCTS: ("prd_key",),
+    schemas.SALES: ("sls_ord_num", "sls_prd_key"),
+    schemas.DEMOGRAPHICS: ("cid",),
+    schemas.LOCATIONS: ("cid",),
+    schemas.CATEGORIES: ("id",),
+}
 
 
 def domains(bronze: Tables, silver: Tables) -> DataFrame:
@@ -33,6 +41,12 @@ def domains(bronze: Tables, silver: Tables) -> DataFrame:
     return union_labelled("layer", layers)
 
 
+def key_formats(tables: Tables) -> DataFrame:
+    """The shapes in which each text key is written. A new one may need a new cleaning rule."""
+    formats = {table: profile_formats(tables[table], names) for table, names in TEXT_KEYS.items()}
+    return union_labelled("table_name", formats)
+
+
 def product_validity(raw: DataFrame, product_keys: Sequence[str] | None = None) -> DataFrame:
     """Each version's source end beside the rebuilt one, for all or the listed raw keys."""
     if product_keys is not None:

@@ -84,3 +84,12 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's changes as dated versions, later deliveries included."""
     deliveries = read_deliveries(spark, folder, schemas.CUSTOMERS)
     return customers.customer_history(read_sources(spark, folder).customers, deliveries)
+
+
+def sales_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order line with its buyer's marital status and gender as of the order date."""
+    lines = silver_of(spark, folder).sales
+    line = ["sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales"]
+    version = ["version_no", "valid_from", "cst_marital_status", "cst_gndr"]
+    history = customer_history(spark, folder)
+    return sales.with_customer_version(lines, history).select(*line, *version)

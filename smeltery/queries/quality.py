@@ -84,6 +84,11 @@ def check_key_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return checks.key_alignment(*layers_of(spark, folder))
 
 
+def check_erp_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers without a demographics or location row, and so without birth date or country."""
+    return checks.erp_coverage(silver_of(spark, folder))
+
+
 def null_aware_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Orphans on each link between cleaned tables, and whether a null key would hide them."""
     return checks.orphan_counts(silver_of(spark, folder))
@@ -116,6 +121,11 @@ def profile_domains(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.domains(*layers_of(spark, folder))
 
 
+def profile_key_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The shapes in which the raw text keys are written, such as ``AA-9999``, with their counts."""
+    return profiles.key_formats(read_sources(spark, folder))
+
+
 def profile_product_validity(spark: SparkSession, folder: str) -> DataFrame:
     """Each product version's source end date beside the rebuilt one."""
     return profiles.product_validity(read_sources(spark, folder).products)

@@ -39,6 +39,9 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_distinct_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct delivered line once, with the time of its first delivery."""
     job = _scratch_job(DistinctLines, spark)
+    # This state ends with the query, so it needs no partitions to grow into.
+    cores = spark.sparkContext.defaultParallelism
+    job.settings = {**job.settings, "spark.sql.shuffle.partitions": str(cores)}
     return backfill_deliveries(job, read_deliveries(spark, folder, SALES))
 
 

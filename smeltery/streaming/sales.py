@@ -93,6 +93,7 @@ class SalesQualityMonitor(StreamingJob):
 
     table = "sales_quality"
     output_mode = "complete"
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def stream(self) -> DataFrame:
         faults = {
