@@ -18,6 +18,10 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        # A second attempt per task, as on a cluster.
+        "spark.master": "local[4,2]",
+        # Tests run much code briefly, so the quick compiler alone serves them best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Small inputs would otherwise end up in one partition and hide mistakes between them.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",

@@ -1,42 +1,57 @@
 """Every exact query against its independent SQL statement, run by DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from smeltery.queries import loads, quality
+from smeltery.queries import quality
 from smeltery.queries.catalog import all_queries, sql_names
 from tests.support import bag, expected, tuples
 
 QUERIES = all_queries()
-EXACT = [name for name in QUERIES if name in sql_names()]
 
+# The statement for each query. Those of the load reports leave out the column of timings.
+STATEMENTS = {"load_bronze": "bronze_load_counts", "load_silver": "silver_load_counts"}
+STATEMENTS |= {name: name for name in QUERIES if name in sql_names()}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected queries side by side, since each alone would leave most cores idle."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.originalname == test_query_matches_its_sql.__name__
+    ]
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
 
-@pytest.fixture(params=["small_folder", "awkward_folder"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, folder, name):
-    found, wanted = QUERIES[name](spark, folder).toArrow(), expected(folder, name)
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("folder", ["small_folder", "awkward_folder"])
+def test_query_matches_its_sql(request, results, folder, name):
+    found = results[name, folder].result()
+    if "load_seconds" in found.column_names:
+        assert min(found["load_seconds"].to_pylist()) > 0
+        found = found.drop("load_seconds")
+    wanted = expected(request.getfixturevalue(folder), STATEMENTS[name])
     assert found.column_names == wanted.column_names
     assert found.schema.types == wanted.schema.types
     assert bag(found) == bag(wanted)
 
 
 def test_awkward_tables_give_every_statement_something_to_find(awkward_folder):
-    assert [name for name in EXACT if expected(awkward_folder, name).num_rows == 0] == []
-
-
-def test_bronze_load_report(spark, folder):
-    report = loads.load_bronze(spark, folder).toArrow()
-    assert bag(report.drop("load_seconds")) == bag(expected(folder, "bronze_load_counts"))
-    assert min(report["load_seconds"].to_pylist()) > 0
-
-
-def test_silver_load_report(spark, folder):
-    report = loads.load_silver(spark, folder).toArrow()
-    assert bag(report.drop("load_seconds")) == bag(expected(folder, "silver_load_counts"))
-    assert min(report["load_seconds"].to_pylist()) > 0
+    rows = {name: expected(awkward_folder, name).num_rows for name in STATEMENTS.values()}
+    assert [name for name in rows if rows[name] == 0] == []
 
 
 @pytest.mark.parametrize(
