@@ -6,12 +6,12 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans import refresh
 from smeltery.plans.loading import LoadError, load_log
 from smeltery.queries.catalog import all_queries
-from smeltery.session import build_session
+from smeltery.session import build_session, local_session
 from smeltery.sources.warehouse import Warehouse
 
 EXIT_LOAD_FAILED = 1
@@ -20,6 +20,7 @@ EXIT_CHECKS_FAILED = 3
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder that holds the layers"},
     "--prefix": {"default": "", "help": "put before the namespaces bronze, silver and gold"},
+    "--cores": {"type": int, "help": "run on this many cores of this machine, not on a cluster"},
     "--source": {"required": True, "help": "the folder of extract files"},
     "--max-rejects": {"type": int, "help": "load nothing of a file with more bad lines"},
     "--load-time": {"type": datetime.fromisoformat, "help": "an ISO date and time; default now"},
@@ -32,8 +33,12 @@ _OPTIONS = {
 }
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return local_session(args.cores) if args.cores else build_session()
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse, args.prefix)
+    return Warehouse(_session(args), args.warehouse, args.prefix)
 
 
 def _emit(df: DataFrame, args: argparse.Namespace) -> None:
@@ -90,7 +95,7 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of source tables."""
-    _emit(all_queries()[args.name](build_session(), args.data), args)
+    _emit(all_queries()[args.name](_session(args), args.data), args)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -100,7 +105,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    place, output = ("--warehouse", "--prefix"), ("--output", "--show")
+    place, output = ("--warehouse", "--prefix", "--cores"), ("--output", "--show")
     files, cleaning = ("--source", "--max-rejects"), ("--load-time", "--strict-dates")
     commands: dict[str, tuple[Callable, Sequence[str]]] = {
         "refresh": (_refresh, (*place, *files, *cleaning)),
@@ -111,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         "check": (_check, (*place, "--load-time", *output)),
         "log": (_log, (*place, *output)),
         "sql": (_sql, ("statement", *place, *output)),
-        "query": (_query, ("name", "--data", *output)),
+        "query": (_query, ("name", "--data", "--cores", *output)),
         "list": (_list, ()),
     }
     parser = argparse.ArgumentParser(prog="smeltery", description=__doc__)

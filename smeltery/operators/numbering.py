@@ -16,6 +16,11 @@ _COUNTER_BITS = 33
 BLOCK_BITS = 18
 
 
+def unique_key(df: DataFrame, name: str) -> DataFrame:
+    """Give each row a distinct but arbitrary key, without a sort. Storing the rows fixes it."""
+    return snapshot(df.select(F.monotonically_increasing_id().alias(name), "*"))
+
+
 def surrogate_key(df: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows from ``start`` without gaps, in a new first column ``name``.
 
@@ -29,7 +34,7 @@ def surrogate_key(df: DataFrame, order: Sequence[str], name: str, start: int = 1
     """
     ties = [other for other in df.columns if other not in order]
     ordered = df.withColumn("_salt", salt()).orderBy(*order, *ties, "_salt")
-    placed = snapshot(ordered.select(F.monotonically_increasing_id().alias(name), *df.columns))
+    placed = unique_key(ordered.drop("_salt"), name)
 
     partition = F.shiftright(name, _COUNTER_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from smeltery import schemas
 from smeltery.functions.text import prefer_source
 from smeltery.operators.joins import enrich, lookup, resolve_keys
-from smeltery.operators.numbering import surrogate_key
+from smeltery.operators.numbering import surrogate_key, unique_key
 from smeltery.operators.rows import current_rows, project
 from smeltery.runtime import in_parallel
 from smeltery.sources.store import TableStore
@@ -44,9 +44,12 @@ def customer_members(silver: Tables) -> DataFrame:
     )
 
 
-def dim_customers(silver: Tables) -> DataFrame:
-    """The customer dimension, numbered by customer id."""
-    return surrogate_key(customer_members(silver), ["customer_id"], "customer_key")
+def dim_customers(silver: Tables, numbered: bool = True) -> DataFrame:
+    """The customer dimension, numbered by customer id, or else with arbitrary distinct keys."""
+    members = customer_members(silver)
+    if not numbered:
+        return unique_key(members, "customer_key")
+    return surrogate_key(members, ["customer_id"], "customer_key")
 
 
 def product_members(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -73,12 +76,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return surrogate_key(members, ["start_date", "product_number"], "product_key")
 
 
-def keyed_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Cleaned order lines under the fact's column names, beside their two dimension rows.
-
-    A line takes the current version of its product, whatever its date, and keeps a null key
-    where it has no match. ``sales`` may be a stream.
-    """
+def _keyed_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Cleaned order lines under the fact's column names, beside their two dimension rows."""
     lines = sales.withColumnsRenamed(
         {
             "sls_ord_num": "order_number",
@@ -96,6 +95,17 @@ def keyed_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def fact_sales(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, *more_columns: str
+) -> DataFrame:
+    """Cleaned order lines with the keys of their customer and product. ``sales`` may be a stream.
+
+    A line takes the current version of its product, whatever its date, and keeps a null key
+    where it has no match.
+    """
+    return _keyed_sales(sales, customers, products).select(*FACT_COLUMNS, *more_columns)
+
+
 @dataclass(frozen=True)
 class Star:
     """Both dimensions and the order lines of one load, whose keys therefore agree.
@@ -108,15 +118,18 @@ class Star:
     lines: DataFrame
 
     @classmethod
-    def build(cls, silver: Tables) -> "Star":
-        """Number the dimensions now; the fact is computed by whatever reads it."""
+    def build(cls, silver: Tables, number_customers: bool = True) -> "Star":
+        """Build the dimensions now; the fact is computed by whatever reads it.
+
+        A report that shows no customer key can do without ``number_customers`` and save a sort.
+        """
         customers, products, sales = in_parallel(
             silver.categories.sparkSession,
-            lambda: dim_customers(silver),
+            lambda: dim_customers(silver, number_customers),
             lambda: dim_products(silver.products, silver.categories),
             lambda: silver.sales,
         )
-        return cls(customers, products, keyed_sales(sales, customers, products))
+        return cls(customers, products, _keyed_sales(sales, customers, products))
 
     @classmethod
     def read(cls, gold: TableStore) -> "Star":

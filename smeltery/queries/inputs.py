@@ -26,8 +26,8 @@ def layers_of(spark: SparkSession, folder: str) -> tuple[Tables, Tables]:
     return bronze, silver_tables(bronze, AS_OF)
 
 
-def star_of(spark: SparkSession, folder: str) -> Star:
-    return Star.build(silver_of(spark, folder))
+def star_of(spark: SparkSession, folder: str, number_customers: bool = True) -> Star:
+    return Star.build(silver_of(spark, folder), number_customers)
 
 
 def scratch_store(spark: SparkSession) -> TableStore:

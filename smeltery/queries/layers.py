@@ -72,7 +72,8 @@ def sales_with_product_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_country_mart(spark: SparkSession, folder: str) -> DataFrame:
     """A flat sales table for three countries, stored with one folder per country and year."""
-    return sales.publish_country_mart(scratch_store(spark), star_of(spark, folder), MART_COUNTRIES)
+    star = star_of(spark, folder, number_customers=False)
+    return sales.publish_country_mart(scratch_store(spark), star, MART_COUNTRIES)
 
 
 def best_known_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ def repeat_purchase_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_category_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast and actual order lines per category for the last 13 weeks of 2024."""
-    return product_models.forecast_demand(star_of(spark, folder), HISTORY_START, FORECAST_ORIGIN)
+    star = star_of(spark, folder, number_customers=False)
+    return product_models.forecast_demand(star, HISTORY_START, FORECAST_ORIGIN)
 
 
 def predict_product_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,4 +36,4 @@ def predict_product_line(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     """Five products for each customer that they have not bought yet."""
-    return baskets.recommend_products(star_of(spark, folder))
+    return baskets.recommend_products(star_of(spark, folder, number_customers=False))

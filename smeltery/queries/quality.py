@@ -173,7 +173,8 @@ def audit_dropped_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows and money per month, from bronze through silver to gold."""
-    return audits.reconcile_sales(read_sources(spark, folder).sales, star_of(spark, folder))
+    star = star_of(spark, folder, number_customers=False)
+    return audits.reconcile_sales(read_sources(spark, folder).sales, star)
 
 
 def quarantine_sales(spark: SparkSession, folder: str) -> DataFrame:

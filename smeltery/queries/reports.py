@@ -14,27 +14,27 @@ def report_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each current product's orders, buyers, revenue, rank and cumulative share."""
-    return reports.product_report(star_of(spark, folder))
+    return reports.product_report(star_of(spark, folder, number_customers=False))
 
 
 def report_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per month, with the year to date and the previous month and year."""
-    return reports.monthly_sales(star_of(spark, folder))
+    return reports.monthly_sales(star_of(spark, folder, number_customers=False))
 
 
 def report_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and buyers by year, country and category, with every subtotal."""
-    return reports.sales_cube(star_of(spark, folder))
+    return reports.sales_cube(star_of(spark, folder, number_customers=False))
 
 
 def top_products_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of each category in each country."""
-    return reports.top_products(star_of(spark, folder))
+    return reports.top_products(star_of(spark, folder, number_customers=False))
 
 
 def report_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Spend per product line of each gender, marital status and age group."""
-    return reports.spend_by_demographics(star_of(spark, folder))
+    return reports.spend_by_demographics(star_of(spark, folder, number_customers=False))
 
 
 def report_margin(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def report_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_shipping(spark: SparkSession, folder: str) -> DataFrame:
     """Days from order to shipment by country and year, and shipments after the due date."""
-    return reports.shipping_delays(star_of(spark, folder))
+    return reports.shipping_delays(star_of(spark, folder, number_customers=False))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from smeltery.functions.dates import implausible_date_number, out_of_order
 from smeltery.functions.logic import any_of
 from smeltery.functions.measures import inconsistent_measures
 from smeltery.incremental.sales import SalesLedger, daily_totals
-from smeltery.plans.gold import FACT_COLUMNS, keyed_sales
+from smeltery.plans.gold import fact_sales
 from smeltery.plans.silver import clean_sales
 from smeltery.schemas import BRONZE, DELIVERED_AT, FACT_SALES, SALES, SALES_DATES, SALES_MEASURES
 from smeltery.session import LARGE_STATE_SETTINGS
@@ -45,8 +45,7 @@ class FactFeed(_Appending):
         self._dimensions = (customers, products)
 
     def stream(self) -> DataFrame:
-        lines = keyed_sales(clean_sales(self.deliveries(SALES)), *self._dimensions)
-        return lines.select(*FACT_COLUMNS, DELIVERED_AT)
+        return fact_sales(clean_sales(self.deliveries(SALES)), *self._dimensions, DELIVERED_AT)
 
 
 class DistinctLines(_Appending):
