@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans import refresh
 from smeltery.plans.loading import LoadError, load_log
+from smeltery.quality import suites
 from smeltery.queries.catalog import all_queries
 from smeltery.session import build_session, local_session
 from smeltery.sources.warehouse import Warehouse
@@ -28,6 +29,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of Parquet source tables"},
     "--output": {"help": "write all rows as Parquet to this new folder instead of showing some"},
     "--show": {"type": int, "default": 40, "help": "how many rows to show"},
+    "check": {"choices": [*suites.SOURCE_CHECKS, *suites.STAR_CHECKS]},
     "statement": {"help": "a Spark SQL query, such as 'SELECT * FROM gold.dim_products'"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "see the list command"},
 }
@@ -81,6 +83,11 @@ def _check(args: argparse.Namespace) -> int:
     return 0 if results.filter("NOT passed").isEmpty() else EXIT_CHECKS_FAILED
 
 
+def _findings(args: argparse.Namespace) -> None:
+    """Show the offending rows that one check finds in the stored bronze or gold tables."""
+    _emit(suites.findings(_warehouse(args), args.check, args.load_time or datetime.now()), args)
+
+
 def _log(args: argparse.Namespace) -> None:
     """Show the rows, duration and any error of past loads, newest first."""
     _emit(load_log(_warehouse(args)).orderBy("started_at", ascending=False), args)
@@ -114,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         "load-silver": (_load_silver, (*place, *cleaning)),
         "publish-gold": (_publish_gold, place),
         "check": (_check, (*place, "--load-time", *output)),
+        "findings": (_findings, ("check", *place, "--load-time", *output)),
         "log": (_log, (*place, *output)),
         "sql": (_sql, ("statement", *place, *output)),
         "query": (_query, ("name", "--data", "--cores", *output)),

@@ -171,19 +171,22 @@ def order_consistency(sales: DataFrame) -> DataFrame:
     faulty = (
         union_all([headers.select(*order, "row_count"), repeats])
         .groupBy(*order)
-        .agg(
-            F.sum("row_count").alias("line_count"),
-            total("repeated_lines").alias("repeated_lines"),
-            F.count("row_count").alias("headers"),
-        )
+        .agg(total("repeated_lines").alias("repeated_lines"), F.count("row_count").alias("headers"))
         .filter("repeated_lines > 0 OR headers > 1")
     )
     values = (
         F.expr(f"count(DISTINCT {column}) + max(int({column} IS NULL)) AS {name}")
         for name, column in HEADER_COUNTS.items()
     )
-    orders = join_groups(headers, faulty, order).groupBy(*order, "line_count", "repeated_lines")
-    return orders.agg(*values)
+    return (
+        join_groups(headers, faulty, order)
+        .groupBy(*order)
+        .agg(
+            F.sum("row_count").alias("line_count"),
+            F.max("repeated_lines").alias("repeated_lines"),
+            *values,
+        )
+    )
 
 
 def price_outliers(sales: DataFrame, factor: int = 5) -> DataFrame:

@@ -1,5 +1,6 @@
 """All checks of a layer as one job with one row per check. A failing check stops nothing."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,34 @@ from smeltery.plans.gold import Star
 from smeltery.quality import checks
 from smeltery.schemas import SALES_DATES, SALES_MEASURES
 from smeltery.sources.tables import Tables
+from smeltery.sources.warehouse import Warehouse
+
+# The checks of the raw tables. Each takes bronze, silver and the time of the run.
+SOURCE_CHECKS: dict[str, Callable[[Tables, Tables, datetime], DataFrame]] = {
+    "check_primary_keys": lambda bronze, *_: checks.primary_keys(bronze),
+    "check_whitespace": lambda bronze, *_: checks.whitespace(bronze),
+    "check_product_cost": lambda bronze, *_: checks.product_cost(bronze),
+    "check_product_date_order": lambda bronze, *_: checks.product_date_order(bronze),
+    "check_integer_dates": lambda bronze, *_: checks.integer_dates(bronze),
+    "check_sales_date_order": lambda bronze, *_: checks.sales_date_order(bronze),
+    "check_sales_measures": lambda bronze, *_: checks.sales_measures(bronze),
+    "check_birthdate_range": lambda bronze, _, as_of: checks.birthdate_range(bronze, as_of),
+    "check_sales_references": lambda bronze, silver, _: checks.sales_references(bronze, silver),
+    "check_key_alignment": lambda bronze, silver, _: checks.key_alignment(bronze, silver),
+}
+
+STAR_CHECKS: dict[str, Callable[[Star], DataFrame]] = {
+    "check_join_fanout": lambda star: checks.join_fanout(star.customers, star.products),
+    "check_fact_keys": checks.fact_keys,
+}
+
+
+def findings(warehouse: Warehouse, check_name: str, as_of: datetime) -> DataFrame:
+    """The offending rows that one source or star check finds in a warehouse's stored tables."""
+    if check_name in STAR_CHECKS:
+        return STAR_CHECKS[check_name](Star.read(warehouse.gold))
+    bronze, silver = Tables(warehouse.bronze.read), Tables(warehouse.silver.read)
+    return SOURCE_CHECKS[check_name](bronze, silver, as_of)
 
 
 def _with_verdict(counts: DataFrame) -> DataFrame:
@@ -25,19 +54,10 @@ def _with_verdict(counts: DataFrame) -> DataFrame:
 
 def source_suite(bronze: Tables, silver: Tables, as_of: datetime) -> DataFrame:
     """Count what each check finds in the raw tables. Each reads only the columns it tests."""
-    findings = {
-        "check_primary_keys": checks.primary_keys(bronze),
-        "check_whitespace": checks.whitespace(bronze),
-        "check_product_cost": checks.product_cost(bronze),
-        "check_product_date_order": checks.product_date_order(bronze),
-        "check_integer_dates": checks.integer_dates(bronze),
-        "check_sales_date_order": checks.sales_date_order(bronze),
-        "check_sales_measures": checks.sales_measures(bronze),
-        "check_birthdate_range": checks.birthdate_range(bronze, as_of),
-        "check_sales_references": checks.sales_references(bronze, silver),
-        "check_key_alignment": checks.key_alignment(bronze, silver),
+    counts = {
+        name: check(bronze, silver, as_of).selectExpr("count(*) AS violations")
+        for name, check in SOURCE_CHECKS.items()
     }
-    counts = {name: rows.selectExpr("count(*) AS violations") for name, rows in findings.items()}
     return _with_verdict(union_labelled("check_name", counts))
 
 

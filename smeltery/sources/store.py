@@ -7,6 +7,7 @@ never deletes anything.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from smeltery.runtime import small_frame
 from smeltery.sources.files import FileSystem, literal_path
 
+_WRITE_FOLDER = re.compile(r"(?P<version>[0-9]+)-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Contents:
@@ -108,7 +111,10 @@ class TableStore:
         return self.read(table)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, which can go once no reader needs them."""
+        """Folders of replaced or failed writes, which can go once no reader needs them.
+
+        Writes for the next commit may still be under way, so they are not listed.
+        """
         used = {
             tuple(folder.split("/")[:2])
             for contents in self.tables.values()
@@ -118,5 +124,7 @@ class TableStore:
             f"{self.root}/{table}/{name}"
             for table in self.files.names(self.root)
             for name in self.files.names(f"{self.root}/{table}")
-            if (table, name) not in used and int(name.partition("-")[0]) <= self.version
+            if (write := _WRITE_FOLDER.fullmatch(name))
+            and int(write["version"]) <= self.version
+            and (table, name) not in used
         ]

@@ -162,3 +162,14 @@ def test_the_command_line_loads_checks_and_queries(warehouse, source, small_fold
     assert "Dome Tents" in capsys.readouterr().out
     assert cli.main(["query", "profile_country_mapping", "--data", small_folder]) == 0
     assert "United States" in capsys.readouterr().out
+
+
+def test_the_command_line_shows_what_a_failing_check_found(warehouse, source, capsys):
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    Path(source, "sales_details_2.csv").write_text("header\nSTRAY,P1,99,,,,50,2,25\n")
+    for step in (["init"], ["load-bronze", "--source", source], ["load-silver"], ["publish-gold"]):
+        assert cli.main([*step, *place]) == 0
+    assert cli.main(["check", *place]) == cli.EXIT_CHECKS_FAILED
+    for check in ("check_sales_references", "check_fact_keys"):
+        assert cli.main(["findings", check, *place]) == 0
+        assert "STRAY" in capsys.readouterr().out
