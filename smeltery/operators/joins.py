@@ -39,8 +39,13 @@ def _keyed(parent: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFram
     return rows.select(business_key(parent, key).alias(_PARENT_KEY), *columns)
 
 
+def _unpinned(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep later steps from counting on a join's partitioning, which would forbid splitting it."""
+    return joined.withColumns({key: reshuffled(key) for key in keys})
+
+
 def _join(df: DataFrame, key: str, keyed: DataFrame, how: str) -> DataFrame:
-    return df.join(keyed, business_key(df, key) == reshuffled(_PARENT_KEY), how)
+    return _unpinned(df.join(keyed, business_key(df, key) == reshuffled(_PARENT_KEY), how), [key])
 
 
 def lookup(
@@ -79,7 +84,7 @@ def lookup(
 def enrich(
     master: DataFrame, key: str, sources: Sequence[tuple[DataFrame, str, Sequence[str]]]
 ) -> DataFrame:
-    """Look one key up in several ``(table, its key, columns)`` sources, sharing one shuffle."""
+    """Look one key up in several ``(table, its key, columns)`` sources."""
     for source, source_key, columns in sources:
         master = lookup(master, key, source, source_key, columns)
     return master
@@ -128,7 +133,8 @@ def join_groups(
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(reshuffled(other)) for key, other in renamed.items())
-    return df.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    joined = df.join(groups.withColumnsRenamed(renamed), same, how)
+    return _unpinned(joined, keys).drop(*renamed.values())
 
 
 def rows_in_groups(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

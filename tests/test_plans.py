@@ -54,13 +54,13 @@ def skewed(spark):
 @pytest.mark.parametrize(
     "join",
     [
-        lambda rows, parent: joins.lookup(rows, "k", parent.distinct(), "k", []),
+        lambda rows, parent: joins.lookup(rows, "k", parent.groupBy("k").count(), "k", ["count"]),
         lambda rows, parent: joins.unmatched(rows, "k", parent, "k"),
         lambda rows, parent: joins.flag_unmatched(rows, "k", parent, "k", "flag"),
         lambda rows, parent: joins.join_groups(rows, parent.groupBy("k").count(), ["k"]),
     ],
 )
-def test_joins_split_a_hot_key(spark, configure, skewed, join):
+def test_joins_split_a_hot_key_even_if_it_is_grouped_next(spark, configure, skewed, join):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,7 +70,9 @@ def test_joins_split_a_hot_key(spark, configure, skewed, join):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "30k",
         }
     )
-    assert "skew=true" in final_plan(join(skewed, spark.range(500).toDF("k")))
+    joined = join(skewed, spark.range(500).toDF("k"))
+    assert "skew=true" in final_plan(joined)
+    assert "skew=true" in final_plan(joined.groupBy("k").agg(F.max(F.hash(*joined.columns))))
 
 
 def largest_share(df) -> float:
