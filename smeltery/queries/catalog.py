@@ -38,7 +38,7 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_names() -> list[str]:
-    """The results that have an SQL statement: queries, and steps that several of them share."""
+    """The results that have an SQL statement: queries, their shared steps and true values."""
     files = (entry.name for entry in _SQL.iterdir())
     return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
 

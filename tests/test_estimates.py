@@ -8,7 +8,7 @@ import pytest
 
 from smeltery.operators import sketches
 from smeltery.queries import estimates
-from tests.support import connect, expected, frame, tuples
+from tests.support import expected, frame, tuples
 
 
 @pytest.fixture(params=["large_folder", "awkward_folder", "empty_folder"])
@@ -38,12 +38,7 @@ def test_key_overlap(spark, folder):
 
 
 def test_heavy_keys(spark, folder):
-    counts = connect(folder).sql("""
-        SELECT 'sls_cust_id', sls_cust_id::VARCHAR, count(*) FROM crm_sales_details GROUP BY 2
-        UNION ALL
-        SELECT 'sls_prd_key', upper(rtrim(sls_prd_key, ' ')), count(*) FROM crm_sales_details
-        GROUP BY 2""")
-    truth = {(name, key): rows for name, key, rows in counts.fetchall()}
+    truth = {row[:2]: row[2] for row in tuples(expected(folder, "exact_key_counts"))}
     percent = sum(truth.values()) / 2 / 100
     found = {row[:2]: row[2] for row in tuples(estimates.approx_heavy_keys(spark, folder))}
     assert {key for key in truth if key[1] is not None and truth[key] >= percent} <= set(found)
@@ -53,9 +48,7 @@ def test_heavy_keys(spark, folder):
 
 
 def test_active_customers(spark, folder):
-    visits = """SELECT sls_order_dt, list(DISTINCT sls_cust_id) FROM result
-                WHERE sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL GROUP BY 1"""
-    buyers = dict(tuples(expected(folder, "silver_sales", visits)))
+    buyers = dict(tuples(expected(folder, "daily_buyers")))
     found = tuples(estimates.approx_active_customers(spark, folder))
     assert sorted(row[0] for row in found) == sorted(buyers)
     for day, own, trailing in found:
@@ -71,9 +64,7 @@ def test_daily_sketches_answer_any_range(spark):
 
 
 def test_amount_percentiles(spark, folder):
-    months = """SELECT date_trunc('month', sls_order_dt)::DATE, list(sls_sales ORDER BY sls_sales)
-                FROM result WHERE sls_sales IS NOT NULL GROUP BY 1"""
-    amounts = dict(tuples(expected(folder, "silver_sales", months)))
+    amounts = dict(tuples(expected(folder, "monthly_amounts")))
     found = defaultdict(dict)
     for month, percent, amount in tuples(estimates.approx_amount_percentiles(spark, folder)):
         values, found[month][percent] = amounts[month], amount

@@ -29,13 +29,7 @@ def area_under_curve(score: pd.Series, outcome: pd.Series) -> float:
 
 def test_segments_are_tight_clusters(spark, medium_folder):
     found = models.customer_segments(spark, medium_folder)
-    measures = """
-        SELECT sls_cust_id, DATE '2025-01-01' - max(sls_order_dt), count(DISTINCT sls_order_dt),
-               sum(sls_sales)::BIGINT
-        FROM result
-        WHERE sls_cust_id IS NOT NULL AND sls_sales > 0 AND sls_order_dt <= DATE '2025-01-01'
-        GROUP BY 1"""
-    assert bag(found.drop("segment")) == bag(expected(medium_folder, "silver_sales", measures))
+    assert bag(found.drop("segment")) == bag(expected(medium_folder, "customer_measures"))
 
     rows = found.toPandas().sort_values(["sales_amount", "customer_id"], ignore_index=True)
     logs = np.log1p(rows[["recency_days", "order_days", "sales_amount"]])
@@ -59,12 +53,8 @@ def test_repeat_purchase_scores_rank_and_calibrate_without_the_future(spark, med
     assert area_under_curve(rows.probability, rows.bought_again) >= by_recency - 0.03
     assert abs(rows.probability.mean() - rows.bought_again.mean()) <= 0.1
 
-    facts = """
-        SELECT sls_cust_id, max(sls_order_dt) FILTER (sls_order_dt < DATE '2024-07-01') AS latest,
-               bool_or(sls_order_dt BETWEEN DATE '2024-07-01' AND DATE '2024-12-31')
-        FROM result WHERE sls_cust_id IS NOT NULL GROUP BY 1 HAVING latest IS NOT NULL"""
     observed = rows.drop(columns="probability").itertuples()
-    assert bag(observed) == bag(expected(medium_folder, "silver_sales", facts))
+    assert bag(observed) == bag(expected(medium_folder, "repeat_purchase_outcomes"))
 
     sales = silver_of(spark, medium_folder).sales
     past = sales.filter(F.col("sls_order_dt") < models.REPEAT_CUTOFF)
@@ -72,16 +62,16 @@ def test_repeat_purchase_scores_rank_and_calibrate_without_the_future(spark, med
     assert blind.set_index("customer_id").probability.to_dict() == rows.probability.to_dict()
 
 
-def test_the_forecast_beats_the_recent_mean_without_the_future(star):
+def test_the_forecast_beats_the_recent_mean_without_the_future(star, medium_folder):
     period = (models.HISTORY_START, models.FORECAST_ORIGIN)
     found = product_models.forecast_demand(star, *period)
-    recent = star.sales_with("category").filter("order_date BETWEEN '2024-07-01' AND '2024-09-29'")
-    rows = found.toPandas()
-    recent_mean = rows.category.map(dict(tuples(recent.groupBy("category").count()))).fillna(0) / 13
-    assert (rows.groupby("category").size() == 13).all()
+    truth = expected(medium_folder, "weekly_category_lines")
+    assert bag(found.drop("forecast_lines")) == bag(truth.drop("recent_mean"))
+
+    rows = found.toPandas().merge(truth.to_pandas())
     assert rows.actual_lines.sum() >= 1000
     error = (rows.forecast_lines - rows.actual_lines).abs().sum()
-    assert error <= 0.8 * (recent_mean - rows.actual_lines).abs().sum()
+    assert error <= 0.8 * (rows.recent_mean - rows.actual_lines).abs().sum()
 
     past = Star(star.customers, star.products, star.lines.filter(F.col("order_date") < period[1]))
     blind = product_models.forecast_demand(past, *period)
@@ -103,33 +93,6 @@ def test_line_predictions_beat_the_commonest_line_without_the_test_labels(star):
     assert bag(blind.select(columns)) == bag(found.select(columns))
 
 
-def test_recommendations_equal_scoring_every_product(spark, small_folder):
-    brute_force = """,
-        lines AS (SELECT order_number, customer_id, upper(rtrim(product_number, ' ')) AS product
-                  FROM result WHERE product_number IS NOT NULL),
-        items AS (SELECT DISTINCT order_number, product FROM lines WHERE order_number IS NOT NULL),
-        sold AS (SELECT product, count(*) AS n,
-                        (SELECT count(DISTINCT order_number) FROM items) AS orders
-                 FROM items GROUP BY 1),
-        rules AS (SELECT a.product AS given, b.product, count(*) / (x.n + 10) AS score
-                  FROM items a JOIN items b USING (order_number)
-                  JOIN sold x ON x.product = a.product JOIN sold y ON y.product = b.product
-                  GROUP BY a.product, b.product, x.n, y.n, x.orders
-                  HAVING count(*) >= 3 AND count(*) * x.orders > x.n * y.n),
-        offers AS (SELECT customer_id, rules.product, score
-                   FROM lines JOIN rules ON given = lines.product WHERE customer_id IS NOT NULL
-                   UNION ALL
-                   SELECT cst_id, product, n / (orders + 10) FROM crm_cust_info, sold
-                   WHERE cst_id IS NOT NULL)
-        SELECT customer_id,
-               row_number() OVER (PARTITION BY customer_id ORDER BY max(score) DESC, product) AS r,
-               product, max(score)
-        FROM offers ANTI JOIN lines USING (customer_id, product)
-        GROUP BY customer_id, product QUALIFY r <= 5"""
-    found = models.recommend_products(spark, small_folder).drop("because_of")
-    assert bag(found) == bag(expected(small_folder, "star_lines", brute_force))
-
-
 def test_recommendations_find_hidden_purchases_better_than_bestsellers(star):
     product = F.upper(F.rtrim("product_number"))
     is_hidden = F.pmod(F.xxhash64("customer_id", product), F.lit(10)) == 0

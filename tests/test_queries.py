@@ -12,7 +12,11 @@ from tests.support import bag, expected, tuples
 QUERIES = all_queries()
 
 # The statement for each query. Those of the load reports leave out the column of timings.
-STATEMENTS = {"load_bronze": "bronze_load_counts", "load_silver": "silver_load_counts"}
+STATEMENTS = {
+    "load_bronze": "bronze_load_counts",
+    "load_silver": "silver_load_counts",
+    "recommend_products": "exhaustive_recommendations",
+}
 STATEMENTS |= {name: name for name in QUERIES if name in sql_names()}
 
 
