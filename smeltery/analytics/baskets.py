@@ -18,6 +18,9 @@ MIN_SHARED_ORDERS = 3
 # Orders added to a product's count, so that a few chance meetings don't make a strong rule.
 SMOOTHING_ORDERS = 10
 
+# A rule must hold in this share of its product's orders. Weaker ones are mostly chance meetings.
+MIN_CONFIDENCE = 0.1
+
 
 class _Baskets:
     """The distinct products of each order."""
@@ -65,7 +68,8 @@ def _rules(baskets: _Baskets) -> DataFrame:
     popular = baskets.per_product("product_number", "orders").select(
         "product_number", (F.col("orders") / (baskets.count() + SMOOTHING_ORDERS)).alias("score")
     )
-    return union_all([pairs.select(F.inline(F.array(*directions))), popular])
+    rules = pairs.select(F.inline(F.array(*directions))).filter(F.col("score") >= MIN_CONFIDENCE)
+    return union_all([rules, popular])
 
 
 def recommend_products(star: Star, limit: int = 5) -> DataFrame:
@@ -83,9 +87,11 @@ def recommend_products(star: Star, limit: int = 5) -> DataFrame:
     )
 
     def ranked_rules() -> DataFrame:
-        rules = _rules(_Baskets(lines, "order_number", "product_number"))
-        weakness = snapshot(rules).withColumn("weakness", -F.col("score"))
-        return surrogate_key(weakness, ["because_of", "weakness"], "place")
+        """The rules numbered from the strongest (``rule_no``), and list by list (``place``)."""
+        rules = snapshot(_rules(_Baskets(lines, "order_number", "product_number")))
+        weighed = rules.withColumn("weakness", -F.col("score"))
+        by_strength = surrogate_key(weighed, ["weakness", "product_number"], "rule_no")
+        return surrogate_key(by_strength, ["because_of", "rule_no"], "place")
 
     rules, owned = in_parallel(
         lines.sparkSession, ranked_rules, lambda: snapshot(purchases.distinct())
@@ -104,9 +110,15 @@ def recommend_products(star: Star, limit: int = 5) -> DataFrame:
     )
     places = repeat_rows(reads, "depth", "step").selectExpr("customer_id", "top + step AS place")
 
-    offers = places.join(rules, "place").join(owned, ["customer_id", "product_number"], "left_anti")
-    strongest = top_per_key(
-        offers, ["customer_id", "product_number"], ["weakness", "place"], 1, "rule_no"
+    # Owning a product acts as a rule 0, which beats every offer of it.
+    offers = places.join(rules, "place").select("customer_id", "product_number", "rule_no")
+    strongest = (
+        union_all([offers, owned.withColumn("rule_no", F.lit(0))])
+        .groupBy("customer_id", "product_number")
+        .agg(F.min("rule_no").alias("rule_no"))
+        .filter("rule_no > 0")
+        .drop("product_number")
     )
-    best = top_per_key(strongest, ["customer_id"], ["weakness", "product_number"], limit, "rank")
-    return best.select("customer_id", "rank", "product_number", "score", "because_of")
+    best = top_per_key(strongest, ["customer_id"], ["rule_no"], limit, "rank")
+    explained = best.join(rules, "rule_no")
+    return explained.select("customer_id", "rank", "product_number", "score", "because_of")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import newest_first
 from smeltery.incremental.deliveries import as_first_load
 from smeltery.incremental.overlay import OverlayTable
-from smeltery.operators.joins import unmatched
+from smeltery.operators.joins import rows_in_groups, unmatched
 from smeltery.operators.numbering import surrogate_key
 from smeltery.operators.rows import drop_null_keys
 from smeltery.plans.silver import CUSTOMER_FIELDS, clean_customer_values
@@ -50,6 +50,16 @@ def upsert_customers(store: TableStore, rows: DataFrame, **tallies: Column) -> d
     return table.replace_groups(incoming, clean_customer_values(raw))
 
 
+def first_deliveries(deliveries: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each delivered customer id that is not yet ``known``, with its ``first_delivered_at``."""
+    identified = drop_null_keys(deliveries, ["cst_id"])
+    arrivals = identified.groupBy("cst_id").agg(F.min(DELIVERED_AT).alias("first_delivered_at"))
+    if known is None:
+        return arrivals
+    # Picking the delivered ids out of the known ones first spares those a shuffle.
+    return unmatched(arrivals, "cst_id", rows_in_groups(known, identified, ["cst_id"]), "cst_id")
+
+
 def stored_customers(store: TableStore) -> DataFrame:
     """The cleaned customers, with the ``delivered_at`` of each winning row and the tallies."""
     return _table(store).rows().drop("source_row")
@@ -93,15 +103,9 @@ class CustomerKeyMap:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Give the next keys to unknown ids, by first delivery and then by id."""
-        arrivals = (
-            drop_null_keys(deliveries, ["cst_id"])
-            .groupBy("cst_id")
-            .agg(F.min(DELIVERED_AT).alias("first_delivered_at"))
-        )
-        taken = 0
-        if CUSTOMER_KEYS in self._store.tables:
-            arrivals = unmatched(arrivals, "cst_id", self.rows(), "cst_id")
-            taken = self.rows().count()
+        known = self.rows() if CUSTOMER_KEYS in self._store.tables else None
+        taken = 0 if known is None else known.count()
+        arrivals = first_deliveries(deliveries, known)
         keyed = surrogate_key(arrivals, ["first_delivered_at"], "customer_key", start=taken + 1)
         added = keyed.select("cst_id", "customer_key", "first_delivered_at")
         self._store.commit({CUSTOMER_KEYS: self._store.write_more(CUSTOMER_KEYS, added)})

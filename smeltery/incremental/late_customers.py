@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.incremental.customers import first_deliveries
 from smeltery.incremental.deliveries import as_first_load, delivered_between
-from smeltery.operators.joins import lookup, unmatched
-from smeltery.operators.rows import drop_null_keys, union_all
+from smeltery.operators.joins import lookup, rows_in_groups
+from smeltery.operators.rows import project, union_all
 from smeltery.schemas import BRONZE, DELIVERED_AT, SALES, TEXT, TIMESTAMP, altered, delivered
 from smeltery.sources.store import Contents, TableStore
 
@@ -19,9 +20,18 @@ _DELIVERED_LINE = delivered(BRONZE[SALES])
 _JUDGED_LINE = altered(_DELIVERED_LINE, status=TEXT, released_at=TIMESTAMP)
 
 
-def _first_seen(customers: DataFrame) -> DataFrame:
-    identified = drop_null_keys(customers, ["cst_id"])
-    return identified.groupBy("cst_id").agg(F.min(DELIVERED_AT).alias("known_at"))
+def _judged(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The lines with their ``status`` and, unless they must wait, the time of their release."""
+    buyers = rows_in_groups(known, project(lines, cst_id="sls_cust_id"), ["cst_id"])
+    found = lookup(lines, "sls_cust_id", buyers, "cst_id", buyers.columns, few_matches=True)
+    waits = F.isnull("cst_id")
+    status = (
+        F.when(waits, "waiting")
+        .when(F.col("first_delivered_at") > F.col(DELIVERED_AT), "released")
+        .otherwise("on_time")
+    )
+    released_at = F.when(~waits, F.greatest(DELIVERED_AT, "first_delivered_at"))
+    return found.select(*lines.columns, status.alias("status"), released_at.alias("released_at"))
 
 
 class LateCustomerGate:
@@ -32,7 +42,7 @@ class LateCustomerGate:
 
     def start(self, customers: DataFrame) -> None:
         """Store the customers of the first load, who are known from the start."""
-        known = self._store.write(KNOWN_CUSTOMERS, _first_seen(as_first_load(customers)))
+        known = self._store.write(KNOWN_CUSTOMERS, first_deliveries(as_first_load(customers)))
         empty = Contents(_JUDGED_LINE)
         tables = {KNOWN_CUSTOMERS: known, WAITING_LINES: empty, RELEASED_LINES: empty}
         self._store.commit(tables, through="")
@@ -46,28 +56,12 @@ class LateCustomerGate:
         after = datetime.fromisoformat(store.marks["through"]) if store.marks["through"] else None
         if after is not None and through <= after:
             return
-        arrivals = _first_seen(delivered_between(customers, after, through))
-        newcomers = unmatched(arrivals, "cst_id", store.read(KNOWN_CUSTOMERS), "cst_id")
+        arrivals = delivered_between(customers, after, through)
+        newcomers = first_deliveries(arrivals, store.read(KNOWN_CUSTOMERS))
         known = store.write_more(KNOWN_CUSTOMERS, newcomers)
 
-        pending = union_all(
-            df.select(*_DELIVERED_LINE.names)
-            for df in (store.read(WAITING_LINES), delivered_between(lines, after, through))
-        )
-        ids = store.scan(known)
-        found = lookup(pending, "sls_cust_id", ids, "cst_id", ids.columns, few_matches=True)
-        waits = F.isnull("cst_id")
-        status = (
-            F.when(waits, "waiting")
-            .when(F.col("known_at") > F.col(DELIVERED_AT), "released")
-            .otherwise("on_time")
-        )
-        judged = found.select(
-            *_DELIVERED_LINE.names,
-            status.alias("status"),
-            F.when(~waits, F.greatest(DELIVERED_AT, "known_at")).alias("released_at"),
-        )
-
+        pending = union_all([store.read(WAITING_LINES), delivered_between(lines, after, through)])
+        judged = _judged(pending.select(*_DELIVERED_LINE.names), store.scan(known))
         route = F.when(F.isnull("released_at"), WAITING_LINES).otherwise(RELEASED_LINES)
         columns = dict.fromkeys((RELEASED_LINES, WAITING_LINES), judged.columns)
         changes = store.write_apart(judged, route, columns)

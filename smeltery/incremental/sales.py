@@ -77,7 +77,9 @@ def daily_totals(late_after_days: int = 3) -> Totals:
 
 
 def _cleaned(rows: DataFrame) -> DataFrame:
-    return mark_keyless(clean_sales(rows.select(*BRONZE[SALES].names, DELIVERED_AT)), "sls_ord_num")
+    lines = clean_sales(rows.select(*BRONZE[SALES].names, DELIVERED_AT))
+    # Spark skips Parquet row groups by a boolean, but not by a timestamp without time zone.
+    return mark_keyless(lines, "sls_ord_num").withColumn("was_delivered", F.isnotnull(DELIVERED_AT))
 
 
 class SalesLedger:
@@ -109,7 +111,7 @@ class SalesLedger:
         stored = self._lines.rows_of(incoming)
         # Lines of the first load lose to any delivery. Unless totals must take them back, the
         # filter lets the scan skip them, and a merge reads only what was delivered before.
-        stored = snapshot(stored) if self._totals else stored.filter(F.isnotnull(DELIVERED_AT))
+        stored = snapshot(stored) if self._totals else stored.filter("was_delivered")
         pool = supersede(stored, incoming, _ORDER, whole_deliveries)
         return self._write_together(
             partial(self._lines.replace_groups, incoming, survivors(pool)),
@@ -140,7 +142,7 @@ class SalesLedger:
 
     def rows(self) -> DataFrame:
         """Every cleaned line that still counts, with the time at which it was delivered."""
-        return self._lines.rows().drop(KEYLESS_DELIVERY)
+        return self._lines.rows().drop(KEYLESS_DELIVERY, "was_delivered")
 
     def totals(self, spec: Totals) -> DataFrame:
         """The groups that have any lines, with their totals and their ``opening_`` totals."""

@@ -17,7 +17,7 @@ rules AS (
     JOIN sold AS x ON x.product = a.product
     JOIN sold AS y ON y.product = b.product
     GROUP BY a.product, b.product, x.n, y.n, x.all_orders
-    HAVING count(*) >= 3 AND count(*) * x.all_orders > x.n * y.n
+    HAVING count(*) >= 3 AND count(*) * x.all_orders > x.n * y.n AND score >= 0.1
 ),
 offers AS (
     SELECT customer_id, rules.product, score, given
