@@ -1,5 +1,6 @@
 """The frame of a streaming job: a watched folder, a checkpoint and tables written exactly once."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
@@ -61,15 +62,17 @@ class StreamingJob(ABC):
         return self.reader().schema(schema).parquet(literal_path(self.inbox))
 
     def _commit_batch(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        # A new checkpoint has a new id and counts its batches from 0 again.
+        stream_id = json.loads(store.files.read_text(f"{self.root}/checkpoint/metadata"))["id"]
         committed = store.marks.get("batch_id", -1)
-        if batch_id < committed:
-            raise RuntimeError(f"The checkpoint under {self.root} is older than its tables.")
+        if batch_id < committed or store.marks.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"The checkpoint under {self.root} doesn't belong to its tables.")
         if batch_id == committed:
             # The tables have this batch, but any state must still be carried through it.
             batch.write.format("noop").mode("overwrite").save()
             return
         with scratch_space(self.spark):
-            store.commit(self.write_batch(store, batch), batch_id=batch_id)
+            store.commit(self.write_batch(store, batch), batch_id=batch_id, stream_id=stream_id)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the job, for example with ``processingTime="5 minutes"``."""

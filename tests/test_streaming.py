@@ -35,7 +35,7 @@ def test_deliveries_may_be_scattered_over_batches(
     deliveries = read_deliveries(spark, awkward_folder, table)
     deliveries.repartition(3).write.mode("append").parquet(job.inbox)
     job.catch_up()
-    assert job.open_store().marks == {"batch_id": 2}
+    assert job.open_store().marks["batch_id"] == 2
     assert bag(job.result()) == bag(expected(awkward_folder, result))
 
 
@@ -66,6 +66,14 @@ def test_a_crash_loses_and_doubles_nothing(
     assert bag(resumed.result()) == bag(expected(awkward_folder, result))
 
 
+def test_tables_from_another_checkpoint_are_refused(spark, awkward_folder, folders):
+    job = DailySales(spark, *folders)
+    job.open_store().commit({}, batch_id=0, stream_id="a checkpoint that was lost")
+    read_deliveries(spark, awkward_folder, SALES).write.mode("append").parquet(job.inbox)
+    with pytest.raises(StreamingQueryException, match="belong to its tables"):
+        job.catch_up()
+
+
 def test_each_landed_file_is_ingested_once(spark, folders, tmp_path):
     job = CustomerFileIngest(spark, *folders)
     job.catch_up()
