@@ -80,10 +80,23 @@ def snapshot(df: DataFrame, label: str = "snapshot") -> DataFrame:
     Unlike a cache, the rows outlive their executors. Unlike an RDD checkpoint, readers can
     prune columns and the optimizer sees the true size when it chooses a join strategy.
     """
-    spark = df.sparkSession
+    return _stored(df, scratch_path(df.sparkSession, label))
+
+
+def snapshot_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """A :func:`snapshot` of what ``build`` returns. The snapshots that led to it are removed."""
     path = scratch_path(spark, label)
+    with scratch_space(spark):
+        return _stored(build(), path)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(df.schema).parquet(literal_path(path))
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:

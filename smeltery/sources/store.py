@@ -43,7 +43,7 @@ class TableStore:
         self.tables: dict[str, Contents] = {}
         self.marks: dict[str, int | str] = {}
         if commits := self.files.names(f"{self.root}/_commits"):
-            state = json.loads(self.files.read_text(f"{self.root}/_commits/{commits[-1]}"))
+            state = json.loads(self.files.read(f"{self.root}/_commits/{commits[-1]}"))
             self.version, self.marks = state["version"], state["marks"]
             self.tables = {
                 name: Contents(StructType.fromJson(entry["schema"]), tuple(entry["folders"]))
@@ -100,7 +100,7 @@ class TableStore:
             for name, contents in tables.items()
         }
         state = json.dumps({"version": version, "marks": marks, "tables": entries})
-        self.files.create_text(f"{self.root}/_commits/{version:012d}.json", state)
+        self.files.create(f"{self.root}/_commits/{version:012d}.json", state.encode())
         self.tables, self.marks, self.version = tables, marks, version
 
     def full_refresh(

@@ -63,7 +63,7 @@ class StreamingJob(ABC):
 
     def _commit_batch(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         # A new checkpoint has a new id and counts its batches from 0 again.
-        stream_id = json.loads(store.files.read_text(f"{self.root}/checkpoint/metadata"))["id"]
+        stream_id = json.loads(store.files.read(f"{self.root}/checkpoint/metadata"))["id"]
         committed = store.marks.get("batch_id", -1)
         if batch_id < committed or store.marks.get("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"The checkpoint under {self.root} doesn't belong to its tables.")
