@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -74,13 +74,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def snapshot(df: DataFrame, label: str = "snapshot") -> DataFrame:
+def snapshot(df: DataFrame, label: str = "snapshot", partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into shared storage and read it back.
 
     Unlike a cache, the rows outlive their executors. Unlike an RDD checkpoint, readers can
     prune columns and the optimizer sees the true size when it chooses a join strategy.
     """
-    return _stored(df, scratch_path(df.sparkSession, label))
+    return _stored(df, scratch_path(df.sparkSession, label), partition_by)
 
 
 def snapshot_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -90,8 +90,9 @@ def snapshot_result(spark: SparkSession, build: Callable[[], DataFrame], label:
         return _stored(build(), path)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+def _stored(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 

@@ -69,9 +69,13 @@ class TableStore:
         """The bytes that a table's committed rows take on storage."""
         return sum(self.files.size(f"{self.root}/{name}") for name in self.tables[table].folders)
 
+    def new_folder(self, table: str) -> str:
+        """An unused folder, relative to the store, for rows that the next commit will name."""
+        return f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> Contents:
         """Write rows that will replace the table once they are committed."""
-        folder = f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = self.new_folder(table)
         df.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by))
         return Contents(df.schema, (folder,))
 
