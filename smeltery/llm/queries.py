@@ -3,14 +3,24 @@
 Large outputs such as texts and token ids are reported as SHA-256 digests.
 """
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.llm import byte_bpe
 from smeltery.llm.decontamination import benchmark_hits
 from smeltery.llm.exact_dedup import exact_duplicates
+from smeltery.llm.jaccard_join import JoinSettings, near_duplicate_groups
+from smeltery.llm.language_id import identify_languages, train_language_model
+from smeltery.llm.line_dedup import drop_repeated_lines
 from smeltery.llm.token_counts import count_tokens
+from smeltery.llm.toxicity import score_categories, train_chain
 from smeltery.llm.vocabularies import vocabulary_path
+from smeltery.llm.warc_reader import read_warc
+from smeltery.llm.warc_writer import PAGE_ID_FIELD, payload_digest, write_warc
+from smeltery.runtime import scratch_path, snapshot, snapshot_result
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -21,22 +31,80 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def sql_for(query: Callable) -> str:
+    """DuckDB SQL that restates an exact query, over views named like the tables."""
+    return (resources.files(__package__) / "sql" / f"{query.__name__}.sql").read_text("utf-8")
+
+
 def sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic, by a chain that first judges whether it is junk."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    categories = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    scores = score_categories(docs, train_chain(docs, categories, ["junk", "toxic"]))
+    toxic = (F.col("toxic_score") > 0.5).alias("toxic")
+    return scores.select("doc_id", toxic, "toxic_score", "junk_score")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the one that stays of its copies, whitespace aside."""
     docs = read_table(spark, folder, "documents")
     return exact_duplicates(docs, describe={"text_sha256": sha256}).drop("content_hash")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, under links of 90% similarity in three-word shingles."""
+    settings = JoinSettings(shingle_words=3, threshold=0.9)
+    return near_duplicate_groups(read_table(spark, folder, "documents"), settings)
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows the context."""
     counts = count_tokens(read_table(spark, folder, "documents"), vocabulary_path(PIECE_MODEL))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages written as WARC archives and read back, with revisits traced to their response."""
+
+    def round_trip() -> DataFrame:
+        archives = scratch_path(spark, "archives")
+        write_warc(read_table(spark, folder, "pages"), archives)
+        records = read_warc(spark, archives).select(
+            F.try_element_at("fields", F.lit(PAGE_ID_FIELD.lower())).cast("bigint").alias("page_id"),
+            F.length("payload").cast("bigint").alias("payload_bytes"),
+            payload_digest("payload").alias("payload_digest"),
+            "record_type",
+            "record_id",
+            "refers_to",
+        )
+        records = snapshot(records, "records")
+        responses = records.filter("record_type = 'response'")
+        targets = responses.drop("record_type", "refers_to").withColumnRenamed("page_id", "target")
+        revisits = records.filter("record_type = 'revisit'").selectExpr(
+            "page_id", "record_type", "refers_to AS record_id"
+        )
+        traced = revisits.join(targets, "record_id", "left")
+        return responses.unionByName(traced, allowMissingColumns=True).selectExpr(
+            "page_id", "payload_bytes", "payload_digest", "record_type", "target AS refers_to"
+        )
+
+    return snapshot_result(spark, round_trip, "archived-pages")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the three quarters that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out")
+    )
+    model = train_language_model(docs.filter("NOT held_out"))
+    return identify_languages(docs, model, keep=["doc_id", "held_out"]).drop("shares")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -59,3 +127,10 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         sha256("token_ids").alias("ids_sha256"),
         sha256("decoded").alias("decoded_sha256"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document when lines that three documents share stay in only one."""
+    cleaned = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept)

@@ -1,6 +1,7 @@
 """Running Arrow code over the texts of a DataFrame, one bounded slice at a time."""
 
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -92,6 +93,31 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def map_rows(
+    df: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType | str
+) -> DataFrame:
+    """Run ``work`` over the rows of each partition, holding only about a slice of them at once."""
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            step = len(batch) * SLICE_BYTES // (batch.nbytes + 1) + 1
+            for start in range(0, len(batch), step):
+                yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows, held = [], 0
+        for row in work(unpacked(batches)):
+            rows.append(row)
+            held += sum(map(sys.getsizeof, row))
+            if held > 4 * SLICE_BYTES:
+                yield tuple(zip(*rows))
+                rows, held = [], 0
+        if rows:
+            yield tuple(zip(*rows))
+
+    return map_batches(df, packed, schema)
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Sequence],
