@@ -6,16 +6,17 @@ in a way that lets adaptive execution split the partition of a hot key.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from smeltery.functions.logic import all_of, default_if_null
+from smeltery.functions.logic import all_of
 from smeltery.functions.text import match_key
-from smeltery.operators.skew import hot_keys, reshuffled, salt
-from smeltery.schemas import INT, TEXT
+from smeltery.operators.skew import hot_keys, reshuffled, spread
+from smeltery.runtime import in_parallel, snapshot
+from smeltery.schemas import TEXT
 
 _PARENT_KEY = "_parent_key"
 
@@ -48,6 +49,45 @@ def _join(df: DataFrame, key: str, keyed: DataFrame, how: str) -> DataFrame:
     return _unpinned(df.join(keyed, business_key(df, key) == reshuffled(_PARENT_KEY), how), [key])
 
 
+class _Parent:
+    """The side of a lookup that is looked into, with its hot keys counted once."""
+
+    def __init__(
+        self, rows: DataFrame, key: str, columns: Sequence[str], few_matches: bool = False
+    ):
+        self._columns, self._rows = columns, _keyed(rows, key, columns)
+        hot = hot_keys(self._rows, _PARENT_KEY).withColumnRenamed("shares", "_shares")
+        self._hot = None if few_matches or hot.isEmpty() else snapshot(hot, "hot-keys")
+
+    def added_to(self, df: DataFrame, key: str) -> DataFrame:
+        if self._hot is None:
+            return _join(df, key, self._rows, "left").drop(_PARENT_KEY)
+        children = _join(df, key, self._hot, "left")
+        parents = self._rows.join(self._hot, _PARENT_KEY, "left")
+        is_hot, by_share = F.isnotnull("_shares"), [_PARENT_KEY, "_share"]
+        ordinary = children.filter(~is_hot).select(*df.columns)
+        cold = _join(ordinary, key, parents.filter(~is_hot), "left")
+
+        # Identical rows can only be dealt out in turn. Storing them fixes whose turn it was.
+        turn = F.monotonically_increasing_id() % F.col("_shares")
+        shares = snapshot(parents.filter(is_hot).withColumn("_share", turn), "shares")
+        every_share = F.expr("explode(sequence(0, _shares - 1))")
+        copies = children.filter(is_hot).withColumn("_share", every_share)
+        # Repeated rows compress to nothing, so Spark would take them for small enough to broadcast.
+        hot = spread(copies, *by_share).join(spread(shares, *by_share).hint("merge"), by_share)
+        columns = [*df.columns, *self._columns]
+        return cold.select(columns).union(hot.select(columns))
+
+
+def _look_up_all(
+    df: DataFrame, lookups: Sequence[tuple[str, DataFrame, str, Sequence[str]]]
+) -> DataFrame:
+    parents = in_parallel(df.sparkSession, *(partial(_Parent, *parent) for _, *parent in lookups))
+    for (key, *_), parent in zip(lookups, parents, strict=True):
+        df = parent.added_to(df, key)
+    return df
+
+
 def lookup(
     df: DataFrame,
     key: str,
@@ -64,30 +104,14 @@ def lookup(
     hot in the parent are divided into shares here, and its children go to meet each share.
     ``few_matches`` promises that there is no such key, which saves looking for one.
     """
-    keyed = _keyed(parent, parent_key, columns)
-    hot = {} if few_matches else hot_keys(keyed, _PARENT_KEY)
-    if not hot:
-        return _join(df, key, keyed, "left").drop(_PARENT_KEY)
-
-    entries = F.create_map(*(F.lit(item) for entry in hot.items() for item in entry))
-    shares = entries.cast(MapType(keyed.schema[_PARENT_KEY].dataType, INT))
-    divided = keyed.withColumn("_share", salt() % default_if_null(shares[F.col(_PARENT_KEY)], 1))
-    copies = df.withColumn("_shares", shares[business_key(df, key)]).withColumn(
-        "_copy", F.expr("explode(sequence(0, coalesce(_shares, 1) - 1))")
-    )
-    meets = (business_key(df, key) == reshuffled(_PARENT_KEY)) & (F.col("_copy") == F.col("_share"))
-    joined = copies.join(divided, meets, "left")
-    # A hot key has matches, so a copy that met an empty share is not an unmatched row.
-    return joined.filter(F.isnull("_shares") | F.isnotnull("_share")).select(*df.columns, *columns)
+    return _Parent(parent, parent_key, columns, few_matches).added_to(df, key)
 
 
 def enrich(
     master: DataFrame, key: str, sources: Sequence[tuple[DataFrame, str, Sequence[str]]]
 ) -> DataFrame:
     """Look one key up in several ``(table, its key, columns)`` sources."""
-    for source, source_key, columns in sources:
-        master = lookup(master, key, source, source_key, columns)
-    return master
+    return _look_up_all(master, [(key, *source) for source in sources])
 
 
 def resolve_keys(fact: DataFrame, dimensions: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
@@ -95,9 +119,7 @@ def resolve_keys(fact: DataFrame, dimensions: Sequence[tuple[str, DataFrame, str
 
     All dimension columns are offered; only those selected later are read and joined.
     """
-    for key, dimension, natural_key in dimensions:
-        fact = lookup(fact, key, dimension, natural_key, dimension.columns)
-    return fact
+    return _look_up_all(fact, [(key, rows, own, rows.columns) for key, rows, own in dimensions])
 
 
 def unmatched(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:

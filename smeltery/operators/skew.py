@@ -1,19 +1,17 @@
 """Building blocks that keep a hot key, or a flood of identical rows, out of a single task."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.logic import ColumnOrName, column
+from smeltery.runtime import shuffle_partitions
 
 SALTS = 1024
 ROWS_PER_CHUNK = 1 << 16
 BROADCAST_ROWS = 1_000_000
 
-# A key is hot above this many rows. A table of this few bytes is not searched for such keys.
+# A key is hot above this many rows.
 HOT_KEY_ROWS = 250_000
-SMALL_TABLE_BYTES = 16 << 20
 
 
 def salt() -> Column:
@@ -34,16 +32,10 @@ def reshuffled(key: ColumnOrName) -> Column:
     return F.greatest(key, key)
 
 
-def hot_keys(df: DataFrame, key: str, limit: int = 1000) -> dict[object, int]:
-    """The hot values of ``key``, each with the number of tasks that it should be split over.
-
-    Only the ``limit`` hottest are collected. Any other holds under ``1 / limit`` of the rows.
-    """
-    if int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_TABLE_BYTES:
-        return {}
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """Every hot value of ``key``, with the number of ``shares`` that it should be divided into."""
     counts = df.groupBy(key).count().filter(F.col("count") > HOT_KEY_ROWS)
-    hottest = counts.orderBy(F.desc("count")).limit(limit).collect()
-    return {value: min(math.ceil(rows / HOT_KEY_ROWS), SALTS) for value, rows in hottest}
+    return counts.select(key, F.ceil(F.col("count") / HOT_KEY_ROWS).alias("shares"))
 
 
 def spread(df: DataFrame, *by: ColumnOrName) -> DataFrame:
@@ -51,7 +43,7 @@ def spread(df: DataFrame, *by: ColumnOrName) -> DataFrame:
 
     The count is explicit because adaptive execution would merge them by their present size.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return df.repartition(shuffle_partitions(df.sparkSession), *by)
 
 
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -99,11 +99,10 @@ def test_lookup_matches_text_loosely_and_multiplies(spark):
 
 @pytest.mark.parametrize(("kind", "hot", "rare"), [("string", "a ", "b"), ("bigint", 1, 2**40)])
 def test_lookup_divides_a_key_that_is_hot_in_the_parent(spark, monkeypatch, kind, hot, rare):
-    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
     matches = [(hot, n) for n in range(95)] + [(rare, 0)]
     parent = frame(spark, f"k {kind}, v int", matches).repartition(3)
-    assert skew.hot_keys(parent, "k") == {hot: 10}
+    assert bag(skew.hot_keys(parent, "k")) == bag([(hot, 10)])
     found = joins.lookup(keys(spark, [hot, rare, hot + rare, None], kind), "k", parent, "k", ["v"])
     assert bag(found) == bag([*matches, (hot + rare, None), (None, None)])
 
