@@ -18,9 +18,6 @@ MIN_SHARED_ORDERS = 3
 # Orders added to a product's count, so that a few chance meetings don't make a strong rule.
 SMOOTHING_ORDERS = 10
 
-# A rule must hold in this share of its product's orders. Weaker ones are mostly chance meetings.
-MIN_CONFIDENCE = 0.1
-
 
 class _Baskets:
     """The distinct products of each order."""
@@ -54,7 +51,8 @@ def bought_together(sales: DataFrame, at_least: int = MIN_SHARED_ORDERS) -> Data
 def _rules(baskets: _Baskets) -> DataFrame:
     """The chance (``score``) that an order with product ``because_of`` also has ``product_number``.
 
-    A null ``because_of`` stands for any order, and so gives plain popularity.
+    Two products make a rule if they share :data:`MIN_SHARED_ORDERS` orders, and more than they
+    would by chance. A null ``because_of`` stands for any order, and so gives plain popularity.
     """
     pairs = baskets.pairs(MIN_SHARED_ORDERS).filter("lift > 1")
     directions = (
@@ -68,8 +66,7 @@ def _rules(baskets: _Baskets) -> DataFrame:
     popular = baskets.per_product("product_number", "orders").select(
         "product_number", (F.col("orders") / (baskets.count() + SMOOTHING_ORDERS)).alias("score")
     )
-    rules = pairs.select(F.inline(F.array(*directions))).filter(F.col("score") >= MIN_CONFIDENCE)
-    return union_all([rules, popular])
+    return union_all([pairs.select(F.inline(F.array(*directions))), popular])
 
 
 def recommend_products(star: Star, limit: int = 5) -> DataFrame:
@@ -78,6 +75,9 @@ def recommend_products(star: Star, limit: int = 5) -> DataFrame:
     A product scores as its strongest rule from something the customer owns, named in
     ``because_of``, or else by its popularity. A customer who owns ``n`` products can exclude at
     most ``n`` rules of any list, so reading ``limit + n`` deep gives the exact best ones.
+
+    A rule needs :data:`MIN_SHARED_ORDERS` shared orders and a lift above 1. Every rule counts,
+    however weak.
     """
     lines = star.sales_with("customer_id", "product_number")
     purchases = project(
@@ -87,11 +87,10 @@ def recommend_products(star: Star, limit: int = 5) -> DataFrame:
     )
 
     def ranked_rules() -> DataFrame:
-        """The rules numbered from the strongest (``rule_no``), and list by list (``place``)."""
-        rules = snapshot(_rules(_Baskets(lines, "order_number", "product_number")))
-        weighed = rules.withColumn("weakness", -F.col("score"))
-        by_strength = surrogate_key(weighed, ["weakness", "product_number"], "rule_no")
-        return surrogate_key(by_strength, ["because_of", "rule_no"], "place")
+        """The rules numbered list by list (``place``), each list from its strongest rule."""
+        rules = _rules(_Baskets(lines, "order_number", "product_number"))
+        weighed = rules.withColumn("weakness", -F.col("score")).drop("score")
+        return surrogate_key(weighed, ["because_of", "weakness", "product_number"], "place")
 
     rules, owned = in_parallel(
         lines.sparkSession, ranked_rules, lambda: snapshot(purchases.distinct())
@@ -110,15 +109,15 @@ def recommend_products(star: Star, limit: int = 5) -> DataFrame:
     )
     places = repeat_rows(reads, "depth", "step").selectExpr("customer_id", "top + step AS place")
 
-    # Owning a product acts as a rule 0, which beats every offer of it.
-    offers = places.join(rules, "place").select("customer_id", "product_number", "rule_no")
+    # Owning a product acts as a rule of null weakness, which sorts before every offer of it.
+    offers = join_groups(places, rules, ["place"]).drop("place")
     strongest = (
-        union_all([offers, owned.withColumn("rule_no", F.lit(0))])
+        union_all([offers, owned])
         .groupBy("customer_id", "product_number")
-        .agg(F.min("rule_no").alias("rule_no"))
-        .filter("rule_no > 0")
-        .drop("product_number")
+        .agg(F.min(F.struct("weakness", "because_of")).alias("rule"))
+        .selectExpr("customer_id", "product_number", "-rule.weakness AS score", "rule.because_of")
+        .filter("score IS NOT NULL")
     )
-    best = top_per_key(strongest, ["customer_id"], ["rule_no"], limit, "rank")
-    explained = best.join(rules, "rule_no")
-    return explained.select("customer_id", "rank", "product_number", "score", "because_of")
+    by_score = [F.desc("score"), "product_number"]
+    best = top_per_key(strongest, ["customer_id"], by_score, limit, "rank")
+    return best.select("customer_id", "rank", "product_number", "score", "because_of")

@@ -1,21 +1,25 @@
-"""Models of buying behaviour, learned from the cleaned order lines with Spark ML."""
+"""Models of buying behaviour, learned from the cleaned order lines."""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.regression import fit_logistic
 from smeltery.operators.rows import project
 from smeltery.runtime import snapshot
 
 _SEGMENT_MEASURES = ("recency_days", "order_days", "sales_amount")
-_HABITS = ("recency_days", "tenure_days", "order_days", "recent_order_days")
 
-# Training examples are counted on a grid with this many steps per unit of each log feature.
-_GRID_STEPS = 5
+# The habits' logarithms, and terms that let a long silence outweigh a busy past. All are near 1.
+_HABITS = ("recency_days", "tenure_days", "order_days", "recent_order_days")
+_FEATURES = (
+    *(f"log1p({name}) / 4" for name in _HABITS),
+    "sqrt(least(recency_days, 10000) / 365)",
+    "log1p(recency_days) * log1p(order_days) / 16",
+)
 
 
 def customer_segments(sales: DataFrame, as_of: date, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -73,12 +77,6 @@ def _habits(visits: DataFrame, cutoffs: list[Column], horizon_months: int) -> Da
     )
 
 
-def _features(logs: list[Column]) -> Column:
-    """The habits' logarithms, and terms that let a long silence outweigh a busy past."""
-    recency, _, frequency, _ = logs
-    return array_to_vector(F.array(*logs, F.exp(recency / 2), recency * frequency))
-
-
 def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_months: int = 6) -> DataFrame:
     """Each earlier buyer's ``probability`` of buying within the horizon after ``cutoff``.
 
@@ -88,29 +86,7 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_months: int =
     visits = project(sales, customer_id="sls_cust_id", day="sls_order_dt").distinct().dropna()
     cutoffs = [F.add_months(F.lit(cutoff), -back * horizon_months) for back in range(3)]
     habits = snapshot(_habits(visits, cutoffs, horizon_months))
-
-    # The calendar bounds the grid, not the number of customers. So iterations are cheap, and
-    # one sorted file of it makes the fit the same to the last bit for any layout of the input.
-    grid = [(F.round(F.log1p(name) * _GRID_STEPS) / _GRID_STEPS).alias(name) for name in _HABITS]
-    examples = snapshot(
-        habits.filter(F.col("cutoff") < cutoff)
-        .groupBy(*grid, F.col("bought_again").cast("double").alias("label"))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions(*_HABITS, "label")
-    )
-    outcomes = dict(examples.groupBy("label").sum("count").collect())
-
-    customers = habits.filter(F.col("cutoff") == cutoff)
-    if len(outcomes) < 2:
-        probability = F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
-    else:
-        learner = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
-        model = learner.fit(examples.withColumn("features", _features([*map(F.col, _HABITS)])))
-        customers = model.transform(
-            customers.withColumn("features", _features([*map(F.log1p, _HABITS)]))
-        )
-        probability = vector_to_array(F.col("probability"))[1]
-    return customers.select(
+    probability = fit_logistic(habits.filter(F.col("cutoff") < cutoff), _FEATURES, "bought_again")
+    return habits.filter(F.col("cutoff") == cutoff).select(
         "customer_id", "last_order_date", "bought_again", probability.alias("probability")
     )
