@@ -65,7 +65,7 @@ class LateCustomerGate:
         route = F.when(F.isnull("released_at"), WAITING_LINES).otherwise(RELEASED_LINES)
         columns = dict.fromkeys((RELEASED_LINES, WAITING_LINES), judged.columns)
         changes = store.write_apart(judged, route, columns)
-        changes[RELEASED_LINES] = store.tables[RELEASED_LINES] + changes[RELEASED_LINES]
+        changes[RELEASED_LINES] = store.extended(RELEASED_LINES, changes[RELEASED_LINES])
         store.commit(changes | {KNOWN_CUSTOMERS: known}, through=through.isoformat())
 
     def rows(self) -> DataFrame:

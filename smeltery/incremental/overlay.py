@@ -1,8 +1,10 @@
 """A stored table in which groups of rows can be replaced without rewriting the rest.
 
 Corrections fall all over a table, so rewriting the files that they touch would rewrite nearly
-all of it. Replaced groups go to a small overlay instead, which hides their rows in the base.
-Once the overlay has grown to a share of the base, the next change folds the two together.
+all of it. Each change is appended to an overlay instead, under a number that rises, so what it
+writes is in proportion to the change alone. A reader takes each group from the last change that
+names it, or else from the base. Once the overlay has grown to a share of the base, the next
+change folds the two together.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import rows_in_groups, rows_outside_groups
+from smeltery.operators.joins import join_groups, rows_in_groups, rows_outside_groups
 from smeltery.operators.rows import union_all
 from smeltery.sources.store import Contents, TableStore
 
@@ -54,7 +56,10 @@ class OverlayTable:
         if not self._store.tables[self._overlay].folders:
             return base
         overlay = self._store.read(self._overlay)
-        present = narrow(overlay.filter("is_row").drop("is_row"))
+        changes = narrow(overlay)
+        last = changes.groupBy(*self._keys).agg(F.max("change_no").alias("change_no"))
+        changes = join_groups(changes, last, [*self._keys, "change_no"], "left_semi")
+        present = changes.filter("is_row").drop("is_row", "change_no")
         return rows_outside_groups(base, overlay, self._keys).unionByName(present)
 
     def replace_all(self, rows: DataFrame) -> dict[str, Contents]:
@@ -79,7 +84,6 @@ class OverlayTable:
         parts = [rows.withColumn("is_row", F.lit(True))]
         if may_vanish:
             parts.append(groups.select(*self._keys).distinct().withColumn("is_row", F.lit(False)))
-        if store.tables[self._overlay].folders:
-            parts.append(rows_outside_groups(store.read(self._overlay), groups, self._keys))
-        # Without rebalancing, every change would leave the overlay in more and smaller files.
-        return {self._overlay: store.write(self._overlay, union_all(parts).hint("rebalance"))}
+        change = union_all(parts).withColumn("change_no", F.lit(store.version + 1))
+        # Without rebalancing, a small change would be written as many smaller files.
+        return {self._overlay: store.write_more(self._overlay, change.hint("rebalance"))}

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_claimed: set[str] = set()
+
 
 def literal_path(path: str) -> str:
     """Escape the characters of a path that Spark's readers would take for a glob pattern."""
@@ -32,6 +34,16 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def file_sizes(self, folder: str) -> list[int]:
+        """The bytes of each file under a folder, but for hidden ones."""
+        sizes, listing = [], self._fs.listStatusIterator(self._path(folder))
+        while listing.hasNext():
+            status = listing.next()
+            if (name := status.getPath().getName()).startswith((".", "_")):
+                continue
+            sizes += [status.getLen()] if status.isFile() else self.file_sizes(f"{folder}/{name}")
+        return sizes
+
     def size(self, folder: str) -> int:
         """The bytes of all files under a folder."""
         return self._fs.getContentSummary(self._path(folder)).getLength()
@@ -39,6 +51,20 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    def claim(self, parent: str, prefix: str) -> str:
+        """A new, unique name in ``parent``, for a folder that this application is about to make."""
+        name = f"{prefix}-{uuid.uuid4().hex[:8]}"
+        _claimed.add(f"{parent}/{name}")
+        return name
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder if it is one that this application made by :meth:`claim`."""
+        if folder not in _claimed:
+            return False
+        self._fs.delete(self._path(folder), True)
+        _claimed.discard(folder)
+        return True
+
     def read(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:

@@ -2,13 +2,12 @@
 
 Overwriting a table in place leaves it empty if the job fails. Here every write goes to a new
 folder, and a small numbered JSON file then says which folders make up each table. Until that
-file appears, readers see the earlier tables, whole. A store expects one writer at a time and
-never deletes anything.
+file appears, readers see the earlier tables, whole. A store expects one writer at a time. It
+deletes nothing unless asked to, and then only folders that the same application wrote.
 """
 
 import json
 import re
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +17,11 @@ from pyspark.sql.types import StructType
 from smeltery.runtime import small_frame
 from smeltery.sources.files import FileSystem, literal_path
 
+# A table that has been added to this often has the smaller half of its folders merged.
+MAX_FOLDERS = 32
+SMALL_FILE_BYTES = 32 << 20
+MERGED_FILE_BYTES = 128 << 20
+
 _WRITE_FOLDER = re.compile(r"(?P<version>[0-9]+)-[0-9a-f]{8}")
 
 
@@ -28,9 +32,6 @@ class Contents:
     schema: StructType
     folders: tuple[str, ...] = ()
 
-    def __add__(self, more: "Contents") -> "Contents":
-        return Contents(self.schema, self.folders + more.folders)
-
 
 class TableStore:
     """The tables under ``root``, as of the latest commit when the store was opened."""
@@ -50,6 +51,10 @@ class TableStore:
                 for name, entry in state["tables"].items()
             }
 
+    @staticmethod
+    def exists(files: FileSystem, root: str) -> bool:
+        return files.is_folder(f"{root}/_commits")
+
     def read(self, table: str) -> DataFrame:
         """The committed rows of a table. Later commits don't change the returned frame."""
         if table not in self.tables:
@@ -71,7 +76,8 @@ class TableStore:
 
     def new_folder(self, table: str) -> str:
         """An unused folder, relative to the store, for rows that the next commit will name."""
-        return f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        name = self.files.claim(f"{self.root}/{table}", f"{self.version + 1:08d}")
+        return f"{table}/{name}"
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> Contents:
         """Write rows that will replace the table once they are committed."""
@@ -81,7 +87,50 @@ class TableStore:
 
     def write_more(self, table: str, df: DataFrame) -> Contents:
         """Write rows that will be added to the table once they are committed."""
-        return self.tables.get(table, Contents(df.schema)) + self.write(table, df)
+        return self.extended(table, self.write(table, df))
+
+    def extended(self, table: str, more: Contents) -> Contents:
+        """The committed rows and ``more``, in a bounded number of folders."""
+        stored = self.tables.get(table, Contents(more.schema))
+        if len(stored.folders) >= MAX_FOLDERS:
+            by_size = sorted(
+                stored.folders, key=lambda name: self.files.size(f"{self.root}/{name}")
+            )
+            stored = self._merged(table, stored, by_size[: len(by_size) // 2])
+        return Contents(more.schema, stored.folders + more.folders)
+
+    def _file_sizes(self, folders: Sequence[str]) -> list[int]:
+        return [size for name in folders for size in self.files.file_sizes(f"{self.root}/{name}")]
+
+    def _merged(self, table: str, contents: Contents, folders: Sequence[str]) -> Contents:
+        """``contents`` with some of its folders written again as one, in large files."""
+        files = max(sum(self._file_sizes(folders)) // MERGED_FILE_BYTES, 1)
+        rows = self.scan(Contents(contents.schema, tuple(folders))).coalesce(files)
+        others = tuple(name for name in contents.folders if name not in folders)
+        return Contents(contents.schema, others + self.write(table, rows).folders)
+
+    def merge_small_files(self) -> None:
+        """Rewrite the folders whose files are small on average, and commit them together.
+
+        A table that is partitioned by column values keeps its layout.
+        """
+
+        def excess_files(folders: Sequence[str]) -> int:
+            sizes = self._file_sizes(folders)
+            return len(sizes) - sum(sizes) // SMALL_FILE_BYTES
+
+        def is_partitioned(folder: str) -> bool:
+            return any("=" in name for name in self.files.names(f"{self.root}/{folder}"))
+
+        changes = {}
+        for table, contents in self.tables.items():
+            if any(map(is_partitioned, contents.folders)):
+                continue
+            while excess_files(contents.folders) > 1:
+                small = [name for name in contents.folders if excess_files([name]) > 0]
+                changes[table] = contents = self._merged(table, contents, small)
+        if changes:
+            self.commit(changes)
 
     def write_apart(
         self, df: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
@@ -132,3 +181,7 @@ class TableStore:
             and int(write["version"]) <= self.version
             and (table, name) not in used
         ]
+
+    def remove_own_unused(self) -> list[str]:
+        """Delete the unused folders that this application wrote, and return the other ones."""
+        return [folder for folder in self.unused_folders() if not self.files.remove_if_own(folder)]

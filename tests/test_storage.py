@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -76,6 +77,33 @@ def test_an_overlay_replaces_and_removes_groups(spark, store, compaction_share,
     assert (store.tables["t"] == base) == base_is_kept
 
 
+def test_a_change_writes_only_its_own_rows_however_many_came_before(spark, store):
+    table = OverlayTable(store, "t", ["id"], compaction_share=1000)
+    store.commit(table.replace_all(spark.range(200).withColumn("run", F.lit(-1))))
+    written = []
+    for run in range(20):
+        change = spark.range(5 * run, 5 * run + 10).withColumn("run", F.lit(run))
+        store.commit(table.replace_groups(change, change))
+        files = Path(store.root.removeprefix("file:")).rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert written == list(range(210, 410, 10))
+    assert bag(table.rows()) == bag((n, min(n // 5, 19) if n < 105 else -1) for n in range(200))
+
+
+def test_an_appended_table_keeps_few_folders_and_can_be_merged(spark, store, monkeypatch):
+    monkeypatch.setattr("smeltery.sources.store.MAX_FOLDERS", 4)
+    for run in range(7):
+        store.commit({"a": store.write_more("a", spark.range(3 * run, 3 * run + 3))})
+    assert len(store.tables["a"].folders) == 4
+
+    store.merge_small_files()
+    assert store.remove_own_unused() == []
+    version = store.version
+    store.merge_small_files()
+    assert store.version == version and len(store.files.file_sizes(f"{store.root}/a")) == 1
+    assert bag(store.read("a")) == bag(zip(range(21)))
+
+
 def test_snapshots_lie_in_the_shared_folder(spark):
     shared = Path(runtime.shared_folder(spark).removeprefix("file:"))
     files = runtime.snapshot(spark.range(3)).inputFiles()
