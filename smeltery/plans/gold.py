@@ -110,12 +110,14 @@ def fact_sales(
 class Star:
     """Both dimensions and the order lines of one load, whose keys therefore agree.
 
-    ``lines`` holds the fact's columns and may already hold dimension attributes as well.
+    ``lines`` holds the fact's columns and may already hold dimension attributes as well. In a
+    star that is ``just_built``, the lines took their keys from these very dimensions.
     """
 
     customers: DataFrame
     products: DataFrame
     lines: DataFrame
+    just_built: bool = False
 
     @classmethod
     def build(cls, silver: Tables, number_customers: bool = True) -> "Star":
@@ -129,7 +131,7 @@ class Star:
             lambda: dim_products(silver.products, silver.categories),
             lambda: silver.sales,
         )
-        return cls(customers, products, _keyed_sales(sales, customers, products))
+        return cls(customers, products, _keyed_sales(sales, customers, products), just_built=True)
 
     @classmethod
     def read(cls, gold: TableStore) -> "Star":

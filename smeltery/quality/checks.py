@@ -108,14 +108,19 @@ def birthdate_range(tables: Tables, as_of: datetime) -> DataFrame:
     return checks.check_date_range(tables.demographics, "bdate", EARLIEST_BIRTHDATE, as_of.date())
 
 
-def sales_references(bronze: Tables, silver: Tables, null_aware: bool = False) -> DataFrame:
-    """Raw order lines, once for each of their product and customer that silver lacks."""
+def sales_links(bronze: Tables, silver: Tables) -> dict[str, Link]:
+    """Where a raw order line should find its product and its customer."""
     # Cleaning keeps every customer id, so the raw ids serve without being ranked first.
     customers = drop_null_keys(bronze.customers, ["cst_id"])
-    links = {
+    return {
         "product": Link(bronze.sales, "sls_prd_key", silver.products, "prd_key"),
         "customer": Link(bronze.sales, "sls_cust_id", customers, "cst_id"),
     }
+
+
+def sales_references(bronze: Tables, silver: Tables, null_aware: bool = False) -> DataFrame:
+    """Raw order lines, once for each of their product and customer that silver lacks."""
+    links = sales_links(bronze, silver)
     return union_labelled(
         "missing", {name: checks.check_references(link, null_aware) for name, link in links.items()}
     )
@@ -213,6 +218,9 @@ def join_fanout(customers: DataFrame, products: DataFrame) -> DataFrame:
 
 def flag_fact_keys(star: Star) -> DataFrame:
     """The fact with ``no_customer`` and ``no_product``: whether that key leads nowhere."""
+    if star.just_built:
+        lost = {"no_customer": F.isnull("customer_key"), "no_product": F.isnull("product_key")}
+        return star.sales.withColumns(lost)
     rows = flag_unmatched(star.sales, "customer_key", star.customers, "customer_key", "no_customer")
     return flag_unmatched(rows, "product_key", star.products, "product_key", "no_product")
 

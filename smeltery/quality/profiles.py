@@ -1,6 +1,6 @@
 """Views of the raw values beside the cleaned ones, to judge whether the rules are right."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from smeltery import schemas
 from smeltery.functions.text import match_key
 from smeltery.operators.joins import lookup
-from smeltery.operators.profiles import profile_domain, profile_formats, profile_precedence
+from smeltery.operators.profiles import (
+    profile_columns,
+    profile_domain,
+    profile_formats,
+    profile_mapping,
+    profile_precedence,
+    profile_repairs,
+)
 from smeltery.operators.rows import filter_in, project, union_all, union_labelled
 from smeltery.plans.gold import GENDER_SOURCES, customer_members
-from smeltery.plans.silver import rebuild_product_ends
+from smeltery.plans.silver import country_name, rebuild_product_ends
 from smeltery.sources.tables import Tables
 
 CODED_COLUMNS = {
@@ -60,3 +67,15 @@ def gender_precedence(silver: Tables) -> DataFrame:
     erp_genders = project(silver.demographics, cid=match_key("cid"), gen="gen").distinct()
     paired = lookup(silver.customers, "cst_key", erp_genders, "cid", ["gen"], few_matches=True)
     return profile_precedence(paired, GENDER_SOURCES, "new_gen")
+
+
+# Every profile of a warehouse. Each takes its bronze and its silver tables.
+PROFILES: dict[str, Callable[[Tables, Tables], DataFrame]] = {
+    "columns": lambda bronze, _: profile_columns({name: bronze[name] for name in schemas.BRONZE}),
+    "domains": domains,
+    "key_formats": lambda bronze, _: key_formats(bronze),
+    "product_validity": lambda bronze, _: product_validity(bronze.products),
+    "measure_repairs": lambda bronze, _: profile_repairs(bronze.sales, *schemas.SALES_MEASURES),
+    "country_mapping": lambda bronze, _: profile_mapping(bronze.locations, "cntry", country_name()),
+    "gender_precedence": lambda _, silver: gender_precedence(silver),
+}

@@ -1,22 +1,22 @@
 """All checks of a layer as one job with one row per check. A failing check stops nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery import schemas
-from smeltery.functions.dates import out_of_order
+from smeltery.functions.dates import implausible_date_number, out_of_order
 from smeltery.functions.logic import any_of, total
 from smeltery.functions.measures import inconsistent_measures, missing_or_negative
 from smeltery.functions.text import is_padded
-from smeltery.operators.checks import count_by, tally
-from smeltery.operators.joins import business_key
-from smeltery.operators.rows import union_all, union_labelled
+from smeltery.operators.checks import check_references, check_whitespace, count_by, tally
+from smeltery.operators.joins import business_key, flag_unmatched, rows_in_groups
+from smeltery.operators.rows import one_row_per_fault, union_all, union_labelled
 from smeltery.plans.gold import Star
 from smeltery.quality import checks
-from smeltery.schemas import SALES_DATES, SALES_MEASURES
+from smeltery.schemas import LOAD_TIME, SALES_DATES, SALES_MEASURES
 from smeltery.sources.tables import Tables
 from smeltery.sources.warehouse import Warehouse
 
@@ -39,40 +39,92 @@ STAR_CHECKS: dict[str, Callable[[Star], DataFrame]] = {
     "check_fact_keys": checks.fact_keys,
 }
 
+ALL_SILVER_CHECKS = "silver"
+
+# The checks that an id is present and unique, by the silver table that they apply to.
+_ID_CHECKS = {schemas.CUSTOMERS: "customer_id", schemas.PRODUCTS: "product_id"}
+
 
 def findings(warehouse: Warehouse, check_name: str, as_of: datetime) -> DataFrame:
-    """The offending rows that one source or star check finds in a warehouse's stored tables."""
+    """The offending rows that one check of any layer finds in a warehouse's stored tables."""
     if check_name in STAR_CHECKS:
         return STAR_CHECKS[check_name](Star.read(warehouse.gold))
     bronze, silver = Tables(warehouse.bronze.read), Tables(warehouse.silver.read)
-    return SOURCE_CHECKS[check_name](bronze, silver, as_of)
+    if check_name == ALL_SILVER_CHECKS:
+        return silver_findings(silver, as_of)
+    if check_name in SOURCE_CHECKS:
+        return SOURCE_CHECKS[check_name](bronze, silver, as_of)
+    of_silver = [*_ID_CHECKS.values(), *(n for own in _silver_faults(as_of).values() for n in own)]
+    if check_name not in of_silver:
+        known = ", ".join([*SOURCE_CHECKS, *of_silver, *STAR_CHECKS])
+        raise LookupError(f"No check is called {check_name}. There are: {known}")
+    return silver_findings(silver, as_of).filter(F.col("check_name") == check_name)
 
 
 def _with_verdict(counts: DataFrame) -> DataFrame:
     return counts.withColumn("passed", F.col("violations") == 0)
 
 
-def source_suite(bronze: Tables, silver: Tables, as_of: datetime) -> DataFrame:
-    """Count what each check finds in the raw tables. Each reads only the columns it tests."""
-    counts = {
-        name: check(bronze, silver, as_of).selectExpr("count(*) AS violations")
-        for name, check in SOURCE_CHECKS.items()
+def _line_violations(sales: DataFrame) -> DataFrame:
+    """What the checks of single order lines find, from one scan.
+
+    Faulty measures count once per combination, so those are the groups that the rest is summed in.
+    """
+
+    def how_many(faults: Iterable[Column]) -> Column:
+        return sum(F.count_if(fault) for fault in faults)
+
+    faults = {
+        "check_whitespace": map(is_padded, checks.UNPADDED_COLUMNS[schemas.SALES]),
+        "check_integer_dates": map(implausible_date_number, SALES_DATES),
+        "check_sales_date_order": [out_of_order(SALES_DATES)],
     }
-    return _with_verdict(union_labelled("check_name", counts))
+    measures = F.when(inconsistent_measures(*SALES_MEASURES), F.struct(*SALES_MEASURES))
+    groups = sales.groupBy(measures.alias("measures"))
+    counts = groups.agg(*(how_many(tests).alias(name) for name, tests in faults.items())).agg(
+        F.count("measures").alias("check_sales_measures"), *(total(n).alias(n) for n in faults)
+    )
+    return counts.unpivot([], None, "check_name", "violations")
 
 
-def silver_suite(silver: Tables, as_of: datetime) -> DataFrame:
-    """Count the rows that are still faulty after cleaning, in one scan per table and key."""
+def source_suite(bronze: Tables, silver: Tables, as_of: datetime) -> DataFrame:
+    """Count what each check finds in the raw tables.
+
+    The order lines are read once for their own faults and once for each key. They are counted
+    per key before that is looked up, so no line is shuffled.
+    """
+
+    def counted(name: str, rows: DataFrame, weight: str = "1") -> DataFrame:
+        return rows.selectExpr(f"'{name}' AS check_name", f"ifnull(sum({weight}), 0) AS violations")
+
+    of_other_tables = (
+        "check_primary_keys",
+        "check_product_cost",
+        "check_product_date_order",
+        "check_birthdate_range",
+        "check_key_alignment",
+    )
+    counts = [counted(name, SOURCE_CHECKS[name](bronze, silver, as_of)) for name in of_other_tables]
+    counts.append(_line_violations(bronze.sales))
+    texts = {name: own for name, own in checks.UNPADDED_COLUMNS.items() if name != schemas.SALES}
+    padded = union_all(check_whitespace(bronze[name], own) for name, own in texts.items())
+    orphans = union_all(
+        check_references(link._replace(child=count_by(link.child, [link.child_key])))
+        for link in checks.sales_links(bronze, silver).values()
+    )
+    counts.append(counted("check_whitespace", padded))
+    counts.append(counted("check_sales_references", orphans, "row_count"))
+    by_check = union_all(counts).groupBy("check_name")
+    return _with_verdict(by_check.agg(total("violations").alias("violations")))
+
+
+def _silver_faults(as_of: datetime) -> dict[str, dict[str, Column]]:
+    """By table and name, the checks that look at one cleaned row at a time."""
 
     def padded(table: str) -> Column:
         return any_of(map(is_padded, checks.UNPADDED_COLUMNS[table]))
 
-    def bad_ids(table: str, check_name: str) -> DataFrame:
-        key = checks.PRIMARY_KEYS[table]
-        faulty = F.isnull(key) | (F.col("row_count") > 1)
-        return tally(count_by(silver[table], [key]), {check_name: faulty}, weight="row_count")
-
-    faults = {
+    return {
         schemas.CUSTOMERS: {"first_name_spaces": padded(schemas.CUSTOMERS)},
         schemas.PRODUCTS: {
             "product_name_spaces": padded(schemas.PRODUCTS),
@@ -89,12 +141,50 @@ def silver_suite(silver: Tables, as_of: datetime) -> DataFrame:
         },
         schemas.CATEGORIES: {"category_spaces": padded(schemas.CATEGORIES)},
     }
-    counts = [
-        bad_ids(schemas.CUSTOMERS, "customer_id"),
-        bad_ids(schemas.PRODUCTS, "product_id"),
-        *(tally(silver[table], tests) for table, tests in faults.items()),
+
+
+def _id_counts(silver: Tables, table: str) -> DataFrame:
+    key = checks.PRIMARY_KEYS[table]
+    faulty = F.isnull(key) | (F.col("row_count") > 1)
+    return count_by(silver[table], [key]).withColumn("faulty", faulty)
+
+
+def silver_suite(silver: Tables, as_of: datetime) -> DataFrame:
+    """Count the rows that are still faulty after cleaning, in one scan per table and key."""
+    of_ids = [
+        tally(_id_counts(silver, table), {name: F.col("faulty")}, weight="row_count")
+        for table, name in _ID_CHECKS.items()
     ]
-    return _with_verdict(union_all(counts))
+    of_rows = [tally(silver[table], tests) for table, tests in _silver_faults(as_of).items()]
+    return _with_verdict(union_all(of_ids + of_rows))
+
+
+def silver_findings(silver: Tables, as_of: datetime) -> DataFrame:
+    """The rows that :func:`silver_suite` counts, once for each check that they fail.
+
+    ``row_key`` is the row's first column and ``row_text`` all its values, divided by ``|``.
+    """
+
+    def as_text(table: str, faulty: DataFrame) -> DataFrame:
+        names = [name for name in schemas.SILVER[table].names if name != LOAD_TIME]
+        values = ", ".join(f"ifnull(string({name}), 'NULL')" for name in names)
+        return faulty.selectExpr(
+            "check_name",
+            f"'{table}' AS table_name",
+            f"string({names[0]}) AS row_key",
+            f"concat_ws('|', {values}) AS row_text",
+        )
+
+    def with_faulty_id(table: str) -> DataFrame:
+        ids = _id_counts(silver, table).filter("faulty")
+        rows = rows_in_groups(silver[table], ids, [checks.PRIMARY_KEYS[table]])
+        return as_text(table, rows.withColumn("check_name", F.lit(_ID_CHECKS[table])))
+
+    of_rows = [
+        as_text(table, one_row_per_fault(silver[table], "check_name", tests))
+        for table, tests in _silver_faults(as_of).items()
+    ]
+    return union_all([*map(with_faulty_id, _ID_CHECKS), *of_rows])
 
 
 def gold_suite(star: Star) -> DataFrame:
@@ -110,6 +200,18 @@ def gold_suite(star: Star) -> DataFrame:
         "customer_fanout": fanout(star.customers, "customer_id"),
         "product_fanout": fanout(star.products, "product_number"),
     }
-    keys = {"fact_customer_key": F.col("no_customer"), "fact_product_key": F.col("no_product")}
-    counts = [union_labelled("check_name", fanouts), tally(checks.flag_fact_keys(star), keys)]
-    return _with_verdict(union_all(counts))
+    return _with_verdict(union_all([union_labelled("check_name", fanouts), *_lost_facts(star)]))
+
+
+def _lost_facts(star: Star) -> list[DataFrame]:
+    """Count the facts whose keys lead nowhere, without joining the facts themselves again."""
+    dimensions = {"customer_key": star.customers, "product_key": star.products}
+    if star.just_built:
+        return [tally(star.sales, {f"fact_{key}": F.isnull(key) for key in dimensions})]
+    flagged = {
+        key: flag_unmatched(count_by(star.sales, [key]), key, dimension, key, "lost")
+        for key, dimension in dimensions.items()
+    }
+    return [
+        tally(rows, {f"fact_{key}": F.col("lost")}, "row_count") for key, rows in flagged.items()
+    ]

@@ -22,9 +22,14 @@ def silver_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     return suites.silver_suite(silver_of(spark, folder), AS_OF)
 
 
+def silver_check_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned rows behind every failing silver check."""
+    return suites.silver_findings(silver_of(spark, folder), AS_OF)
+
+
 def gold_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicated dimension members and facts without a dimension row, counted per check."""
-    return suites.gold_suite(star_of(spark, folder))
+    return suites.gold_suite(star_of(spark, folder, number_customers=False))
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators import history, joins, numbering
 from smeltery.queries import layers, quality
-from tests.support import final_plan
+from tests.support import final_plan, frame
 
 
 @pytest.mark.parametrize(
@@ -96,3 +96,23 @@ def test_closing_validity_spreads_a_hot_key(skewed, sixteen_partitions):
     closed = history.close_validity(versions, ["k"], "start", [], "end")
     placed = closed.withColumn("part", F.spark_partition_id()).filter("end IS NOT NULL")
     assert largest_share(placed) < 0.5
+
+
+def test_a_parent_of_one_repeated_row_is_spread_under_default_settings(spark, tmp_path):
+    repeated = spark.range(3_000_000, numPartitions=1).selectExpr("'KN1' AS k", "7 AS v")
+    repeated.write.parquet(str(tmp_path / "parent"))
+    parent = spark.read.parquet(str(tmp_path / "parent"))
+    found = joins.lookup(frame(spark, "k string", [["kn1"]]), "k", parent, "k", ["v"])
+    assert largest_share(found.withColumn("part", F.spark_partition_id())) <= 0.5
+
+
+def test_the_source_suite_reads_the_order_lines_three_times(spark, configure, small_folder):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(quality.source_quality_suite(spark, small_folder))
+    assert plan.count("FileScan parquet [sls_") == 3
+
+
+@pytest.mark.parametrize("query", [quality.gold_quality_suite, quality.check_fact_keys])
+def test_gold_checks_join_the_fact_only_to_build_it(spark, configure, small_folder, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert final_plan(query(spark, small_folder)).count("Join") == 2
