@@ -5,14 +5,18 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.plans import refresh
+from smeltery import schemas
+from smeltery.plans import refresh, update, upkeep
 from smeltery.plans.loading import LoadError, load_log
-from smeltery.quality import suites
+from smeltery.quality import profiles, suites
 from smeltery.queries.catalog import all_queries
+from smeltery.runtime import snapshot
 from smeltery.session import build_session, local_session
+from smeltery.sources.tables import Tables, read_deliveries
 from smeltery.sources.warehouse import Warehouse
 
 EXIT_LOAD_FAILED = 1
@@ -24,12 +28,22 @@ _OPTIONS = {
     "--cores": {"type": int, "help": "run on this many cores of this machine, not on a cluster"},
     "--source": {"required": True, "help": "the folder of extract files"},
     "--max-rejects": {"type": int, "help": "load nothing of a file with more bad lines"},
+    "--optional": {
+        "nargs": "+",
+        "default": [],
+        "choices": list(schemas.BRONZE),
+        "help": "tables that are emptied, instead of failing the load, if they have no extract",
+    },
+    "--deliveries": {"required": True, "help": "the folder of the three Parquet delta tables"},
+    "--if-stale": {"action": "store_true", "help": "only if silver was loaded since the last time"},
+    "--sources": {"action": "store_true", "help": "check the raw bronze tables instead"},
     "--load-time": {"type": datetime.fromisoformat, "help": "an ISO date and time; default now"},
     "--strict-dates": {"action": "store_true", "help": "fail on an impossible date"},
     "--data": {"required": True, "help": "the folder of Parquet source tables"},
     "--output": {"help": "write all rows as Parquet to this new folder instead of showing some"},
     "--show": {"type": int, "default": 40, "help": "how many rows to show"},
-    "check": {"choices": [*suites.SOURCE_CHECKS, *suites.STAR_CHECKS]},
+    "check": {"help": "the name of a check, or 'silver' for all checks of that layer"},
+    "profile": {"choices": list(profiles.PROFILES)},
     "statement": {"help": "a Spark SQL query, such as 'SELECT * FROM gold.dim_products'"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "see the list command"},
 }
@@ -43,6 +57,15 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(args), args.warehouse, args.prefix)
 
 
+def _stored_layers(args: argparse.Namespace) -> tuple[Tables, Tables]:
+    warehouse = _warehouse(args)
+    return Tables(warehouse.bronze.read), Tables(warehouse.silver.read)
+
+
+def _required(args: argparse.Namespace) -> list[str]:
+    return [table for table in schemas.BRONZE if table not in args.optional]
+
+
 def _emit(df: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         df.write.parquet(args.output)
@@ -57,7 +80,7 @@ def _init(args: argparse.Namespace) -> None:
 
 def _load_bronze(args: argparse.Namespace) -> None:
     """Replace the bronze tables from the extract files."""
-    refresh.load_bronze(_warehouse(args), args.source, args.max_rejects)
+    refresh.load_bronze(_warehouse(args), args.source, args.max_rejects, _required(args))
 
 
 def _load_silver(args: argparse.Namespace) -> None:
@@ -67,27 +90,61 @@ def _load_silver(args: argparse.Namespace) -> None:
 
 def _publish_gold(args: argparse.Namespace) -> None:
     """Replace the star schema from silver."""
-    refresh.publish_gold(_warehouse(args))
+    publish = upkeep.publish_if_stale if args.if_stale else refresh.publish_gold
+    publish(_warehouse(args))
 
 
 def _refresh(args: argparse.Namespace) -> None:
     """Run all three loads, then store the results of the quality suites."""
-    options = (args.load_time, args.max_rejects, args.strict_dates)
+    options = (args.load_time, args.max_rejects, args.strict_dates, _required(args))
     refresh.refresh_warehouse(_warehouse(args), args.source, *options)
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Merge later deliveries into silver, and publish the star."""
+    warehouse = _warehouse(args)
+    read = partial(read_deliveries, warehouse.spark, args.deliveries)
+    deliveries = {table: read(table) for table in update.MERGED_TABLES}
+    update.update_warehouse(warehouse, deliveries, args.load_time)
+
+
+def _recreate(args: argparse.Namespace) -> None:
+    """Rebuild silver and gold in their declared layouts, and show how each column changed."""
+    _emit(upkeep.recreate_layouts(_warehouse(args), args.load_time), args)
+
+
+def _drift(args: argparse.Namespace) -> None:
+    """Show whether gold is stale, and by how many rows it differs from a fresh build."""
+    _emit(upkeep.gold_drift(_warehouse(args)), args)
+
+
+def _maintain(args: argparse.Namespace) -> None:
+    """Merge small files, and list the folders that no table uses any more."""
+    for folder in upkeep.maintain_warehouse(_warehouse(args)):
+        print(folder)
+
+
 def _check(args: argparse.Namespace) -> int:
     """Run the silver and gold quality suites; the exit status is 3 if any check fails."""
-    results = refresh.check_warehouse(_warehouse(args), args.load_time)
+    as_of = args.load_time or datetime.now()
+    if args.sources:
+        results = snapshot(suites.source_suite(*_stored_layers(args), as_of))
+    else:
+        results = refresh.check_warehouse(_warehouse(args), as_of)
     _emit(results, args)
     return 0 if results.filter("NOT passed").isEmpty() else EXIT_CHECKS_FAILED
 
 
 def _findings(args: argparse.Namespace) -> None:
-    """Show the offending rows that one check finds in the stored bronze or gold tables."""
+    """Show the offending rows that one check finds in the stored tables."""
     _emit(suites.findings(_warehouse(args), args.check, args.load_time or datetime.now()), args)
 
 
+def _profile(args: argparse.Namespace) -> None:
+    """Show one profile of the stored tables."""
+    _emit(profiles.PROFILES[args.profile](*_stored_layers(args)), args)
+
+
 def _log(args: argparse.Namespace) -> None:
     """Show the rows, duration and any error of past loads, newest first."""
     _emit(load_log(_warehouse(args)).orderBy("started_at", ascending=False), args)
@@ -113,14 +170,19 @@ def _list(_: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     place, output = ("--warehouse", "--prefix", "--cores"), ("--output", "--show")
-    files, cleaning = ("--source", "--max-rejects"), ("--load-time", "--strict-dates")
+    files, cleaning = ("--source", "--max-rejects", "--optional"), ("--load-time", "--strict-dates")
     commands: dict[str, tuple[Callable, Sequence[str]]] = {
         "refresh": (_refresh, (*place, *files, *cleaning)),
         "init": (_init, place),
         "load-bronze": (_load_bronze, (*place, *files)),
         "load-silver": (_load_silver, (*place, *cleaning)),
-        "publish-gold": (_publish_gold, place),
-        "check": (_check, (*place, "--load-time", *output)),
+        "publish-gold": (_publish_gold, (*place, "--if-stale")),
+        "update": (_update, (*place, "--deliveries", "--load-time")),
+        "recreate": (_recreate, (*place, "--load-time", *output)),
+        "maintain": (_maintain, place),
+        "drift": (_drift, (*place, *output)),
+        "check": (_check, (*place, "--sources", "--load-time", *output)),
+        "profile": (_profile, ("profile", *place, *output)),
         "findings": (_findings, ("check", *place, "--load-time", *output)),
         "log": (_log, (*place, *output)),
         "sql": (_sql, ("statement", *place, *output)),
@@ -144,6 +206,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("smeltery").setLevel(logging.INFO)
     try:
         return args.run(args) or 0
-    except (LoadError, FileNotFoundError) as error:
+    except (LoadError, LookupError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return EXIT_LOAD_FAILED

@@ -1,16 +1,19 @@
 """Stored tables that start from the source tables and take in the deliveries, run by run."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.incremental.customers import CustomerKeyMap, CustomerTable
-from smeltery.incremental.deliveries import cutoffs, in_runs
+from smeltery.incremental.deliveries import cutoffs, delivered_between, in_runs
 from smeltery.incremental.late_customers import LateCustomerGate
 from smeltery.incremental.products import ProductHistory, reloaded_products
 from smeltery.incremental.sales import SalesLedger, monthly_product_totals
 from smeltery.operators.rows import union_all
-from smeltery.plans.gold import dim_products
+from smeltery.plans import refresh, update
+from smeltery.plans.gold import Star, dim_products
 from smeltery.quality import audits
-from smeltery.queries.inputs import layers_of, scratch_store
+from smeltery.queries.inputs import AS_OF, layers_of, scratch_store, scratch_warehouse
 from smeltery.runtime import in_parallel
 from smeltery.schemas import CUSTOMERS, DELIVERED_AT, PRODUCTS, SALES
 from smeltery.sources.tables import read_deliveries, read_sources
@@ -56,6 +59,20 @@ def update_sales_totals(spark: SparkSession, folder: str, runs: int = RUNS) -> D
     return totals.with_outcome(ledger.totals(totals))
 
 
+def update_warehouse(spark: SparkSession, folder: str, runs: int = RUNS) -> DataFrame:
+    """The fact, with its attributes, that is published after all deliveries have been applied."""
+    warehouse, bronze = scratch_warehouse(spark), read_sources(spark, folder)
+    refresh.load_silver(warehouse, AS_OF, bronze)
+    refresh.publish_gold(warehouse)
+    backlog = {table: read_deliveries(spark, folder, table) for table in update.MERGED_TABLES}
+    for period in pairwise([None, *cutoffs(union_all(backlog.values()), runs)]):
+        due = {table: delivered_between(rows, *period) for table, rows in backlog.items()}
+        update.update_warehouse(warehouse, due, AS_OF, bronze)
+    return Star.read(warehouse.gold).sales_with(
+        "customer_id", "country", "marital_status", "gender", "product_number", "category", "cost"
+    )
+
+
 def resolve_late_customers(spark: SparkSession, folder: str, runs: int = RUNS) -> DataFrame:
     """Each delivered line as on time, released once its customer came, or still waiting."""
     customers, lines = (read_deliveries(spark, folder, table) for table in (CUSTOMERS, SALES))

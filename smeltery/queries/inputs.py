@@ -3,11 +3,12 @@
 import uuid
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.plans.gold import Star
 from smeltery.plans.silver import silver_tables
 from smeltery.runtime import scratch_path
+from smeltery.sources.archive import restore_files
 from smeltery.sources.store import TableStore
 from smeltery.sources.tables import Tables, read_sources
 from smeltery.sources.warehouse import Warehouse
@@ -30,6 +31,13 @@ def star_of(spark: SparkSession, folder: str, number_customers: bool = True) ->
     return Star.build(silver_of(spark, folder), number_customers)
 
 
+def source_folder(archive: DataFrame) -> str:
+    """Lay the archived lines out as extract files in a new folder."""
+    folder = scratch_path(archive.sparkSession, "extracts")
+    restore_files(archive, folder)
+    return folder
+
+
 def scratch_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_path(spark, "store"))
 

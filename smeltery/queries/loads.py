@@ -11,20 +11,13 @@ from smeltery.operators.rows import union_all, union_labelled
 from smeltery.plans import refresh
 from smeltery.plans.gold import Star
 from smeltery.plans.loading import LOAD_LOG
-from smeltery.queries.inputs import AS_OF, scratch_store, scratch_warehouse
-from smeltery.runtime import scratch_path, small_frame
-from smeltery.sources.archive import rejected_lines, restore_files
+from smeltery.queries.inputs import AS_OF, scratch_store, scratch_warehouse, source_folder
+from smeltery.runtime import small_frame
+from smeltery.sources.archive import rejected_lines
 from smeltery.sources.extracts import read_extract
 from smeltery.sources.tables import read_archive, read_sources
 
 
-def _source_folder(archive: DataFrame) -> str:
-    """Lay the archived lines out as extract files in a new folder."""
-    folder = scratch_path(archive.sparkSession, "extracts")
-    restore_files(archive, folder)
-    return folder
-
-
 def _values_where(names: list[str], test: str) -> Column:
     """How many of a row's named values pass an SQL ``test`` such as ``IS NULL``."""
     return F.expr(" + ".join(f"IF({name} {test}, 1, 0)" for name in names))
@@ -42,7 +35,7 @@ def _add_totals(report: DataFrame, counts: list[DataFrame]) -> DataFrame:
 def read_sales_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted lines of the sales extract files, typed but not cleaned."""
     archive = read_archive(spark, folder).filter(F.col("source_table") == schemas.SALES)
-    extract = read_extract(spark, _source_folder(archive), schemas.BRONZE[schemas.SALES])
+    extract = read_extract(spark, source_folder(archive), schemas.BRONZE[schemas.SALES])
     return extract.rows.drop("file_name")
 
 
@@ -55,7 +48,7 @@ def bronze_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Load the extract files into bronze, and report files, rows, nulls and rejects per table."""
     warehouse = scratch_warehouse(spark)
-    report = refresh.load_bronze(warehouse, _source_folder(read_archive(spark, folder)))
+    report = refresh.load_bronze(warehouse, source_folder(read_archive(spark, folder)), required=())
     stored = {
         name: warehouse.bronze.read(name).select(
             F.lit(1).alias("rows_loaded"),
@@ -80,8 +73,8 @@ def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_with_reject_limit(spark: SparkSession, folder: str, max_rejects: int = 10) -> DataFrame:
     """Load bronze, leaving out every file with too many bad lines, and report on each file."""
-    warehouse = scratch_warehouse(spark)
-    refresh.load_bronze(warehouse, _source_folder(read_archive(spark, folder)), max_rejects)
+    warehouse, files = scratch_warehouse(spark), source_folder(read_archive(spark, folder))
+    refresh.load_bronze(warehouse, files, max_rejects, required=())
     return warehouse.bronze.read(refresh.EXTRACT_FILES)
 
 
@@ -133,8 +126,8 @@ def publish_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Run every layer from the extract files, and give the published fact with its attributes."""
-    warehouse = scratch_warehouse(spark)
-    refresh.refresh_warehouse(warehouse, _source_folder(read_archive(spark, folder)), AS_OF)
+    warehouse, files = scratch_warehouse(spark), source_folder(read_archive(spark, folder))
+    refresh.refresh_warehouse(warehouse, files, AS_OF, required=())
     return Star.read(warehouse.gold).sales_with(
         "customer_id", "country", "gender", "birthdate", "product_number", "category", "cost"
     )

@@ -80,17 +80,18 @@ def snapshot(df: DataFrame, label: str = "snapshot", partition_by: Sequence[str]
     Unlike a cache, the rows outlive their executors. Unlike an RDD checkpoint, readers can
     prune columns and the optimizer sees the true size when it chooses a join strategy.
     """
-    return _stored(df, scratch_path(df.sparkSession, label), partition_by)
+    return stored_at(df, scratch_path(df.sparkSession, label), partition_by)
 
 
 def snapshot_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
     """A :func:`snapshot` of what ``build`` returns. The snapshots that led to it are removed."""
     path = scratch_path(spark, label)
     with scratch_space(spark):
-        return _stored(build(), path)
+        return stored_at(build(), path)
 
 
-def _stored(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stored_at(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back."""
     writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))

@@ -1,6 +1,7 @@
 """The declared tables of the three layers. Every column is nullable and no key is enforced."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()

@@ -25,6 +25,8 @@ SETTINGS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Route rows to a few folders in one pass, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # A refresh compiles several hundred code fragments; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording Python call sites makes every Column operation about ten times slower.

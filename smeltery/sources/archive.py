@@ -26,13 +26,20 @@ def rejected_lines(archive: DataFrame, declared: Mapping[str, StructType]) -> Da
 def restore_files(
     archive: DataFrame, folder: str, lines_per_volume: int = LINES_PER_VOLUME
 ) -> None:
-    """Add each archived file to ``folder``, under ``source_table=<table>/file_name=<name>``.
+    """Add each archived file to ``folder``, under ``source_table=<table>/file_name=(<name>)``.
 
-    A very long file is cut into volumes, so that no task has to write it alone. Each volume
-    starts with a header line, which is empty where the archive has none for it.
+    The brackets keep Spark from hiding or replacing an odd name. A very long file is cut into
+    volumes, so that no task has to write it alone. Each volume starts with a header line, which
+    is empty where the archive has none for it, and its folder tells the number of that line.
     """
-    keys = ["source_table", "file_name", "volume"]
-    lines = archive.withColumn("volume", F.expr(f"(line_no - 1) DIV {lines_per_volume}"))
+    keys = ["source_table", "file_name", "first_line"]
+    lines_before = F.expr(f"(line_no - 1) DIV {lines_per_volume} * {lines_per_volume}")
+    lines = archive.withColumns(
+        {
+            "file_name": F.concat(F.lit("("), "file_name", F.lit(")")),
+            "first_line": F.greatest(lines_before, F.lit(1)),
+        }
+    )
     headless = lines.groupBy(*keys).agg(F.bool_or(F.col("line_no") == 1).alias("has_header"))
     headers = headless.filter("NOT has_header").select(*keys, F.lit("").alias("line_text"))
     (

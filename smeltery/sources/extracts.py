@@ -13,6 +13,9 @@ Spark's CSV source would drop lines of spaces, accept ``+5`` or ``2024-1-2`` and
 a bad line was, so files are read as splittable text and judged by Column expressions.
 """
 
+import logging
+import os.path
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -21,12 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from smeltery.functions.logic import any_of, default_if_null
+from smeltery.functions.logic import any_of, default_if_null, total
 from smeltery.operators.skew import broadcast_if_small
-from smeltery.runtime import small_frame, snapshot
+from smeltery.runtime import scratch_path, small_frame, snapshot, stored_at
 from smeltery.schemas import BIGINT, DATE, INT, TEXT, TEXT_LIMIT, TIMESTAMP, table, text_columns
 from smeltery.sources.files import FileSystem, literal_path
 
+log = logging.getLogger(__name__)
+
+# How the name of an extract file ends, in any case.
+SUFFIXES = (".csv", ".txt", ".csv.gz", ".txt.gz", ".csv.bz2", ".txt.bz2")
+
+# A row of the summary holds a whole path, so few enough of them to broadcast is this many.
+_BROADCAST_SPLITS = 100_000
+
 # How a field of each type may be written. A cast then tests its range or the calendar.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -75,26 +86,57 @@ def parse_lines(lines: DataFrame, schema: StructType, text_limit: int = TEXT_LIM
     return typed.withColumn("reason", reason).drop("_fields")
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The lines of all files under ``paths``, each with its file and the split it came from."""
-    lines = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], suffixes: Sequence[str] = ()
+) -> DataFrame:
+    """The lines of the files under ``paths``, each with its file and the split it came from.
+
+    If ``suffixes`` are given, files with other endings are passed over.
+    """
+    endings = re.sub(
+        "[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", ",".join(suffixes)
+    )
+    pattern = f"*{{{endings}}}" if suffixes else None
+    lines = reader.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     return lines.selectExpr(
         "_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
 
 
-def _file_name() -> Column:
+def scan_files(
+    spark: SparkSession, paths: Sequence[str], suffixes: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`scan_lines`, for files or whole folders. No paths give no lines."""
+    if not paths:
+        return small_frame(spark, [], _SCANNED_LINES)
+    return scan_lines(spark.read, [literal_path(path) for path in paths], suffixes)
+
+
+def common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The full path of the innermost folder that is or holds each of the paths."""
+
+    def folder_of(path: str) -> list[str]:
+        files = FileSystem(spark, path)
+        return files.absolute(path if files.is_folder(path) else f"{path}/..").split("/")
+
+    return "/".join(os.path.commonprefix([folder_of(path) for path in paths]))
+
+
+def _file_name(source_folder: str) -> Column:
     """The name of the extract in ``file_path``.
 
-    That is the file's own name, unless it is one volume in a folder ``file_name=<name>``.
+    That is its path below the source folder, unless it is a volume in ``file_name=(<name>)``.
     """
 
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    folder = F.nullif(F.regexp_extract("file_path", "/file_name=([^/]+)/", 1), F.lit(""))
-    own = F.substring_index("file_path", "/", -1)
-    return F.coalesce(unescaped(unescaped(folder)), unescaped(own)).alias("file_name")
+    archived = r"/file_name=\(([^/]*)\)/"
+    depth = len(re.findall("[^/]+", source_folder))
+    below = F.regexp_replace("file_path", f"^(?:[^/]+/+){{{depth}}}", "")
+    folder = unescaped(F.regexp_extract("file_path", archived, 1))
+    name = F.when(F.col("file_path").rlike(archived), folder).otherwise(below)
+    return unescaped(name).alias("file_name")
 
 
 class Extract:
@@ -106,44 +148,60 @@ class Extract:
     The lines are parsed once and staged, each with an id that counts up within its file split.
     One summary row per split then locates the headers, gives line numbers and decides which
     files fail. So a file of any size is read in parallel and no line is shuffled.
+
+    ``source_folder`` is a full path, below which files get their names. The lines are staged in
+    the new folder ``staging``, which defaults to scratch space.
     """
 
-    def __init__(self, lines: DataFrame, schema: StructType, max_rejects: int | None = None):
+    def __init__(
+        self,
+        lines: DataFrame,
+        schema: StructType,
+        source_folder: str,
+        max_rejects: int | None = None,
+        staging: str | None = None,
+    ):
         self._schema = schema
         self._max_rejects = max_rejects
+        self._staging = staging or scratch_path(lines.sparkSession, "extract")
         numbered = lines.withColumn("_id", F.monotonically_increasing_id())
-        self._staged = snapshot(
-            parse_lines(numbered, schema).selectExpr(
-                "file_path",
-                "split_start",
-                "_id",
-                "line_text != '' AND reason IS NULL AS _accepted",
-                "line_text != '' AND reason IS NOT NULL AS _rejected",
-                "reason",
-                "IF(reason IS NULL, NULL, line_text) AS line_text",
-                *(f"`{name}`" for name in schema.names),
-            ),
-            "extract",
+        like_header = f"endswith(lower(right(line_text, 50)), ',{schema.names[-1].lower()}')"
+        judged = parse_lines(numbered, schema).selectExpr(
+            "file_path",
+            "split_start",
+            "_id",
+            "line_text != '' AND reason IS NULL AS _accepted",
+            "line_text != '' AND reason IS NOT NULL AS _rejected",
+            "reason",
+            "IF(reason IS NULL, NULL, line_text) AS line_text",
+            *(f"`{name}`" for name in schema.names),
+            f"line_text = '' OR reason IS NOT NULL OR {like_header} AS set_aside",
         )
+        self._staged = stored_at(judged, self._staging, ["set_aside"])
 
-        def count_below_header(flag: str) -> Column:
-            header_counted = f"split_start = 0 AND min(_id) FILTER (WHERE {flag}) <=> min(_id)"
-            return F.expr(f"count_if({flag}) - int({header_counted})")
+        def count_below_header(test: str) -> Column:
+            header_counted = f"split_start = 0 AND min(_id) FILTER (WHERE {test}) <=> min(_id)"
+            return F.expr(f"count_if({test}) - int({header_counted})")
 
         self._splits = snapshot(
             self._staged.groupBy("file_path", "split_start").agg(
-                _file_name(),
+                _file_name(source_folder),
                 F.min("_id").alias("first_id"),
                 F.count("*").alias("lines"),
+                F.expr("count_if(NOT set_aside) AS in_place"),
                 count_below_header("_accepted").alias("accepted"),
                 count_below_header("_rejected").alias("rejected"),
+                count_below_header("_accepted AND set_aside").alias("misplaced"),
             ),
             "splits",
         )
-        self._split_count = self._splits.count()
+        sums = (
+            f"ifnull(sum({name}), 0) AS {name}" for name in ("in_place", "misplaced", "accepted")
+        )
+        self._totals = self._splits.selectExpr("count(*) AS splits", *sums).first()
 
     def _per_split(self, summary: DataFrame) -> DataFrame:
-        return broadcast_if_small(summary, self._split_count)
+        return broadcast_if_small(summary, self._totals.splits, _BROADCAST_SPLITS)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -157,33 +215,54 @@ class Extract:
             F.when(failed, 0).otherwise(accepted).alias("rows_loaded"),
         )
 
+    @cached_property
+    def row_count(self) -> int:
+        if self._max_rejects is None:
+            return self._totals.accepted
+        return self.files.agg(total("rows_loaded")).first()[0]
+
+    def _loaded(self, staged: DataFrame) -> DataFrame:
+        header = "IF(split_start = 0, first_id, -1) AS header_id"
+        splits = self._splits.selectExpr("file_path", "split_start", "file_name", header)
+        if self._max_rejects is not None:
+            splits = splits.join(self.files.filter("status = 'loaded'"), "file_name", "left_semi")
+        lines = staged.join(self._per_split(splits), ["file_path", "split_start"])
+        rows = lines.filter("_accepted AND _id != header_id")
+        return rows.select("file_name", *self._schema.names)
+
     @cached_property
     def rows(self) -> DataFrame:
         """``file_name`` and the typed fields of each accepted line of the files that passed."""
-        headers = self._splits.filter("split_start = 0").selectExpr("first_id AS _id")
-        rows = self._staged.filter("_accepted").join(self._per_split(headers), "_id", "left_anti")
-        if self._max_rejects is not None:
-            failed = self._splits.join(self.files.filter("status = 'failed'"), "file_name")
-            rows = rows.join(self._per_split(failed.select("file_path")), "file_path", "left_anti")
-        return rows.select(_file_name(), *self._schema.names)
+        return self._loaded(self._staged)
+
+    def gather_rows(self) -> str:
+        """Put exactly the :attr:`rows` into a subfolder of the staging folder, and name it.
+
+        Lines that are bad, empty or look like a header were set aside, so the rest usually are
+        the rows already. They are written again only if a file failed or a header looks like data.
+        """
+        staged, subfolder = self._staged, "rows"
+        if self._totals.in_place + self._totals.misplaced == self.row_count:
+            staged, subfolder = staged.filter("set_aside"), "set_aside=false"
+        if subfolder == "rows" or self._totals.misplaced or not self.row_count:
+            rows = self._loaded(staged).drop("file_name")
+            rows.write.mode("append").parquet(f"{self._staging}/{subfolder}")
+        return subfolder
 
     @cached_property
     def rejects(self) -> DataFrame:
-        """Each rejected line, with its reason and its place in the file at ``file_path``."""
+        """Each rejected line, with its reason and its place in the file called ``file_name``."""
         in_file = Window.partitionBy("file_path").orderBy("split_start")
         lines_before = F.sum("lines").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-        shifts = self._splits.select(
-            "file_path",
-            "split_start",
-            (default_if_null(lines_before, 0) + 1 - F.col("first_id")).alias("shift"),
-        )
+        volume = F.regexp_extract("file_path", r"\)/first_line=([0-9]+)/", 1).try_cast("bigint")
+        first_line = default_if_null(volume, 1) + default_if_null(lines_before, 0)
+        shift = (first_line - F.col("first_id")).alias("shift")
+        shifts = self._splits.select("file_path", "split_start", "file_name", "first_id", shift)
         return (
-            self._staged.filter("_rejected")
+            self._staged.filter("set_aside AND _rejected")
             .join(self._per_split(shifts), ["file_path", "split_start"])
-            .select(
-                _file_name(), "file_path", F.expr("_id + shift AS line_no"), "reason", "line_text"
-            )
-            .filter("line_no > 1")
+            .filter("split_start > 0 OR _id > first_id")
+            .selectExpr("file_name", "file_path", "_id + shift AS line_no", "reason", "line_text")
         )
 
 
@@ -194,16 +273,16 @@ def read_extract(
     max_rejects: int | None = None,
 ) -> Extract:
     """Read extract files, or whole folders of them. No paths give an empty extract."""
-    paths = [literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    lines = scan_lines(spark.read, paths) if paths else small_frame(spark, [], _SCANNED_LINES)
-    return Extract(lines, schema, max_rejects)
+    paths = [paths] if isinstance(paths, str) else paths
+    return Extract(scan_files(spark, paths), schema, common_folder(spark, paths), max_rejects)
 
 
 def find_extracts(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict[str, list[str]]:
     """Find the files of each table in a source folder, or in its subfolders for each system.
 
     A table such as ``crm_cust_info`` owns the files and folders whose name starts, in any case,
-    with ``crm_cust_info`` or ``cust_info``, and a folder ``source_table=crm_cust_info``.
+    with ``crm_cust_info`` or ``cust_info``, and a folder ``source_table=crm_cust_info``. A file
+    that doesn't end in one of the :data:`SUFFIXES`, such as a backup, is logged and left out.
     """
     files = FileSystem(spark, folder)
     if not files.is_folder(folder):
@@ -219,10 +298,15 @@ def find_extracts(spark: SparkSession, folder: str, tables: Sequence[str]) -> di
 
     def search(parent: str, descend: bool) -> None:
         for entry in files.names(parent):
-            if name := owner(entry):
-                found[name].append(f"{parent}/{entry}")
+            path, name = f"{parent}/{entry}", owner(entry)
+            if name and (entry.lower().endswith(SUFFIXES) or files.is_folder(path)):
+                found[name].append(path)
+            elif name:
+                log.warning(
+                    "%s is named like an extract of %s but doesn't end like one", path, name
+                )
             elif descend:
-                search(f"{parent}/{entry}", descend=False)
+                search(path, descend=False)
 
     search(folder.rstrip("/"), descend=True)
     return found

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.incremental.customers import stored_customers, upsert_customers
 from smeltery.runtime import in_parallel
 from smeltery.schemas import BRONZE, CUSTOMERS
-from smeltery.sources.extracts import Extract, scan_lines
+from smeltery.sources.extracts import SUFFIXES, Extract, common_folder, scan_lines
 from smeltery.sources.files import literal_path
 from smeltery.sources.store import Contents, TableStore
 from smeltery.streaming.job import StreamingJob
@@ -19,10 +19,10 @@ class CustomerFileIngest(StreamingJob):
     rejects_table = "rejected_lines"
 
     def stream(self) -> DataFrame:
-        return scan_lines(self.reader(), literal_path(self.inbox))
+        return scan_lines(self.reader(), literal_path(self.inbox), SUFFIXES)
 
     def write_batch(self, store: TableStore, batch: DataFrame) -> dict[str, Contents]:
-        extract = Extract(batch, BRONZE[self.table])
+        extract = Extract(batch, BRONZE[self.table], common_folder(self.spark, [self.inbox]))
         rows, rejects = in_parallel(
             self.spark,
             lambda: store.write_more(self.table, extract.rows),

@@ -8,7 +8,7 @@ import pytest
 from smeltery import schemas
 from smeltery.schemas import DATE, INT, TEXT, TIMESTAMP, table
 from smeltery.sources.archive import restore_files
-from smeltery.sources.extracts import find_extracts, parse_lines, read_extract
+from smeltery.sources.extracts import Extract, find_extracts, parse_lines, read_extract, scan_files
 from tests.support import bag, frame, tuples
 
 PAIR = table(n=INT, s=TEXT)
@@ -69,19 +69,50 @@ def test_the_reject_limit_fails_whole_files_only(spark, tmp_path):
     ]
 
 
-def test_a_file_restored_in_volumes_is_still_one_file(spark, tmp_path):
-    texts = ["0,header", *(f"{n},x" for n in range(1, 10)), "bad"]
-    lines = [("t", "a/b: c.csv", place, text) for place, text in enumerate(texts, 1)]
+@pytest.mark.parametrize("name", ["a/b: (c) 100%+.csv", "y._COPYING_", "", "_hidden"])
+def test_a_file_restored_in_volumes_is_still_one_file(spark, tmp_path, name):
+    bad = (2, 4, 5, 9, 11)
+    lines = [("t", name, n, "bad" if n in bad else f"{n},x") for n in range(1, 12)]
     restore_files(frame(spark, "extract_lines", lines), str(tmp_path), lines_per_volume=4)
     assert len(list(tmp_path.rglob("part-*"))) == 3
 
     extract = read_extract(spark, str(tmp_path), PAIR)
-    assert bag(extract.rows) == bag(("a/b: c.csv", n, "x") for n in range(1, 10))
-    assert tuples(extract.files) == [("a/b: c.csv", 10, 1, "loaded", 9)]
+    assert bag(extract.rows) == bag((name, n, "x") for n in (3, 6, 7, 8, 10))
+    assert bag(extract.rejects.select("file_name", "line_no")) == bag((name, n) for n in bad)
+    assert tuples(extract.files) == [(name, 10, 5, "loaded", 5)]
+
+
+def test_files_of_one_name_in_different_folders_are_judged_apart(spark, tmp_path):
+    for year, text in (("2024", "n,s\n1,a\n"), ("2025", "n,s\n2,a\nbad\n")):
+        (tmp_path / year).mkdir()
+        (tmp_path / year / "part.csv").write_text(text)
+    for paths in (str(tmp_path), [str(path) for path in tmp_path.glob("*/*.csv")]):
+        extract = read_extract(spark, paths, PAIR, max_rejects=0)
+        assert tuples(extract.rows) == [("2024/part.csv", 1, "a")]
+
+
+@pytest.mark.parametrize(
+    ("header", "max_rejects", "written_again"),
+    [("\ufeffK,V", None, False), ("k,v", 1, False), ("x,y", None, True), ("k,v", 0, True)],
+)
+def test_rows_are_written_once_unless_some_must_go(
+    spark, tmp_path, header, max_rejects, written_again
+):
+    source, staging, layout = tmp_path / "source", tmp_path / "staging", table(k=TEXT, v=TEXT)
+    source.mkdir()
+    (source / "a.csv").write_text(f"{header}\n1,a\n\nk,v\n2,b\n")
+    (source / "b.csv").write_text(f"{header}\n3,c\nbad\n")
+    extract = Extract(scan_files(spark, [str(source)]), layout, "", max_rejects, str(staging))
+    stored = spark.read.schema(layout).parquet(str(staging / extract.gather_rows()))
+    wanted = [("1", "a"), ("k", "v"), ("2", "b")] + [("3", "c")] * (max_rejects != 0)
+    assert bag(stored) == bag(wanted) and extract.row_count == len(wanted)
+    assert (staging / "rows").exists() == written_again
 
 
 def test_extracts_are_found_by_name(spark, tmp_path):
-    for name in ("crm/cust_info.csv", "erp/CUST_AZ12.csv", "crm_prd_info/1.csv", "notes.txt"):
+    for name in (
+        "crm/cust_info.csv", "erp/CUST_AZ12.csv", "crm_prd_info/1.csv", "loc_a101.csv.bak"
+    ):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).touch()
     found = find_extracts(spark, str(tmp_path), list(schemas.BRONZE))

@@ -1,5 +1,6 @@
 """Whole loads, from extract files to the published star. The people and products are made up."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -42,7 +43,7 @@ def test_clean_files_give_a_star_that_passes_every_check_twice(spark, warehouse,
     statement = f"""
         SELECT first_name, gender, country, category, cost, order_date, sales_amount
         FROM {gold}.fact_sales JOIN {gold}.dim_customers USING (customer_key)
-        JOIN dim_products USING (product_key)"""
+        JOIN {gold}.dim_products USING (product_key)"""
     for _ in range(2):
         loaded = refresh.refresh_warehouse(warehouse, source, AS_OF)
         assert [report.layer for report in loaded] == ["bronze", "silver", "gold"]
@@ -166,10 +167,49 @@ def test_the_command_line_loads_checks_and_queries(warehouse, source, small_fold
 
 def test_the_command_line_shows_what_a_failing_check_found(warehouse, source, capsys):
     place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
-    Path(source, "sales_details_2.csv").write_text("header\nSTRAY,P1,99,,,,50,2,25\n")
+    Path(source, "sales_details_2.csv").write_text("header\nSTRAY ,P1,99,,,,50,2,25\n")
     for step in (["init"], ["load-bronze", "--source", source], ["load-silver"], ["publish-gold"]):
         assert cli.main([*step, *place]) == 0
     assert cli.main(["check", *place]) == cli.EXIT_CHECKS_FAILED
-    for check in ("check_sales_references", "check_fact_keys"):
+    for check in ("check_sales_references", "order_number_spaces", "silver", "check_fact_keys"):
         assert cli.main(["findings", check, *place]) == 0
         assert "STRAY" in capsys.readouterr().out
+    assert cli.main(["findings", "no_such_check", *place]) == cli.EXIT_LOAD_FAILED
+    assert cli.main(["check", "--sources", *place]) == cli.EXIT_CHECKS_FAILED
+
+
+def test_the_command_line_profiles_flags_stale_gold_and_tidies(warehouse, source, capsys):
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    for step in (["load-bronze", "--source", source], ["load-silver"]):
+        assert cli.main([*step, *place]) == 0
+    assert all(cli.main(["profile", name, *place]) == 0 for name in profiles.PROFILES)
+    assert "Germany" in capsys.readouterr().out
+
+    assert cli.main(["check", *place]) == cli.EXIT_CHECKS_FAILED
+    assert re.search("gold_is_current.*false", capsys.readouterr().out)
+    assert cli.main(["publish-gold", "--if-stale", *place]) == 0
+    assert not warehouse.gold_is_stale()
+
+    foreign = Path(warehouse.root, "silver", schemas.SALES, "00000001-0123abcd")
+    foreign.mkdir()
+    assert cli.main(["maintain", *place]) == 0
+    assert capsys.readouterr().out.strip().endswith(str(foreign)) and foreign.exists()
+
+
+def test_a_missing_extract_fails_the_load_but_an_empty_one_does_not(warehouse, source):
+    def stored() -> int:
+        return warehouse.reopened().bronze.read(schemas.LOCATIONS).count()
+
+    refresh.load_bronze(warehouse, source)
+    delivery = Path(source, "crm")
+    (delivery / "loc_a101.csv.bak").write_text("header\nKN-2,DE\n")
+    (delivery / "loc_a101").mkdir()
+    (delivery / "loc_a101" / "notes.md").write_text("header\nKN-2,DE\n")
+    with pytest.raises(LoadError, match="No extract of erp_loc_a101") as failure:
+        refresh.load_bronze(warehouse, str(delivery))
+    statuses = [entry.status for entry in failure.value.report.tables.values()]
+    assert statuses == ["not_loaded"] * 3 + ["missing"] * 3 and stored() == 1
+
+    (delivery / "loc_a101" / "NONE.CSV").write_text("cid,cntry\n")
+    refresh.load_bronze(warehouse, str(delivery), required=[schemas.LOCATIONS])
+    assert stored() == 0
