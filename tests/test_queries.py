@@ -41,7 +41,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("folder", ["small_folder", "awkward_folder"])
+@pytest.mark.parametrize("folder", ["small_folder", "awkward_folder", "empty_folder"])
 def test_query_matches_its_sql(request, results, folder, name):
     found = results[name, folder].result()
     if "load_seconds" in found.column_names:
