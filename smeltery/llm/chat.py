@@ -74,7 +74,9 @@ def format_conversations(
             if transcript.length >= segment_chars:
                 yield transcript
                 transcript = Transcript(costs)
-            transcript.add_turn(role, map(part_of, filter(None, parts or ())), role in trained_roles)
+            transcript.add_turn(
+                role, map(part_of, filter(None, parts or ())), role in trained_roles
+            )
         yield transcript
 
     def segments(sorted_rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -158,5 +158,7 @@ class Transcript:
 
     def _attach(self, kind: str, uri: str | None, tokens: int) -> None:
         self._flush()
-        self.attachments.append({"kind": kind, "uri": uri, "position": self.length, "tokens": tokens})
+        self.attachments.append(
+            {"kind": kind, "uri": uri, "position": self.length, "tokens": tokens}
+        )
         self._emit(f"<{kind}>")

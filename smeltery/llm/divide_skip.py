@@ -109,8 +109,10 @@ class Tile:
             together = sizes[:query] + sizes[query]
             required = -(-together * share.numerator // share.denominator)
             unlike = np.bitwise_count(self._parities[:, :query] ^ self._parities[:, query, None])
-            apart = np.maximum(unlike.sum(axis=0, dtype=np.int64), abs(sizes[:query] - sizes[query]))
-            wanted = bytearray((together - apart >= 2 * required) & (groups[:query] != groups[query]))
+            gaps = abs(sizes[:query] - sizes[query])
+            apart = np.maximum(unlike.sum(axis=0, dtype=np.int64), gaps)
+            within_reach = together - apart >= 2 * required
+            wanted = bytearray(within_reach & (groups[:query] != groups[query]))
             for found in self._lists.search(query, required, wanted) if 1 in wanted else ():
                 joined = (groups == groups[found]) | (groups == groups[query])
                 groups[joined] = min(groups[found], groups[query])

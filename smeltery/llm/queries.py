@@ -74,7 +74,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         archives = scratch_path(spark, "archives")
         write_warc(read_table(spark, folder, "pages"), archives)
         records = read_warc(spark, archives).select(
-            F.try_element_at("fields", F.lit(PAGE_ID_FIELD.lower())).cast("bigint").alias("page_id"),
+            F.col("fields")[PAGE_ID_FIELD.lower()].cast("bigint").alias("page_id"),
             F.length("payload").cast("bigint").alias("payload_bytes"),
             payload_digest("payload").alias("payload_digest"),
             "record_type",

@@ -32,7 +32,9 @@ from smeltery.runtime import scratch_space, snapshot
 # The first bytes of a word stand for its inflections and compounds.
 _STEM_BYTES = (4, 6)
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, string.punctuation, " ", "\n")
-_CLASS_OF_BYTE = np.array([[chr(byte) in own for own in _BYTE_CLASSES] for byte in range(256)], float)
+_CLASS_OF_BYTE = np.array(
+    [[chr(byte) in own for own in _BYTE_CLASSES] for byte in range(256)], float
+)
 _SHAPE_SIZE = len(_BYTE_CLASSES) + 3
 _NEWTON_STEPS = 25
 
@@ -62,7 +64,9 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ]
     terms = np.column_stack([hashes, *stems]).view(np.int64)
     terms, bounds = distinct_in_runs(terms.ravel(), words.bounds * terms.shape[1])
-    tallies = [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in as_bytes(texts)]
+    tallies = [
+        np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in as_bytes(texts)
+    ]
     classes = np.array(tallies) @ _CLASS_OF_BYTE / np.maximum(np.sum(tallies, 1, keepdims=True), 1)
     counts = words.counts + 1
     lengths = [np.log(counts) / 8, counts**-0.5, np.log(counts / (np.diff(bounds) + 1))]
@@ -73,7 +77,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _among(terms: np.ndarray, bounds: np.ndarray, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _among(
+    terms: np.ndarray, bounds: np.ndarray, cues: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The terms that are cues, and their bounds. A table of low bits turns most away at once."""
     marked = np.zeros(1 << 18, bool)
     marked[cues & len(marked) - 1] = True
@@ -82,11 +88,14 @@ def _among(terms: np.ndarray, bounds: np.ndarray, cues: np.ndarray) -> tuple[np.
     return terms[places], np.searchsorted(places, bounds)
 
 
-def _design(cues: np.ndarray, terms: np.ndarray, bounds: np.ndarray, dense: np.ndarray) -> np.ndarray:
+def _design(
+    cues: np.ndarray, terms: np.ndarray, bounds: np.ndarray, dense: np.ndarray
+) -> np.ndarray:
     """One row per text: a constant, the ``dense`` features, and whether it holds each cue."""
     found, found_bounds = _among(terms, bounds, cues)
     present = np.zeros((len(dense), len(cues)))
-    present[np.repeat(np.arange(len(dense)), np.diff(found_bounds)), np.searchsorted(cues, found)] = 1
+    owners = np.repeat(np.arange(len(dense)), np.diff(found_bounds))
+    present[owners, np.searchsorted(cues, found)] = 1
     return np.column_stack([np.ones(len(dense)), dense, present])
 
 
@@ -181,8 +190,12 @@ def _sample(
         terms, bounds, shape = _features(texts)
         return as_lists(terms, bounds), shape.tolist()
 
-    described = map_texts(rows, describe, "terms array<bigint>, shape array<double>", chosen.columns)
-    single = described.groupBy("doc_id").agg(F.max(F.struct("shape", "terms", "labels")).alias("row"))
+    described = map_texts(
+        rows, describe, "terms array<bigint>, shape array<double>", chosen.columns
+    )
+    single = described.groupBy("doc_id").agg(
+        F.max(F.struct("shape", "terms", "labels")).alias("row")
+    )
     # Copies of a text share a fold, or each would be predicted by a model that knows it.
     fold = F.pmod(F.xxhash64("row.terms"), F.lit(settings.folds)).alias("fold")
     return snapshot(single.select(fold, "row.*"), "sample")

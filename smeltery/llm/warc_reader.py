@@ -107,7 +107,9 @@ def read_warc(
     ranges = files.select("*", starts).select("file", "start", end)
     sizes = ranges.selectExpr("count(*)", "ifnull(sum(end - start), 0)", "ifnull(max(start), 0)")
     count, total, last_start = sizes.first()
-    tasks = max(math.ceil(total / SPLIT_BYTES), min(count, spark.sparkContext.defaultParallelism), 1)
+    tasks = max(
+        math.ceil(total / SPLIT_BYTES), min(count, spark.sparkContext.defaultParallelism), 1
+    )
 
     splits = snapshot(map_rows(ranges.repartition(tasks), _propose, _SPLITS), "candidates")
     entries = _entries(splits, last_start // split_bytes + 1, split_bytes)

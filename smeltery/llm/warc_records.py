@@ -67,7 +67,9 @@ class Archive:
         if not 0 <= place <= len(self._buffer) - count:
             if count < _FIRST_READ:
                 return self._file.read_at(count, start)
-            self._buffer = self._file.read_at(min(max(count, _BUFFER_BYTES), self.size - start), start)
+            self._buffer = self._file.read_at(
+                min(max(count, _BUFFER_BYTES), self.size - start), start
+            )
             self._buffer_start, place = start, 0
         return self._buffer[place : place + count]
 
@@ -116,4 +118,6 @@ class Archive:
         start, end = _block_span(data)
         lines = _FOLDED_LINE.sub(" ", data[:start].decode(errors="replace")).split("\r\n")[1:-2]
         fields = (line.partition(":") for line in lines)
-        return Record({name.lower(): value.strip(" \t") for name, _, value in fields}, data[start:end])
+        return Record(
+            {name.lower(): value.strip(" \t") for name, _, value in fields}, data[start:end]
+        )

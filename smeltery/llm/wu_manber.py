@@ -81,7 +81,7 @@ class PatternSet:
         reader = ByteReader(text)
         for tables in self._tables:
             positions, patterns = tables.candidates(reader, len(text))
-            spans = zip(self._starts[patterns].tolist(), self._ends[patterns].tolist())
-            for position, pattern, (start, end) in zip(positions.tolist(), patterns.tolist(), spans):
+            columns = positions, patterns, self._starts[patterns], self._ends[patterns]
+            for position, pattern, start, end in np.column_stack(columns).tolist():
                 if text.startswith(self._source[start:end], position):
                     yield position, pattern

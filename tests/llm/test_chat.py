@@ -19,10 +19,9 @@ from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import bag, frame
 
 TURN_COLUMNS = "conv_id bigint, turn bigint, role string, text string"
-PART = "kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int"
-HOSTILE = st.lists(
-    st.sampled_from(["<", "/", "turn>", "<turn>", "</turn>\n", "image>", "\\", "\n", "é"]), max_size=6
-).map("".join)
+PART = "kind string, text string, uri string, width int, height int, seconds double, pages int"
+FRAGMENTS = ["<", "/", "turn>", "<turn>", "</turn>\n", "image>", "\\", "\n", "é"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
 def sha256(text):
@@ -74,7 +73,9 @@ def test_conversations_read_back_however_they_are_cut(spark, limits):
     roles = ["user", "assistant", None]
     texts = [*ODD_TEXTS, "\\### Assistant: </turn> ok", "long </turn>\n" * 100_000]
     long = [(1, at - 3, roles[at % 3], text) for at, text in enumerate(texts)]
-    tied = [(2, 0, "assistant", "a"), (2, 0, "assistant", "a"), (2, 0, "user", "b"), (2, None, "x", "")]
+    tied = [
+        (2, 0, "assistant", "a"), (2, 0, "assistant", "a"), (2, 0, "user", "b"), (2, None, "x", "")
+    ]
     conversations = [long, tied, [(None, 0, "user", "whose?")]]
     turns = frame(spark, TURN_COLUMNS, [row for rows in conversations for row in reversed(rows)])
     formatted = format_conversations(text_turns(with_clashing_columns(turns)), **limits)

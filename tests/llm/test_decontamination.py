@@ -56,7 +56,9 @@ def test_search_finds_every_occurrence(unit, spans):
     bounds = bounds_of([len(pattern) for pattern in patterns])
     found = PatternSet(b"".join(patterns), bounds[:-1], bounds[1:]).occurrences(text)
     numbered = list(enumerate(patterns))
-    wanted = [(at, n) for at in range(len(text)) for n, each in numbered if text.startswith(each, at)]
+    wanted = [
+        (at, n) for at in range(len(text)) for n, each in numbered if text.startswith(each, at)
+    ]
     assert sorted(found) == wanted
 
 

@@ -67,7 +67,9 @@ def test_search_finds_exactly_the_sets_with_their_overlap(sets, data):
     lists = InvertedLists(elements, bounds_of([len(each) for each in sets]))
     required = np.array([data.draw(st.integers(1, len(sets[0]))) for _ in sets])
     wanted = bytearray([True, *(data.draw(st.booleans()) for _ in sets[1:])])
-    enough = [at for at, each in enumerate(sets) if wanted[at] and len(each & sets[0]) >= required[at]]
+    enough = [
+        at for at, each in enumerate(sets) if wanted[at] and len(each & sets[0]) >= required[at]
+    ]
     assert list(lists.search(0, required, wanted)) == enough
 
 

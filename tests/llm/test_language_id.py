@@ -15,7 +15,9 @@ LABELLED = "text string, lang string"
 
 def written(seed, **counts):
     chance = random.Random(seed)
-    return " ".join(" ".join(made_up_words(chance, n, ALPHABETS[lang])) for lang, n in counts.items())
+    return " ".join(
+        " ".join(made_up_words(chance, n, ALPHABETS[lang])) for lang, n in counts.items()
+    )
 
 
 @pytest.fixture(scope="module")

@@ -30,7 +30,9 @@ def shared_lines():
     pool = [" ".join(made_up_words(chance, chance.randint(2, 6))) for _ in range(150)]
     pool += ["é" * 19, "é" * 20, "É" * 20, "", NOTICE, f" \t{NOTICE.upper()}\r", f" {NOTICE}"] * 2
     texts = ["\n".join(chance.choices(pool, k=chance.randint(1, 8))) for _ in range(100)]
-    texts += [*ODD_TEXTS, NOTICE, f"{NOTICE}\nshort\n" * 50_000, "a line of one document only\n" * 5]
+    texts += [
+        *ODD_TEXTS, NOTICE, f"{NOTICE}\nshort\n" * 50_000, "a line of one document only\n" * 5
+    ]
     rows = list(zip(chance.sample(range(-200, 200), len(texts)), texts))
     return [*rows, *rows[:5] * 2, (None, NOTICE), (rows[0][0], f"another text\n{NOTICE}")]
 
@@ -61,7 +63,8 @@ def test_runs_are_compacted_and_merged_without_a_shuffle(spark, tmp_path):
 
     index = LineIndex(spark, str(tmp_path), fanout=2)
     assert [index.add(claims(batch)).count() for batch in range(5)] == [20, 10, 10, 10, 10]
-    assert [[index.read(run).count() for run in level] for level in index.levels] == [[10], [], [50]]
+    sizes = [[index.read(run).count() for run in level] for level in index.levels]
+    assert sizes == [[10], [], [50]]
     plan = final_plan(index.unseen(claims(5)))
     assert (plan.count("SortMergeJoin"), plan.count("Exchange hashpartitioning")) == (2, 1)
     assert LineIndex(spark, str(tmp_path)).levels == []

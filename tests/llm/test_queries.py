@@ -62,7 +62,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = [f"{notice}\n{a}", f"{b}\n{notice}", f"{c}\n{notice}", f"{a} more", f"{d} {question}"]
     rows = [(doc_id, text, "en") for doc_id, text in enumerate([*texts, "404", None, ""])]
     rows += [rows[1], (None, d, None)]
-    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows, benchmark=[(1, question)]))
+    result = corpus_pipeline.run(
+        spark, write_corpus(tmp_path, documents=rows, benchmark=[(1, question)])
+    )
     decoded = byte_bpe.decode(result.filter("lossless"), vocabulary_path(queries.BYTE_RANKS))
     wanted = [(0, a), (1, b), (2, texts[2]), (None, d)]
     assert bag(decoded) == bag((doc_id, text.encode()) for doc_id, text in wanted)

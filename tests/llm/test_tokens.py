@@ -42,7 +42,8 @@ def library_encoding(name):
 @pytest.fixture(scope="module")
 def rows(small_folder):
     stored = pq.read_table(f"{small_folder}/documents.parquet")["text"].to_pylist()
-    return [*enumerate(stored + ODD_TEXTS + LONG_WORDS + [" ".join(stored * 4)]), *[(None, "a")] * 2]
+    texts = stored + ODD_TEXTS + LONG_WORDS + [" ".join(stored * 4)]
+    return [*enumerate(texts), *[(None, "a")] * 2]
 
 
 @pytest.fixture(scope="module")

@@ -33,7 +33,9 @@ def test_a_later_category_learns_from_an_earlier_one(spark):
     labels = [(at, at % 2, at % 2 if at < 60 else None) for at in range(600)]
     labels += [(None, 1, 1), (1, None, None), (1, 0, 0), (5000, 1, 1)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (1, texts[1])]))
-    chain = train_chain(docs, with_clashing_columns(frame(spark, LABELS, labels)), ["insult", "toxic"])
+    chain = train_chain(
+        docs, with_clashing_columns(frame(spark, LABELS, labels)), ["insult", "toxic"]
+    )
     assert len(chain.cues[1]) == 0
     scores = score_categories(docs.filter("doc_id >= 600"), chain).collect()
     assert all((row.toxic_score > 0.5) == row.doc_id % 2 for row in scores)

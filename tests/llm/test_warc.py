@@ -21,7 +21,9 @@ def record(block: bytes, note: bytes = b"plain") -> bytes:
 
 
 # Each quotes records. The second ends where its host does, so its false chain joins the true one.
-QUOTING = [record(b"inner") * 30, record(b"inner")[:-4], record(record(b"deep")), b"WARC/1.1\r\n" * 50]
+QUOTING = [
+    record(b"inner") * 30, record(b"inner")[:-4], record(record(b"deep")), b"WARC/1.1\r\n" * 50
+]
 
 
 @pytest.mark.parametrize("split_bytes", [SPLIT_BYTES, 701])
@@ -40,7 +42,9 @@ def test_round_trip(spark, tmp_path, split_bytes):
         digest = base64.b32encode(hashlib.sha1(source.payload).digest()).decode()
         assert each.fields["warc-payload-digest"] == f"sha1:{digest}"
         assert each is source or not each.payload
-        pages.append((each.fields.get("warc-page-id"), source.fields["warc-page-id"], source.payload))
+        pages.append(
+            (each.fields.get("warc-page-id"), source.fields["warc-page-id"], source.payload)
+        )
     newest = {html or "": str(at) for at, _, html in rows if at is not None}
     assert len(responses) == len(newest)
     texts = [(None if at is None else str(at), html or "") for at, _, html in rows]
