@@ -2,15 +2,16 @@
 
 Spark brings together the documents that could be similar, and DivideSkip decides which are.
 
-1. All shingles are put in one order, rare ones first. Two similar documents share one of their
-   first few, their *prefixes*. Most documents share none, and their texts never move.
-2. The holders of a shared prefix shingle go to a *block*, named after the most typical of them.
-   Near copies agree on that name, so a document is in few blocks.
+1. All shingles are put in one order, rare ones first. Two similar documents share several of
+   their first ones, their *prefixes*. Most documents share too few, and their texts never move.
+2. The holders of a shared prefix shingle, if of like size, go to a *block* that is named after
+   the most typical of them. Near copies agree on that name, so a document is in few blocks.
 3. Blocks are cut into *tiles* of bounded size, and each tile is searched by itself.
 4. That connects most of a large block. Only the *strays* outside its largest group are then
    searched against the rest, so no link between groups is lost, and no task sees a whole block.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.divide_skip import Tile
 from smeltery.llm.shingles import commonness, shingle_sets, sketch_slots
-from smeltery.llm.sieve import may_be_among
+from smeltery.llm.sieve import may_be_among, sparse_join
 from smeltery.llm.tasks import map_batches, map_texts, on_all_cores, quoted, slices, text_or_empty
 from smeltery.llm.words import as_lists, bounds_of, ranges, run_sums
 from smeltery.operators.components import connected_components
@@ -32,6 +33,8 @@ from smeltery.operators.skew import reshuffled, spread
 from smeltery.runtime import snapshot, snapshot_result
 
 _PROFILE = "size bigint, set_hash binary, name bigint, prefix array<bigint>"
+# A prefix is longer than it must be by one in so many shingles, and so many more must be shared.
+_MARGIN = 32
 # One in so many documents of a tile also goes to a neighbouring tile, to connect the two.
 _ENVOYS = 8
 
@@ -69,11 +72,13 @@ def _profiles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         shingles, bounds = shingle_sets(texts, width)
         sizes, levels = np.diff(bounds), shared.value[sketch_slots(shingles, len(shared.value))]
         hashes = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist())]
-        uncommon = -(-127 * run_sums((levels == 0).astype(np.int64), bounds) // np.maximum(sizes, 1))
+        uncommon = -(
+            -127 * run_sums((levels == 0).astype(np.int64), bounds) // np.maximum(sizes, 1)
+        )
         names = uncommon << 56 | np.frombuffer(b"".join(hashes), np.int64)[::2] & (1 << 56) - 1
         order = np.argsort(np.repeat(np.arange(len(sizes)) << 8, sizes) | levels, kind="stable")
         least_overlap = -(-sizes * ratio.numerator // ratio.denominator)
-        lengths = np.minimum(sizes - least_overlap + 1, sizes)
+        lengths = np.minimum(sizes - least_overlap + 1 + sizes // _MARGIN, sizes)
         prefixes = shingles[order[ranges(bounds[:-1], lengths)]].view(np.int64)
         return sizes, hashes, names, as_lists(prefixes, bounds_of(lengths))
 
@@ -86,26 +91,46 @@ def _join(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") ->
     return rows.join(renamed, F.col(key) == reshuffled("summary_key"), how).drop("summary_key")
 
 
-def _blocks(profiles: DataFrame, ratio: Fraction) -> DataFrame:
-    """The members of each ``block``, one ``doc_id`` for each distinct set."""
+def _shared_entries(profiles: DataFrame, ratio: Fraction) -> DataFrame:
+    """The repeated prefix shingles, by ``place``, of the documents that have enough of them."""
     entry = F.posexplode("prefix").alias("place", "shingle")
     entries = profiles.filter("doc_id IS NOT NULL").select("doc_id", "size", "name", entry)
-    repeated = snapshot(entries.groupBy("shingle").count().filter("count > 1"), "repeated")
-    entries = entries.filter(may_be_among(repeated.select("shingle"), "shingle"))
+    repeated = snapshot(entries.groupBy("shingle").count().filter("count > 1").drop("count"))
+    shared = snapshot(entries.filter(may_be_among(repeated, "shingle")), "entries")
+    # The margin that counts is that of the smallest set which could be similar.
+    margin = f"size * {ratio.numerator} div {ratio.denominator * _MARGIN}"
+    enough = shared.groupBy("doc_id", "size").count().filter(f"count > {margin}")
+    return shared.join(enough, ["doc_id", "size"], "left_semi")
+
+
+def _blocks(profiles: DataFrame, ratio: Fraction) -> DataFrame:
+    """The members of each ``block``, one ``doc_id`` for each distinct set."""
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / max(-math.log(ratio), 0.05))
+
     # If this is the first shingle that a partner shares, only those from here on can overlap,
-    # which bounds the size of the partner.
+    # which bounds the size of the partner. A pair meets in the size class of its larger set.
     top, bottom = ratio.numerator, ratio.denominator
-    reach = F.expr(f"(size - place) * {top + bottom} div {top} - size")
-    entries = snapshot(entries.withColumn("reach", reach).drop("place"), "entries")
-    lists = entries.groupBy("shingle").agg(
+    reach = F.expr(f"(size - place) * {top + bottom} div {top} - size").alias("reach")
+    classes = F.sequence(size_class(F.col("size")), size_class(F.greatest("size", "reach")))
+    entries = snapshot(
+        _shared_entries(profiles, ratio)
+        .select("*", reach)
+        .filter(f"reach * {bottom} >= size * {top}")
+        .withColumn("class", F.explode(classes))
+        .select("doc_id", "size", "name", "reach", F.xxhash64("shingle", "class").alias("list")),
+        "entries",
+    )
+    lists = entries.groupBy("list").agg(
         F.min("name").alias("block"),
         F.max("name").alias("last"),
         F.min("size").alias("smallest"),
         F.max("reach").alias("farthest"),
     )
-    met = _join(entries, lists.filter("block != last"), "shingle")
+    met = _join(entries, lists.filter("block != last"), "list")
     members = met.filter("reach >= smallest AND size <= farthest").groupBy("block", "name", "size")
-    return snapshot(members.agg(F.min("doc_id").alias("doc_id")), "blocks")
+    return members.agg(F.min("doc_id").alias("doc_id"))
 
 
 def _search(docs: DataFrame, seats: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -152,7 +177,9 @@ def _each(count: Column) -> Column:
 
 def _first_seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """One tile for each member. The most typical is in all, and a few are in two."""
-    load = F.greatest(F.count("*") / settings.tile_documents, F.sum("size") / settings.tile_shingles)
+    load = F.greatest(
+        F.count("*") / settings.tile_documents, F.sum("size") / settings.tile_shingles
+    )
     blocks = members.groupBy("block").agg(F.count("*").alias("count"), F.ceil(load).alias("parts"))
     own = F.pmod("name", "parts")
     numbers = (
@@ -193,16 +220,22 @@ def _rooted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _equal_sets(profiles: DataFrame) -> DataFrame:
-    """Links from each document to the first one that has the same shingles."""
+    """The documents whose ``set_hash`` is also that of a smaller id, the ``first``."""
     equal = profiles.filter("size > 0").groupBy("set_hash")
-    copies = equal.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return _join(profiles, copies.filter("first < last"), "set_hash").select("doc_id", "first")
+    ends = equal.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = _join(profiles, ends.filter("first < last"), "set_hash").filter("doc_id > first")
+    return snapshot(copies.select("doc_id", "first", "set_hash"), "copies")
 
 
 def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     profiles = _profiles(docs, settings)
-    seats = _first_seats(_blocks(profiles, settings.ratio), settings)
-    links = _search(docs, seats, settings).union(_equal_sets(profiles))
+    copies = _equal_sets(profiles)
+    originals = sparse_join(profiles, copies, ["doc_id", "set_hash"], "left_anti")
+    members = snapshot_result(
+        docs.sparkSession, lambda: _blocks(originals, settings.ratio), "blocks"
+    )
+    seats = _first_seats(members, settings)
+    links = _search(docs, seats, settings).union(copies.drop("set_hash"))
     roots = connected_components(links, "a", "b")
     alone = profiles.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
     result = _rooted(alone, "component_id", roots)
