@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.llm.chat_template import AttachmentCosts, Transcript, part_of, read_turns, unescape
+from smeltery.llm.chat_template import (
+    PLACEHOLDER,
+    AttachmentCosts,
+    Transcript,
+    part_of,
+    read_turns,
+    unescape,
+)
 from smeltery.llm.tasks import map_rows, text_or_empty
+from smeltery.llm.token_counts import count_tokens
 
 BLOCK_TURNS = 256
 SEGMENT_CHARS = 1 << 20
@@ -88,6 +96,18 @@ def format_conversations(
     return map_rows(ordered, segments, _with_id(rows, _SEGMENT))
 
 
+def expanded_token_counts(formatted: DataFrame, model_path: str) -> DataFrame:
+    """Each conversation's ``n_tokens`` once every placeholder is expanded to its attachment.
+
+    The text between the placeholders is counted piece by piece, under a SentencePiece model.
+    """
+    pieces = F.posexplode(F.split("text", PLACEHOLDER.pattern)).alias("piece", "text")
+    rows = formatted.select("conv_id", "attachment_tokens", pieces)
+    counted = count_tokens(rows, model_path, keep=["conv_id", "attachment_tokens", "piece"])
+    total = F.expr("sum(n_tokens + IF(piece = 0, attachment_tokens, 0)) AS n_tokens")
+    return counted.groupBy("conv_id").agg(total)
+
+
 def _read_back(segments: Iterator[tuple]) -> Iterator[tuple]:
     for *place, text, spans in segments:
         turns = [f"{role}\n{said}\n" for role, said in read_turns(text)]

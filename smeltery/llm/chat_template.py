@@ -14,7 +14,7 @@ from typing import Protocol
 
 TURN_START, TURN_END = "<turn>", "</turn>\n"
 
-_PLACEHOLDER = re.compile("<(?:image|audio|document)>")
+PLACEHOLDER = re.compile("<(?:image|audio|document)>")
 _NEEDS_BACKSLASH = re.compile(r"\\|<(?=(?:/?turn|image|audio|document)>)")
 _BACKSLASHED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(rf"{TURN_START}((?:[^\\\n]|\\.)*+)\n(.*?){TURN_END}", re.DOTALL)
@@ -31,7 +31,7 @@ def unescape(text: str) -> str:
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
     """The role and the text, without attachments, of each turn in some formatted text."""
     for role, content in _TURN.findall(formatted):
-        yield unescape(role), "".join(map(unescape, _PLACEHOLDER.split(content)))
+        yield unescape(role), "".join(map(unescape, PLACEHOLDER.split(content)))
 
 
 class PartVisitor(Protocol):

@@ -25,6 +25,7 @@ from smeltery.llm.words import (
     as_bytes,
     as_lists,
     distinct_in_runs,
+    run_sums,
     scramble,
 )
 from smeltery.runtime import scratch_space, snapshot
@@ -182,23 +183,23 @@ def _sample(
     votes = F.array(*(F.max((quoted(name).cast("double") > 0).cast("int")) for name in categories))
     voted = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(votes.alias("labels"))
     usable = voted.filter("size(array_compact(labels)) > 0")
-    usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id")).limit(settings.max_rows)
+    usable = snapshot(usable.join(docs.groupBy("doc_id").count(), "doc_id"), "labels")
+    ids, repeated_ids = usable.selectExpr("count(*)", "count_if(count > 1)").first()
+    # Thinning first spares the one task that takes the least lots from seeing many more.
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    likely = usable.filter(lot / 2.0**63 * ids < 2 * settings.max_rows + 100)
+    chosen = likely.orderBy(lot).limit(settings.max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    if repeated_ids:
+        rows = rows.groupBy("doc_id", "labels").agg(F.max("text").alias("text"))
 
     def describe(texts: pa.Array) -> tuple:
         terms, bounds, shape = _features(texts)
-        return as_lists(terms, bounds), shape.tolist()
+        # Copies of a text share a fold, or each would be predicted by a model that knows it.
+        return run_sums(terms, bounds) % settings.folds, shape.tolist(), as_lists(terms, bounds)
 
-    described = map_texts(
-        rows, describe, "terms array<bigint>, shape array<double>", chosen.columns
-    )
-    single = described.groupBy("doc_id").agg(
-        F.max(F.struct("shape", "terms", "labels")).alias("row")
-    )
-    # Copies of a text share a fold, or each would be predicted by a model that knows it.
-    fold = F.pmod(F.xxhash64("row.terms"), F.lit(settings.folds)).alias("fold")
-    return snapshot(single.select(fold, "row.*"), "sample")
+    columns = "fold int, shape array<double>, terms array<bigint>"
+    return snapshot(map_texts(rows, describe, columns, ["labels"]), "sample")
 
 
 def train_chain(
@@ -224,7 +225,7 @@ def train_chain(
             for batch in batches:
                 lists = batch["terms"]
                 terms, bounds = _among(lists.values.to_numpy(), lists.offsets.to_numpy(), all_cues)
-                yield batch["fold"], batch["shape"], as_lists(terms, bounds), batch["labels"]
+                yield *batch.columns[:-1], as_lists(terms, bounds)
 
         table = map_batches(sample, narrow, sample.schema).toArrow()
 

@@ -12,7 +12,8 @@ from pyarrow import fs
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _GZIP_MEMBER = re.compile(rb"\x1f\x8b\x08")
-_FIELD_LINES = re.compile(rb"(?:(?:[^\x00-\x20:/]++:|[ \t])[^\r\n]*+\r\n)*+")
+# Without a bound, each false start inside a payload of header-like lines would read them all.
+_FIELD_LINES = re.compile(rb"(?:(?:[^\x00-\x20:/]++:|[ \t])[^\r\n]*+\r\n){0,1000}+")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _LENGTH_FIELD = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
 _LONGEST_MAGIC = 12
@@ -74,12 +75,14 @@ class Archive:
         return self._buffer[place : place + count]
 
     def _inflate(self, offset: int) -> tuple[bytes, int]:
-        """The gzip member at ``offset`` and its end. It is empty if there is none."""
+        """The gzip member at ``offset`` and its end. It is empty unless it may be a record."""
         inflater, parts, end = zlib.decompressobj(wbits=31), [], offset
         try:
             while not inflater.eof and (piece := self._read(end, 16 * _FIRST_READ)):
                 parts.append(inflater.decompress(piece))
                 end += len(piece)
+                if not b"WARC/".startswith(parts[0][:5]):
+                    return b"", offset
         except zlib.error:
             return b"", offset
         return b"".join(parts) if inflater.eof else b"", end - len(inflater.unused_data)

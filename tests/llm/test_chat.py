@@ -1,12 +1,19 @@
 """All conversations and attachments here are made up for the tests."""
 
 import hashlib
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
-from smeltery.llm.chat import audit_conversations, format_conversations, text_turns
+from smeltery.llm.chat import (
+    audit_conversations,
+    expanded_token_counts,
+    format_conversations,
+    text_turns,
+)
 from smeltery.llm.chat_template import (
     AttachmentCosts,
     ImagePart,
@@ -15,6 +22,8 @@ from smeltery.llm.chat_template import (
     read_turns,
     unescape,
 )
+from smeltery.llm.queries import PIECE_MODEL
+from smeltery.llm.vocabularies import vocabulary_path
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import bag, frame
 
@@ -52,7 +61,8 @@ def test_parts_become_ordered_placeholders(spark):
     answer = [{"text": "Here"}, {"kind": "image"}, {"kind": "text", "text": "!"}]
     columns = f"conv_id bigint, turn bigint, role string, parts array<struct<{PART}>>"
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
-    (row,) = format_conversations(frame(spark, columns, rows)).collect()
+    formatted = format_conversations(frame(spark, columns, rows))
+    (row,) = formatted.collect()
     assert row.text == (
         "<turn>user\nSee <\\image>: <image><audio><document></turn>\n"
         "<turn>assistant\nHere<image>!</turn>\n"
@@ -67,6 +77,10 @@ def test_parts_become_ordered_placeholders(spark):
     assert row.attachment_tokens == 557
     assert [row.text[start:end] for start, end in row.loss_spans] == ["Here", "!"]
 
+    model = vocabulary_path(PIECE_MODEL)
+    texts = SentencePieceProcessor(model).encode(re.split("<image>|<audio>|<document>", row.text))
+    assert bag(expanded_token_counts(formatted, model)) == bag([(1, 557 + sum(map(len, texts)))])
+
 
 @pytest.mark.parametrize("limits", [{}, {"block_turns": 4, "segment_chars": 60}])
 def test_conversations_read_back_however_they_are_cut(spark, limits):
