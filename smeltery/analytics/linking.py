@@ -1,10 +1,16 @@
 """Propose a CRM customer for each ERP row whose cleaned id matches none.
 
-Each candidate gets a weight: the product of how well the ids agree, whether the customer still
-lacks a row in that ERP table, and whether the genders agree. The confidence is the best weight
-as a share of all weights, including that of the row belonging to nobody in the CRM.
+Candidates are found by their ids. Each is then weighed by how much likelier its circumstances are
+for the true owner than for any customer: whether it still lacks a row in that ERP table, and
+whether the genders agree. Rows of strangers have candidates too, but only with ordinary
+circumstances. That lets expectation-maximisation learn, without labels, what share of each kind
+of row has an owner at all. The confidence is the resulting probability that the proposal is right.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +20,11 @@ from smeltery.operators.joins import flag_unmatched, join_groups, rows_in_groups
 from smeltery.operators.pairs import one_edit_apart
 from smeltery.operators.rows import drop_null_keys, project, union_all, union_labelled
 from smeltery.plans.silver import DEMOGRAPHICS_PREFIX, ERP_GENDERS, demographics_id, location_id
-from smeltery.runtime import in_parallel, snapshot
-from smeltery.schemas import DEMOGRAPHICS, LOCATIONS
+from smeltery.runtime import in_parallel, small_frame, snapshot
+from smeltery.schemas import BOOLEAN, DEMOGRAPHICS, DOUBLE, INT, LOCATIONS, TEXT, table
 from smeltery.sources.tables import Tables
 
+# The odds that a row with such a candidate has an owner, until the data tells better.
 EVIDENCE_WEIGHTS = {
     # Equal to a present or former customer number, once punctuation and prefixes are gone.
     "same_number": 100.0,
@@ -26,9 +33,14 @@ EVIDENCE_WEIGHTS = {
     # One character away from a present or former customer number.
     "one_edit": 0.5,
 }
-ALREADY_LINKED_WEIGHT = 0.02
-OTHER_GENDER_WEIGHT = 0.1
-NOBODY_WEIGHT = 1.0
+# How often the true owner has another row in the ERP table, and how often another gender.
+OWNER_ALREADY_LINKED = 0.02
+OWNER_OF_OTHER_GENDER = 0.05
+
+# The odds above count as this many rows.
+_PRIOR_ROWS = 5
+_EM_STEPS = 200
+_KINDS = table(table_name=TEXT, strength=DOUBLE, well_formed=BOOLEAN, crowding=INT, owned=DOUBLE)
 
 _ERP_TABLES = (DEMOGRAPHICS, LOCATIONS)
 _ID_MARK = "#"
@@ -87,20 +99,22 @@ def _leads(strays: DataFrame, aliases: DataFrame) -> DataFrame:
     return drop_null_keys(union_labelled("evidence", weighted), ["alias"])
 
 
-def _holders(aliases: DataFrame) -> DataFrame:
+def _holders(aliases: DataFrame, lacking: Mapping[str, float]) -> DataFrame:
     """For each alias, ERP table and ERP gender: the best holder, and the weight of its rivals.
 
     Many customers may hold one number. Reducing them here keeps the join with the strays from
-    multiplying.
+    multiplying. ``lacking`` is the share of all customers without a row in each table.
     """
 
-    def case(table: str, gender: str) -> Column:
-        weight = F.when(F.col(f"lacks_{table}"), 1.0).otherwise(ALREADY_LINKED_WEIGHT)
+    def case(name: str, gender: str) -> Column:
+        weight = F.when(F.col(f"lacks_{name}"), (1 - OWNER_ALREADY_LINKED) / lacking[name])
+        weight = weight.otherwise(OWNER_ALREADY_LINKED / (1 - lacking[name]))
         if gender != UNKNOWN:
-            agrees = F.col("cst_gndr").isin(gender, UNKNOWN)
-            weight *= F.when(agrees, 1.0).otherwise(OTHER_GENDER_WEIGHT)
+            agrees = F.when(F.col("cst_gndr") == gender, 1 - OWNER_OF_OTHER_GENDER)
+            chance = agrees.when(F.col("cst_gndr") == UNKNOWN, 0.5).otherwise(OWNER_OF_OTHER_GENDER)
+            weight *= chance / 0.5
         return F.struct(
-            F.lit(table).alias("table_name"), F.lit(gender).alias("gen"), weight.alias("fit")
+            F.lit(name).alias("table_name"), F.lit(gender).alias("gen"), weight.alias("fit")
         )
 
     genders = sorted({*ERP_GENDERS.values(), UNKNOWN})
@@ -111,47 +125,87 @@ def _holders(aliases: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(struct(-fit, cst_id, cst_key, fit)) AS best"),
             F.expr("sum(fit) - max(fit) AS rivals"),
+            F.expr("count(*) AS holders"),
         )
-        .select("alias", "table_name", "gen", "best.cst_id", "best.cst_key", "best.fit", "rivals")
+        .select("*", "best.cst_id", "best.cst_key", "best.fit")
+        .drop("best")
     )
 
 
+def _owned_shares(proposals: DataFrame) -> DataFrame:
+    """For each kind of stray, the share that is ``owned`` by one of its candidates.
+
+    Only a histogram of the likelihood ratios is collected, whose size the weights bound.
+    """
+    kind, histograms = _KINDS.names[:-1], defaultdict(list)
+    bins = proposals.groupBy(*kind, F.exp(F.round(F.log("ratio"), 1))).count()
+    for *key, ratio, rows in sorted(bins.collect()):
+        histograms[tuple(key)].append((ratio, rows))
+
+    def learned(strength: float, histogram: list[tuple[float, int]]) -> float:
+        ratios, rows = np.array(histogram).T
+        owned = prior = strength / (strength + 1)
+        for _ in range(_EM_STEPS):
+            owners = rows @ (owned * ratios / (owned * ratios + 1 - owned))
+            owned = (owners + _PRIOR_ROWS * prior) / (rows.sum() + _PRIOR_ROWS)
+        return float(owned)
+
+    shares = [(*key, learned(key[1], histogram)) for key, histogram in histograms.items()]
+    records = [dict(zip(_KINDS.names, row, strict=True)) for row in shares]
+    return small_frame(proposals.sparkSession, records, _KINDS)
+
+
 def link_unmatched_erp_rows(bronze: Tables, silver: Tables) -> DataFrame:
     """One row per unmatched ERP row, with its likeliest customer, the evidence and a confidence.
 
     Without any candidate, the customer is null and the confidence 0.
     """
     customers = silver.customers.select("cst_id", "cst_key", "cst_gndr")
-    for table in _ERP_TABLES:
-        customers = flag_unmatched(customers, "cst_key", silver[table], "cid", f"lacks_{table}")
+    for name in _ERP_TABLES:
+        customers = flag_unmatched(customers, "cst_key", silver[name], "cid", f"lacks_{name}")
     customers = snapshot(customers)
-    strays, aliases = in_parallel(
+    shares = [f"(count_if(lacks_{name}) + 1) / (count(*) + 2) AS {name}" for name in _ERP_TABLES]
+    strays, aliases, lacking = in_parallel(
         customers.sparkSession,
         lambda: snapshot(_strays(bronze, customers)),
         lambda: snapshot(_aliases(bronze, customers)),
+        lambda: customers.selectExpr(*shares).first().asDict(),
     )
     leads = snapshot(_leads(strays, aliases))
-    holders = _holders(rows_in_groups(aliases, leads, ["alias"]))
+    holders = _holders(rows_in_groups(aliases, leads, ["alias"]), lacking)
 
     stray = ["table_name", "gen", "bare"]
+    # A stranger's number has the usual shape and many neighbours. A mistyped one often has not.
+    same_shape = "regexp_replace(bare, '[0-9]', '0') = regexp_replace(alias, '[0-9]', '0')"
     candidates = (
         leads.join(holders, ["alias", "table_name", "gen"])
         .groupBy(*stray, "cst_id", "cst_key")
         .agg(
-            F.max_by("evidence", "strength").alias("evidence"),
+            F.expr("max_by(evidence, strength) AS evidence"),
+            F.expr("max(strength) AS strength"),
+            F.expr(f"bool_or({same_shape}) AS well_formed"),
             F.expr("max(strength * fit) AS weight"),
             F.expr("sum(strength * rivals) AS rivals"),
+            F.expr("max(strength) + sum(strength * (holders - 1)) AS ordinary"),
         )
     )
-    proposals = candidates.groupBy(*stray).agg(
-        F.expr("min(struct(-weight, cst_id, cst_key, evidence)) AS best"),
-        F.expr(f"max(weight) / (sum(weight + rivals) + {NOBODY_WEIGHT}) AS share"),
+    proposals = snapshot(
+        candidates.groupBy(*stray).agg(
+            F.expr("min(struct(-weight AS weakness, cst_id, cst_key, evidence)) AS best"),
+            F.expr("max(strength) AS strength"),
+            F.expr("bool_or(well_formed) AS well_formed"),
+            F.expr("int(log2(count(*))) AS crowding"),
+            F.expr("max(weight) / sum(ordinary) AS best_ratio"),
+            F.expr("sum(weight + rivals) / sum(ordinary) AS ratio"),
+        )
     )
-    return join_groups(strays, proposals, stray, "left").select(
+    judged = proposals.join(F.broadcast(_owned_shares(proposals)), _KINDS.names[:-1])
+    confidence = F.expr("round(owned * best_ratio / (owned * ratio + 1 - owned), 6)")
+    return join_groups(strays, judged, stray, "left").select(
         "table_name",
         "cid",
         "best.cst_id",
         "best.cst_key",
         "best.evidence",
-        default_if_null(F.round("share", 6), 0.0).alias("confidence"),
+        default_if_null(confidence, 0.0).alias("confidence"),
     )

@@ -1,5 +1,6 @@
 """Learned results beat simple baselines on held-out data, and never look at that data."""
 
+import random
 from datetime import date, datetime
 
 import numpy as np
@@ -130,6 +131,32 @@ def test_damaged_erp_ids_are_linked_back_to_their_customers(spark, medium_folder
     assert (rows.cid.str.replace("O", "0").map(truth) == rows.cst_id).mean() >= 0.95
 
 
+def test_link_confidence_is_the_share_of_right_proposals(spark):
+    """The customers, the strangers and the four kinds of damage are made up."""
+    chance = random.Random(1)
+    numbers = [f"KN{number:06d}" for number in chance.sample(range(100_000), 50_000)]
+    known, strangers = numbers[:46_000], numbers[46_000:]
+
+    def damaged(number: str) -> str:
+        at = chance.randrange(2, len(number))
+        new = chance.choice([f"–{number[at]}", "", "O", chance.choice("0123456789")])
+        return number[:at] + new + number[at + 1 :]
+
+    truth = {damaged(number): number for number in known[:4000]}
+    # Ties go to the smallest id, so ids must say nothing about whose row was damaged.
+    ids = chance.sample(range(-len(known), 0), len(known))
+    bronze = bronze_tables(
+        spark,
+        crm_cust_info=[(*customer, *[None] * 5) for customer in zip(ids, known)],
+        erp_loc_a101=[(cid, "DE") for cid in (*truth, *known[5000:], *strangers)],
+    )
+    found = linking.link_unmatched_erp_rows(bronze, silver_tables(bronze, AS_OF)).toPandas()
+    found["right"] = found.cid.map(truth) == found.cst_key
+    bands = found.groupby(np.digitize(found.confidence, [0.2, 0.4, 0.8]))
+    assert len(bands) == 4 and bands.size().min() > 50
+    assert (bands.right.mean() - bands.confidence.mean()).abs().max() < 0.08
+
+
 def test_link_confidence_follows_the_evidence(spark):
     def customer(identity: int, number: str | None, gender: str = "F") -> tuple:
         return (identity, number, "", "", "S", gender, datetime(2020, 1, 1))
