@@ -1,16 +1,18 @@
 """Streaming jobs give the same tables under any batching, and after a crash."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from smeltery.incremental.deliveries import in_runs
+from smeltery.queries.inputs import star_of
 from smeltery.schemas import CUSTOMERS, SALES
 from smeltery.sources.store import TableStore
 from smeltery.sources.tables import read_deliveries
 from smeltery.streaming.customers import CurrentCustomers, CustomerFileIngest
-from smeltery.streaming.sales import DailySales, DistinctLines, SalesQualityMonitor
+from smeltery.streaming.sales import DailySales, DistinctLines, FactFeed, SalesQualityMonitor
 from tests.support import bag, expected, tuples
 
 
@@ -42,12 +44,19 @@ def test_deliveries_may_be_scattered_over_batches(
 @pytest.mark.parametrize("after_commit", [False, True])
 @pytest.mark.parametrize(
     ("kind", "result"),
-    [(DistinctLines, "stream_distinct_sales"), (DailySales, "stream_daily_sales")],
+    [
+        (DistinctLines, "stream_distinct_sales"),
+        (DailySales, "stream_daily_sales"),
+        (FactFeed, "stream_fact_sales"),
+    ],
 )
 def test_a_crash_loses_and_doubles_nothing(
     spark, awkward_folder, folders, monkeypatch, kind, result, after_commit
 ):
     commit = TableStore.commit
+    if kind is FactFeed:
+        star = star_of(spark, awkward_folder)
+        kind = partial(FactFeed, customers=star.customers, products=star.products)
 
     def crash(store, changes, **marks):
         if after_commit:
@@ -66,6 +75,28 @@ def test_a_crash_loses_and_doubles_nothing(
     assert bag(resumed.result()) == bag(expected(awkward_folder, result))
 
 
+def test_the_fact_feed_divides_a_hot_key_among_tasks(spark, configure, awkward_folder, folders):
+    star = star_of(spark, awkward_folder)
+    lines = spark.range(80_000, numPartitions=8).selectExpr(
+        "string(xxhash64(id)) AS sls_ord_num",
+        "IF(id % 2 = 0, 'P1', string(id)) AS sls_prd_key",
+        "IF(id % 2 = 0, 1, id) AS sls_cust_id",
+    )
+    lines.write.mode("append").parquet(folders[0])
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        }
+    )
+    job = FactFeed(spark, *folders, star.customers, star.products)
+    job.catch_up()
+    per_task = [rows for _, rows in job.result().groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) >= 80_000 and max(per_task) < 0.3 * sum(per_task)
+
+
 def test_tables_from_another_checkpoint_are_refused(spark, awkward_folder, folders):
     job = DailySales(spark, *folders)
     job.open_store().commit({}, batch_id=0, stream_id="a checkpoint that was lost")
