@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on stored tables, on odd ones and on empty ones."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -24,35 +25,63 @@ OTHERS = [
     queries.document_languages,
     queries.token_round_trip,
 ]
+ODD_ROWS = [*enumerate(ODD_TEXTS), (None, None), (None, "no id")] * 2
+
+
+def side_by_side(spark, folder, chosen):
+    """Each query's columns and rows. Alone, a query on so few rows would leave most cores idle."""
+
+    def run(query):
+        found = query(spark, folder)
+        return found.columns, found.collect()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(run, query) for query in chosen}
+
+
+@pytest.fixture(scope="module")
+def on_stored_tables(spark, medium_folder):
+    return side_by_side(spark, medium_folder, EXACT)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, tmp_path_factory):
+    folder = write_corpus(tmp_path_factory.mktemp("empty"))
+    return side_by_side(spark, folder, [corpus_pipeline.run, *EXACT, *OTHERS])
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(spark, tmp_path_factory):
+    folder = write_corpus(
+        tmp_path_factory.mktemp("odd"),
+        documents=[(doc_id, text, "en" if doc_id else None) for doc_id, text in ODD_ROWS],
+        labels=[(doc_id, None, doc_id and doc_id % 2) for doc_id, _ in ODD_ROWS],
+        benchmark=ODD_ROWS,
+        pages=[(doc_id, text, text) for doc_id, text in ODD_ROWS],
+    )
+    return side_by_side(spark, folder, EXACT + OTHERS)
 
 
 @pytest.mark.parametrize("query", EXACT)
-def test_query_equals_its_sql(spark, configure, medium_folder, query):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_query_equals_its_sql(on_stored_tables, medium_folder, query):
     connection = duckdb.connect()
     for name in TABLES:
         connection.read_parquet(f"{medium_folder}/{name}.parquet").create_view(name)
-    wanted, found = connection.sql(queries.sql_for(query)), query(spark, medium_folder)
-    assert found.columns == wanted.columns
-    assert bag(found) == bag(wanted.fetchall())
+    wanted = connection.sql(queries.sql_for(query))
+    columns, rows = on_stored_tables[query].result()
+    assert columns == wanted.columns
+    assert bag(rows) == bag(wanted.fetchall())
 
 
 @pytest.mark.parametrize("query", [*EXACT, *OTHERS, corpus_pipeline.run])
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
+def test_empty_tables_give_empty_results(on_empty_tables, query):
+    assert on_empty_tables[query].result()[1] == []
 
 
 @pytest.mark.parametrize("query", EXACT + OTHERS)
-def test_every_odd_row_gets_a_result(spark, tmp_path, query):
-    rows = [*enumerate(ODD_TEXTS), (None, None), (None, "no id")] * 2
-    folder = write_corpus(
-        tmp_path,
-        documents=[(doc_id, text, "en" if doc_id else None) for doc_id, text in rows],
-        labels=[(doc_id, None, doc_id and doc_id % 2) for doc_id, _ in rows],
-        benchmark=rows,
-        pages=[(doc_id, text, text) for doc_id, text in rows],
-    )
-    assert bag(row[:1] for row in query(spark, folder).collect()) == bag(row[:1] for row in rows)
+def test_every_odd_row_gets_a_result(on_odd_tables, query):
+    _, rows = on_odd_tables[query].result()
+    assert bag(row[:1] for row in rows) == bag(row[:1] for row in ODD_ROWS)
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
