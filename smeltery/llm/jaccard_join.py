@@ -177,10 +177,10 @@ def _each(count: Column) -> Column:
 
 def _first_seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
     """One tile for each member. The most typical is in all, and a few are in two."""
-    load = F.greatest(
-        F.count("*") / settings.tile_documents, F.sum("size") / settings.tile_shingles
-    )
-    blocks = members.groupBy("block").agg(F.count("*").alias("count"), F.ceil(load).alias("parts"))
+    count = F.count("*")
+    load = F.greatest(count / settings.tile_documents, F.sum("size") / settings.tile_shingles)
+    parts = F.ceil(F.least(load, count / 2))
+    blocks = members.groupBy("block").agg(count.alias("count"), parts.alias("parts"))
     own = F.pmod("name", "parts")
     numbers = (
         F.when(F.col("name") == F.col("block"), _each(F.col("parts")))
@@ -197,7 +197,8 @@ def _stray_seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
 
     They form a grid. A member is found in one column of it, and a stray asks in one row.
     """
-    groups = members.groupBy("block", "group").agg(F.sum("size").alias("weight"))
+    weight = F.sum(F.least("size", F.lit(settings.tile_shingles)))
+    groups = members.groupBy("block", "group").agg(weight.alias("weight"))
     total, largest = F.sum("weight"), F.max(F.struct("weight", "group"))
     grids = groups.groupBy("block").agg(
         largest["group"].alias("main"),
