@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, as DuckDB queries inside each partition."""
 
 import base64
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 
 import duckdb
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.tasks import map_texts
 from smeltery.llm.vocabularies import read_vocabulary
-from smeltery.llm.words import bounds_of, pieces_between
+from smeltery.llm.words import as_lists, bounds_of, pieces_between
 
 # The pattern by which the GPT-2 family cuts a text into words before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -26,7 +26,7 @@ ID_TYPE = np.dtype("<u4")
 _WINDOW_BYTES = 96
 _WINDOW_STEP = 64
 _BYTES_PER_QUERY = 1 << 17
-_TOKENS_PER_QUERY = 1 << 18
+_TOKENS_PER_QUERY = 1 << 16
 _TOKENS_PER_GROUP = 1 << 10
 _REMEMBERED_WORDS = 500_000
 
@@ -57,6 +57,9 @@ WITH RECURSIVE state (word, start, stop, token, next_token, settled) AS (
 SELECT word, token FROM state WHERE settled ORDER BY start
 """
 
+_FORGET_WORDS = "CREATE OR REPLACE TABLE known (word BLOB, ids BLOB)"
+_RECALL_WORDS = "SELECT place, ids FROM known JOIN words USING (word)"
+
 _JOIN_TOKENS = """
 SELECT part, unhex(string_agg(hex, '' ORDER BY position)) AS bytes, count(*) AS tokens
 FROM tokens JOIN vocabulary USING (token)
@@ -68,8 +71,8 @@ ORDER BY part
 class Codec:
     """A vocabulary of ranked byte strings, in which a token's rank is also its id.
 
-    Each process that uses it opens a private, in-memory DuckDB database of the vocabulary and
-    its merge table, and remembers the words that it has merged.
+    Each process that uses it opens a private, in-memory DuckDB database. That holds the
+    vocabulary, its merge table and the words merged so far, more compactly than Python would.
     """
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
@@ -91,16 +94,19 @@ class Codec:
         self._lengths = np.zeros(tokens.max() + 1, np.int32)
         self._lengths[tokens] = [len(piece) for piece in ranks]
         self._pattern = regex.compile(pattern)
-        self._known: dict[str, bytes] = {}
-        self._connection = None
+        self._remembered = 0
+
+    @cached_property
+    def _database(self) -> duckdb.DuckDBPyConnection:
+        database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        for table, content in self._tables.items():
+            database.from_arrow(content).create(table)
+        database.execute(_FORGET_WORDS)
+        return database
 
-    def _query(self, statement: str, name: str, rows: dict[str, np.ndarray]) -> pa.Table:
-        if self._connection is None:
-            self._connection = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-            for table, content in self._tables.items():
-                self._connection.from_arrow(content).create(table)
-        self._connection.register(name, pa.table(rows))
-        return self._connection.sql(statement).to_arrow_table()
+    def _query(self, statement: str, name: str, rows: Mapping[str, Sequence]) -> pa.Table:
+        self._database.register(name, pa.table(rows))
+        return self._database.sql(statement).to_arrow_table()
 
     def _merge(self, words: Sequence[bytes]) -> Iterator[bytes]:
         """The packed ids of each of some short words."""
@@ -153,20 +159,32 @@ class Codec:
             placed.update(token for token in tokens if token[0] >= joint)
         return np.fromiter(placed.values(), ID_TYPE).tobytes()
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words."""
+        if self._remembered > _REMEMBERED_WORDS:
+            self._database.execute(_FORGET_WORDS)
+            self._remembered = 0
+        recalled = self._query(
+            _RECALL_WORDS, "words", {"word": words, "place": np.arange(len(words))}
+        )
+        known = recalled["place"].to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        is_long = pc.binary_length(words).to_numpy()[new] > _WINDOW_BYTES
+        short, long = words.take(new[~is_long]), words.take(new[is_long])
+        merged = pa.array(self._merge(short.to_numpy(False)), pa.binary())
+        self._database.from_arrow(pa.table({"word": short, "ids": merged})).insert_into("known")
+        self._remembered += len(short)
+        spliced = pa.array(map(self._merge_long, long.to_pylist()), pa.binary())
+        places = np.concatenate([known, new[~is_long], new[is_long]])
+        return pa.concat_arrays([*recalled["ids"].chunks, merged, spliced]).take(np.argsort(places))
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The packed ids of each text."""
-        known = self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        split = [self._pattern.findall(text) for text in texts]
-        new = {word: word.encode() for word in set(chain.from_iterable(split)) if word not in known}
-        long = [word for word, raw in new.items() if len(raw) > _WINDOW_BYTES]
-        known.update((word, self._merge_long(new.pop(word))) for word in long)
-        known.update(zip(new, self._merge(list(new.values()))))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in long:
-            del known[word]
-        return encoded
+        split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts]
+        words = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        by_text = as_lists(ids, bounds_of([len(each) for each in split]))
+        return pc.binary_join(by_text, b"").to_pylist()
 
     def decode(self, encoded: Sequence[bytes]) -> pa.Array:
         """The bytes that each string of packed ids stands for."""

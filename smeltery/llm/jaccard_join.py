@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -91,19 +92,24 @@ def _join(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") ->
     return rows.join(renamed, F.col(key) == reshuffled("summary_key"), how).drop("summary_key")
 
 
-def _shared_entries(profiles: DataFrame, ratio: Fraction) -> DataFrame:
-    """The repeated prefix shingles, by ``place``, of the documents that have enough of them."""
-    entry = F.posexplode("prefix").alias("place", "shingle")
-    entries = profiles.filter("doc_id IS NOT NULL").select("doc_id", "size", "name", entry)
-    repeated = snapshot(entries.groupBy("shingle").count().filter("count > 1").drop("count"))
-    shared = snapshot(entries.filter(may_be_among(repeated, "shingle")), "entries")
+def _shared_entries(profiles: DataFrame, copies: DataFrame, ratio: Fraction) -> DataFrame:
+    """The repeated prefix shingles, by ``place``, of the distinct sets that have enough of them."""
+    holder = ["doc_id", "name"]
+
+    def entries(rows: DataFrame) -> DataFrame:
+        entry = F.posexplode("prefix").alias("place", "shingle")
+        return rows.filter("doc_id IS NOT NULL").select(*holder, "size", entry)
+
+    counts = entries(sparse_join(profiles, copies, holder, "left_anti")).groupBy("shingle").count()
+    repeated = snapshot(counts.filter("count > 1").drop("count"), "repeated")
+    shared = snapshot(entries(profiles).filter(may_be_among(repeated, "shingle")), "entries")
     # The margin that counts is that of the smallest set which could be similar.
     margin = f"size * {ratio.numerator} div {ratio.denominator * _MARGIN}"
-    enough = shared.groupBy("doc_id", "size").count().filter(f"count > {margin}")
-    return shared.join(enough, ["doc_id", "size"], "left_semi")
+    enough = shared.groupBy(*holder, "size").count().filter(f"count > {margin}")
+    return shared.join(enough.join(copies, holder, "left_anti"), holder, "left_semi")
 
 
-def _blocks(profiles: DataFrame, ratio: Fraction) -> DataFrame:
+def _blocks(profiles: DataFrame, copies: DataFrame, ratio: Fraction) -> DataFrame:
     """The members of each ``block``, one ``doc_id`` for each distinct set."""
 
     def size_class(size: Column) -> Column:
@@ -115,7 +121,7 @@ def _blocks(profiles: DataFrame, ratio: Fraction) -> DataFrame:
     reach = F.expr(f"(size - place) * {top + bottom} div {top} - size").alias("reach")
     classes = F.sequence(size_class(F.col("size")), size_class(F.greatest("size", "reach")))
     entries = snapshot(
-        _shared_entries(profiles, ratio)
+        _shared_entries(profiles, copies, ratio)
         .select("*", reach)
         .filter(f"reach * {bottom} >= size * {top}")
         .withColumn("class", F.explode(classes))
@@ -221,22 +227,19 @@ def _rooted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _equal_sets(profiles: DataFrame) -> DataFrame:
-    """The documents whose ``set_hash`` is also that of a smaller id, the ``first``."""
+    """The documents whose set is also that of a smaller id, the ``first``."""
     equal = profiles.filter("size > 0").groupBy("set_hash")
     ends = equal.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = _join(profiles, ends.filter("first < last"), "set_hash").filter("doc_id > first")
-    return snapshot(copies.select("doc_id", "first", "set_hash"), "copies")
+    return snapshot(copies.select("doc_id", "first", "name"), "copies")
 
 
 def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     profiles = _profiles(docs, settings)
     copies = _equal_sets(profiles)
-    originals = sparse_join(profiles, copies, ["doc_id", "set_hash"], "left_anti")
-    members = snapshot_result(
-        docs.sparkSession, lambda: _blocks(originals, settings.ratio), "blocks"
-    )
-    seats = _first_seats(members, settings)
-    links = _search(docs, seats, settings).union(copies.drop("set_hash"))
+    blocks = partial(_blocks, profiles, copies, settings.ratio)
+    seats = _first_seats(snapshot_result(docs.sparkSession, blocks, "blocks"), settings)
+    links = _search(docs, seats, settings).union(copies.drop("name"))
     roots = connected_components(links, "a", "b")
     alone = profiles.selectExpr("doc_id", "size AS n_shingles", "doc_id AS component_id")
     result = _rooted(alone, "component_id", roots)

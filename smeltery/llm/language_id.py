@@ -76,7 +76,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             slots = np.flatnonzero(counts[1:]) + 1
             yield pa.repeat(language, len(slots)), slots, counts[slots]
 
-    for batch in slices(batches, 4 * SLICE_BYTES):
+    for batch in slices(batches, 2 * SLICE_BYTES):
         for language in pc.unique(batch["lang"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             words, uses = Words.of(texts, SPLIT_AT_NON_LETTERS).distinct()
@@ -203,7 +203,7 @@ def identify_languages(
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = "lang_pred string, score double, shares map<string, double>"
-    slice_bytes = 8 * SLICE_BYTES // max(len(model.languages), 4)
+    slice_bytes = 4 * SLICE_BYTES // max(len(model.languages), 4)
     return map_texts(docs, lambda texts: shared.value.identify(texts), columns, keep, slice_bytes)
 
 

@@ -5,7 +5,6 @@ import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -18,14 +17,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import smeltery
+from smeltery.llm.words import bounds_of
 from smeltery.runtime import shared_folder
 from smeltery.sources.files import FileSystem, TemporaryFolder
 
 # Working arrays are some tens of times the size of their text, so texts are taken in slices.
 SLICE_BYTES = 1 << 20
+# What a row counts for besides its text, so that empty texts fill a slice too.
+_BYTES_PER_ROW = 32
 # Reading this much is too little work to be worth a core of its own; scoring it is not.
 _BYTES_PER_CORE = 4 << 20
 
+# Spark's default of 64 MB is held several times over, by the executor and by its Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES
+
 _shipped: set[str] = set()
 _shipping = threading.Lock()
 
@@ -68,11 +73,20 @@ def on_all_cores(df: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``size`` bytes of ``text``, but only whole rows."""
+    """Cut and join batches so that each ends with the row that brings its ``text`` to ``size``."""
+    parts, room = [], size
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
-        cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(batch)]
-        yield from (batch.slice(start, end - start) for start, end in pairwise(cuts) if end > start)
+        ends = bounds_of(pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_ROW)
+        start = 0
+        while start < len(batch):
+            end = min(np.searchsorted(ends, ends[start] + room), len(batch))
+            parts.append(batch.slice(start, end - start))
+            start, room = end, room - (ends[end] - ends[start])
+            if room <= 0:
+                yield pa.concat_batches(parts)
+                parts, room = [], size
+    if parts:
+        yield pa.concat_batches(parts)
 
 
 def map_batches(
@@ -80,8 +94,14 @@ def map_batches(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Run ``work`` once per partition. It yields tuples of columns in the order of ``schema``."""
-    ship_library(df.sparkSession)
+    """Run ``work`` once per partition. It yields tuples of columns in the order of ``schema``.
+
+    A session that has not chosen a size for Arrow batches is given a small one.
+    """
+    spark = df.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -89,6 +109,9 @@ def map_batches(
         for columns in work(batches):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        # The worker lives on, and would otherwise keep the peak of every operator that it ran.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return df.mapInArrow(run, schema)
 
