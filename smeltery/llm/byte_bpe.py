@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding, as DuckDB queries inside each partition."""
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
 import duckdb
@@ -22,6 +22,20 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Token ids are packed like this, which is how training jobs read them.
 ID_TYPE = np.dtype("<u4")
 
+# The letters and digits that Unicode 17 and 18 added. The regex module knows them, but tiktoken
+# has Unicode 16 and splits them as symbols.
+_RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF
+    18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_CHARACTER = regex.compile(
+    "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS) + "]"
+)
+
 # A word takes one step of the recursion per merge, so a long one is merged in windows.
 _WINDOW_BYTES = 96
 _WINDOW_STEP = 64
@@ -57,7 +71,8 @@ WITH RECURSIVE state (word, start, stop, token, next_token, settled) AS (
 SELECT word, token FROM state WHERE settled ORDER BY start
 """
 
-_FORGET_WORDS = "CREATE OR REPLACE TABLE known (word BLOB, ids BLOB)"
+# A word that is a token is that token, whether or not merging would arrive at it.
+_FORGET_WORDS = "CREATE OR REPLACE TABLE known AS SELECT unhex(hex) AS word, ids FROM vocabulary"
 _RECALL_WORDS = "SELECT place, ids FROM known JOIN words USING (word)"
 
 _JOIN_TOKENS = """
@@ -86,9 +101,14 @@ class Codec:
         ]
         columns = np.array(merges, np.int32).reshape(-1, 3).T
         tokens = np.array(list(ranks.values()), np.int32)
+        vocabulary = {
+            "token": tokens,
+            "hex": [piece.hex() for piece in ranks],
+            "ids": [rank.to_bytes(ID_TYPE.itemsize, "little") for rank in ranks.values()],
+        }
         self._tables = {
             "merges": pa.table(list(columns), ["token", "next_token", "merged"]),
-            "vocabulary": pa.table({"token": tokens, "hex": [piece.hex() for piece in ranks]}),
+            "vocabulary": pa.table(vocabulary),
         }
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._lengths = np.zeros(tokens.max() + 1, np.int32)
@@ -178,9 +198,18 @@ class Codec:
         places = np.concatenate([known, new[~is_long], new[is_long]])
         return pa.concat_arrays([*recalled["ids"].chunks, merged, spliced]).take(np.argsort(places))
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
+    def _split(self, texts: Sequence[str]) -> Iterator[list[str]]:
+        recent = pc.match_substring_regex(pa.array(texts, pa.string()), _RECENT_CHARACTER.pattern)
+        for text, has_recent in zip(texts, recent.to_pylist()):
+            if has_recent:
+                matches = self._pattern.finditer(_RECENT_CHARACTER.sub("\ufffd", text))
+                yield [text[match.start() : match.end()] for match in matches]
+            else:
+                yield self._pattern.findall(text)
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The packed ids of each text."""
-        split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts]
+        split = [pa.array(words, pa.binary()) for words in self._split(texts)]
         words = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         by_text = as_lists(ids, bounds_of([len(each) for each in split]))

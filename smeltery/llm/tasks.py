@@ -24,7 +24,7 @@ from smeltery.sources.files import FileSystem, TemporaryFolder
 # Working arrays are some tens of times the size of their text, so texts are taken in slices.
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that empty texts fill a slice too.
-_BYTES_PER_ROW = 32
+_BYTES_PER_ROW = 256
 # Reading this much is too little work to be worth a core of its own; scoring it is not.
 _BYTES_PER_CORE = 4 << 20
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from smeltery.llm.words import ByteReader, ranges
+from smeltery.llm.words import ByteReader
 
 _MAX_TABLE_BITS = 25
 _LANE_BYTES = 512
@@ -54,13 +54,14 @@ class _Tables:
             starts, ends = starts[running], ends[running]
         return np.concatenate(stops)
 
-    def candidates(self, text: ByteReader, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(self, text: ByteReader, size: int) -> Iterator[tuple[int, int]]:
         """Positions, each with a pattern of the bucket that its window selects."""
         stops = self._stops(text, size)
         keys = self._bucket_keys(text, stops)
-        first = np.searchsorted(self.keys, keys)
-        sizes = np.searchsorted(self.keys, keys, side="right") - first
-        return np.repeat(stops, sizes), self.patterns[ranges(first, sizes)]
+        firsts, ends = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+        for position, first, end in np.column_stack([stops, firsts, ends])[firsts < ends].tolist():
+            for pattern in self.patterns[first:end].tolist():
+                yield position, pattern
 
 
 class PatternSet:
@@ -80,8 +81,7 @@ class PatternSet:
         """The position and the pattern number of every occurrence, overlapping ones too."""
         reader = ByteReader(text)
         for tables in self._tables:
-            positions, patterns = tables.candidates(reader, len(text))
-            columns = positions, patterns, self._starts[patterns], self._ends[patterns]
-            for position, pattern, start, end in np.column_stack(columns).tolist():
+            for position, pattern in tables.candidates(reader, len(text)):
+                start, end = self._starts[pattern], self._ends[pattern]
                 if text.startswith(self._source[start:end], position):
                     yield position, pattern

@@ -30,10 +30,10 @@ ODD_TEXTS = [
     "one",
     "One\ttwo",
     " one  two ",
-    "ÉCOLE école İstanbul ǅ ß K",
-    "no break em\u0085next line\x1cfile",
+    "ÉCOLE école İstanbul ǅ ß \u212a",
+    "no\u00a0break\u2003em\u0085next\u2028line\x1cfile",
     "\x00nul\x00",
-    "語語語 😀😀 é \U0010ffff ﻿�",
+    "語語語 😀😀 e\u0301 \U0010ffff \ufeff\ufffd",
     "<s> </s> <unk> <0x41> <|endoftext|> ▁marked▁▁",
     "it's I'LL 've 1234567 3.14 ١٢٣ ...!!!   \n  x",
     "123 456 ?!",

@@ -28,7 +28,9 @@ def brute_force(rows):
 def shared_lines():
     chance = random.Random(5)
     pool = [" ".join(made_up_words(chance, chance.randint(2, 6))) for _ in range(150)]
-    pool += ["é" * 19, "é" * 20, "É" * 20, "", NOTICE, f" \t{NOTICE.upper()}\r", f" {NOTICE}"] * 2
+    pool += [
+        "é" * 19, "é" * 20, "É" * 20, "", NOTICE, f" \t{NOTICE.upper()}\r", f"\u00a0{NOTICE}"
+    ] * 2
     texts = ["\n".join(chance.choices(pool, k=chance.randint(1, 8))) for _ in range(100)]
     texts += [
         *ODD_TEXTS, NOTICE, f"{NOTICE}\nshort\n" * 50_000, "a line of one document only\n" * 5

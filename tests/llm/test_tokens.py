@@ -2,11 +2,13 @@
 
 import base64
 import random
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +89,14 @@ def test_any_text_encodes_as_in_the_library(codecs, texts):
     assert codec.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_letters_of_recent_unicode_versions_split_as_in_the_library(codecs):
+    codec, library = codecs
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x40000))))
+    text = " ".join(f"{each}'s" for each in letters if unicodedata.category(each) == "Cn")
+    (encoded,) = codec.encode([text])
+    assert encoded == np.array(library.encode_ordinary(text), byte_bpe.ID_TYPE).tobytes()
+
+
 def test_encoding_and_decoding_a_table(spark, rows):
     library, path = library_encoding(BYTE_RANKS), vocabulary_path(BYTE_RANKS)
     encoded = byte_bpe.encode(with_clashing_columns(documents(spark, rows)), path)
