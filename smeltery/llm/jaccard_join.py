@@ -38,6 +38,8 @@ _PROFILE = "size bigint, set_hash binary, name bigint, prefix array<bigint>"
 _MARGIN = 32
 # One in so many documents of a tile also goes to a neighbouring tile, to connect the two.
 _ENVOYS = 8
+# A crowd of short texts is spread over this many columns of tiles, even if it would fit in one.
+_COLUMNS = 16
 
 
 @dataclass(frozen=True)
@@ -204,12 +206,13 @@ def _stray_seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
     They form a grid. A member is found in one column of it, and a stray asks in one row.
     """
     weight = F.sum(F.least("size", F.lit(settings.tile_shingles)))
-    groups = members.groupBy("block", "group").agg(weight.alias("weight"))
+    groups = members.groupBy("block", "parts", "group").agg(weight.alias("weight"))
     total, largest = F.sum("weight"), F.max(F.struct("weight", "group"))
+    width = F.greatest(total / settings.tile_shingles, F.least(F.max("parts"), F.lit(_COLUMNS)))
     grids = groups.groupBy("block").agg(
         largest["group"].alias("main"),
         F.ceil((total - largest["weight"]) / settings.tile_shingles).alias("rows"),
-        F.ceil(total / settings.tile_shingles).alias("columns"),
+        F.ceil(width).alias("columns"),
     )
     rows, columns = F.col("rows"), F.col("columns")
     row, column = F.pmod("name", rows), F.pmod("name", columns)
