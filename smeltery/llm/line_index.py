@@ -98,9 +98,24 @@ class LineIndex:
         nothing = Contents(StructType.fromDDL(_REPEAT_COLUMNS))
         return self.store.scan(self.store.tables.get("repeats", nothing))
 
-    def commit(self, repeats: DataFrame) -> None:
-        """Keep the added runs and their batches' ``repeats``, in one step."""
+    @property
+    def last_delivery(self) -> str | None:
+        """The name that the last commit was given."""
+        return self.store.marks.get("delivery")
+
+    def last_repeats(self) -> DataFrame:
+        """The rows that the last commit was given."""
+        return self.store.read("last_repeats")
+
+    def commit(self, delivery: str, repeats: DataFrame) -> None:
+        """Keep the runs that a ``delivery`` added, and its ``repeats``, in one step.
+
+        Each of those rows has a ``line_hash`` and a ``doc_id`` that holds it but doesn't own it.
+        """
         schema = StructType.fromDDL(_RUN_COLUMNS)
         runs = {f"level_{at}": Contents(schema, tuple(own)) for at, own in enumerate(self.levels)}
-        counts = {"repeats": self.store.write_more("repeats", repeats)}
-        self.store.commit(runs | counts, buckets=self.buckets)
+        written = self.store.write("last_repeats", repeats)
+        by_line = self.store.scan(written).groupBy("line_hash")
+        counts = by_line.agg(F.count_distinct("doc_id").alias("repeats"))
+        tables = {"last_repeats": written, "repeats": self.store.write_more("repeats", counts)}
+        self.store.commit(runs | tables, buckets=self.buckets, delivery=delivery)

@@ -58,6 +58,18 @@ def test_a_lasting_index_cleans_later_deliveries(spark, tmp_path):
     assert deliver(3) == bag([(3, "own")])
 
 
+def test_a_delivery_that_is_run_again_is_counted_once(spark, tmp_path):
+    def deliver(rows):
+        index = LineIndex(spark, str(tmp_path))
+        cleaned = drop_repeated_lines(documents(spark, rows), batches=1, index=index)
+        return bag(cleaned.select("doc_id", "text"))
+
+    first = [(1, NOTICE), (2, NOTICE)]
+    assert deliver(first) == deliver(first[::-1]) == bag(first)
+    second = [(3, f"{NOTICE}\nown")]
+    assert deliver(second) == deliver(second) == bag([(3, "own")])
+
+
 def test_runs_are_compacted_and_merged_without_a_shuffle(spark, tmp_path):
     def claims(batch):
         rows = [(bytes([line]), batch) for line in range(10 * batch, 10 * batch + 20)]
