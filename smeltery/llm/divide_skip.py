@@ -61,8 +61,8 @@ class InvertedLists:
                 moving += [heappop(heap)[1:] for _ in range(least - 1 - len(moving))]
                 target = heap[0][0]
 
-    def search(self, query: int, required: np.ndarray, wanted: bytearray) -> Iterator[int]:
-        """The sets marked in ``wanted`` that share their ``required`` overlap with set ``query``.
+    def search(self, query: int, required: np.ndarray, wanted: bytearray) -> Iterator[tuple]:
+        """Each ``wanted`` set that has its ``required`` overlap with ``query``, and that overlap.
 
         DivideSkip sets the query's longest lists aside. A result must be on enough of the short
         ones to make up the rest, so these are merged, and each set that they yield is looked up
@@ -76,8 +76,8 @@ class InvertedLists:
         for found, count in self._merge_skip(lists[divide:], least - divide, wanted):
             sought = long_lists + found
             probed = self._entries.take(np.searchsorted(self._entries, sought), mode="clip")
-            if count + np.count_nonzero(probed == sought) >= required[found]:
-                yield found
+            if (overlap := count + np.count_nonzero(probed == sought)) >= required[found]:
+                yield found, overlap
 
 
 class Tile:
@@ -98,22 +98,33 @@ class Tile:
     def _lists(self) -> InvertedLists:
         return InvertedLists(self._elements, bounds_of(self._sizes))
 
+    def _candidates(self, query: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the sets before ``end``: the overlap that each needs, and whether it may have it."""
+        sizes, share = self._sizes, self._threshold / (1 + self._threshold)
+        together = sizes[:end] + sizes[query]
+        required = -(-together * share.numerator // share.denominator)
+        unlike = np.bitwise_count(self._parities[:, :end] ^ self._parities[:, query, None])
+        apart = np.maximum(unlike.sum(axis=0, dtype=np.int64), abs(sizes[:end] - sizes[query]))
+        return required, together - apart >= 2 * required
+
+    def partners(self, query: int, end: int) -> Iterator[tuple[int, float]]:
+        """Every set before ``end`` that is similar to ``query``, with their Jaccard similarity."""
+        required, within_reach = self._candidates(query, end)
+        if within_reach.any():
+            for found, overlap in self._lists.search(query, required, bytearray(within_reach)):
+                yield found, overlap / (self._sizes[found] + self._sizes[query] - overlap)
+
     def links(self, groups: np.ndarray, queries: Sequence[int]) -> np.ndarray:
         """``groups``, after joining each query's with that of every similar set before it.
 
         A joined group takes the smaller number. Sets that are in one group already are not
         compared, so a tile of near copies costs about one search per set, not one per pair.
         """
-        groups, sizes, share = groups.copy(), self._sizes, self._threshold / (1 + self._threshold)
+        groups = groups.copy()
         for query in queries:
-            together = sizes[:query] + sizes[query]
-            required = -(-together * share.numerator // share.denominator)
-            unlike = np.bitwise_count(self._parities[:, :query] ^ self._parities[:, query, None])
-            gaps = abs(sizes[:query] - sizes[query])
-            apart = np.maximum(unlike.sum(axis=0, dtype=np.int64), gaps)
-            within_reach = together - apart >= 2 * required
+            required, within_reach = self._candidates(query, query)
             wanted = bytearray(within_reach & (groups[:query] != groups[query]))
-            for found in self._lists.search(query, required, wanted) if 1 in wanted else ():
+            for found, _ in self._lists.search(query, required, wanted) if 1 in wanted else ():
                 joined = (groups == groups[found]) | (groups == groups[query])
                 groups[joined] = min(groups[found], groups[query])
                 np.frombuffer(wanted, bool)[joined[:query]] = False

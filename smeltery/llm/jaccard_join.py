@@ -9,6 +9,9 @@ Spark brings together the documents that could be similar, and DivideSkip decide
 3. Blocks are cut into *tiles* of bounded size, and each tile is searched by itself.
 4. That connects most of a large block. Only the *strays* outside its largest group are then
    searched against the rest, so no link between groups is lost, and no task sees a whole block.
+
+:func:`similarity_join` lists the links themselves. It shares the first two steps, and then lets
+every part of a block meet every other.
 """
 
 import math
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +35,7 @@ from smeltery.llm.tasks import map_batches, map_texts, on_all_cores, quoted, sli
 from smeltery.llm.words import as_lists, bounds_of, ranges, run_sums
 from smeltery.operators.components import connected_components
 from smeltery.operators.skew import reshuffled, spread
-from smeltery.runtime import snapshot, snapshot_result
+from smeltery.runtime import scratch_path, scratch_space, snapshot, snapshot_result, stored_at
 
 _PROFILE = "size bigint, set_hash binary, name bigint, prefix array<bigint>"
 # A prefix is longer than it must be by one in so many shingles, and so many more must be shared.
@@ -40,6 +44,7 @@ _MARGIN = 32
 _ENVOYS = 8
 # A crowd of short texts is spread over this many columns of tiles, even if it would fit in one.
 _COLUMNS = 16
+_PAIRS_PER_BATCH = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,23 @@ class JoinSettings:
         return Fraction(self.threshold).limit_denominator(10_000)
 
 
+class Similarities(NamedTuple):
+    """A join in which the documents with equal shingle sets form one class.
+
+    ``documents`` has ``doc_id``, ``n_shingles``, ``class_id`` and ``n_links`` for every row. The
+    class is named by its smallest id, and the links are the other similar rows, copies included.
+    ``pairs`` has ``class_a``, ``class_b`` and ``similarity`` for every two similar classes, the
+    smaller id first.
+    """
+
+    documents: DataFrame
+    pairs: DataFrame
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+
+
 def _profiles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each row's set ``size``, ``set_hash``, ``prefix`` and ``name``.
 
@@ -141,41 +163,73 @@ def _blocks(profiles: DataFrame, copies: DataFrame, ratio: Fraction) -> DataFram
     return members.agg(F.min("doc_id").alias("doc_id"))
 
 
-def _search(docs: DataFrame, seats: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Search tiles, and return pairs of groups, ``a`` and ``b``, that are connected.
+def _seated(docs: DataFrame, seats: DataFrame) -> DataFrame:
+    """The texts of every tile, one tile after another, with those that ask last.
 
     A row of ``seats`` sends a ``doc_id`` of some ``group`` to an array of ``tiles`` of a
     ``block``. Each is a struct of the tile's ``number`` and whether the document ``asks`` there,
     rather than only being found.
     """
-    width, ratio = settings.shingle_words, settings.ratio
+    needed = docs.filter(may_be_among(seats.select("doc_id"), "doc_id")).distinct()
+    placed = seats.join(needed, "doc_id").select("block", "group", "text", F.inline("tiles"))
+    return spread(placed, "block", "number").sortWithinPartitions("block", "number", "asks")
 
-    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+
+def _tiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
+    """For each tile of seated texts: their groups, whether they ask, and their shingle sets."""
+
+    def members() -> Iterator[tuple]:
         for batch in slices(batches):
             shingles, bounds = shingle_sets(batch["text"], width)
             columns = (batch[name].to_pylist() for name in ("block", "number", "group", "asks"))
             yield from zip(*columns, np.split(shingles, bounds[1:-1]))
 
+    for _, tile in groupby(members(), lambda member: member[:2]):
+        yield tuple(zip(*tile))[2:]
+
+
+def _search(docs: DataFrame, seats: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Search tiles, and return pairs of groups, ``a`` and ``b``, that are connected."""
+    width, ratio = settings.shingle_words, settings.ratio
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         pairs = set()
-        for _, members in groupby(seated(batches), lambda member: member[:2]):
-            _, _, groups, asks, sets = zip(*members)
+        for groups, asks, sets in _tiles(batches, width):
             if len(set(groups)) > 1:
                 joined = Tile(sets, ratio).links(np.array(groups), np.flatnonzero(asks).tolist())
                 pairs.update(pair for pair in zip(groups, joined.tolist()) if pair[0] != pair[1])
-            if len(pairs) > 1 << 16:
+            if len(pairs) > _PAIRS_PER_BATCH:
                 yield tuple(zip(*pairs))
                 pairs = set()
         if pairs:
             yield tuple(zip(*pairs))
 
-    needed = docs.filter(may_be_among(seats.select("doc_id"), "doc_id")).distinct()
-    placed = seats.join(needed, "doc_id").select("block", "group", "text", F.inline("tiles"))
-    ordered = spread(placed, "block", "number").sortWithinPartitions("block", "number", "asks")
-    return snapshot(map_batches(ordered, search, "a bigint, b bigint"), "links")
+    return snapshot(map_batches(_seated(docs, seats), search, "a bigint, b bigint"), "links")
+
+
+def _search_pairs(docs: DataFrame, seats: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Search tiles, and return the hashes ``a`` and ``b`` of every two similar sets, once."""
+    width, ratio = settings.shingle_words, settings.ratio
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        pairs = []
+        for _, asks, sets in _tiles(batches, width):
+            tile, hashes = Tile(sets, ratio), [xxhash.xxh3_128_digest(each) for each in sets]
+            silent = asks.count(False)
+            for query in range(silent, len(sets)):
+                for found, similarity in tile.partners(query, silent or query):
+                    pairs.append((*sorted([hashes[query], hashes[found]]), similarity))
+                if len(pairs) > _PAIRS_PER_BATCH:
+                    yield tuple(zip(*pairs))
+                    pairs = []
+        if pairs:
+            yield tuple(zip(*pairs))
 
-def _seat(number: Column, asks: bool) -> Column:
+    found = map_batches(_seated(docs, seats), search, "a binary, b binary, similarity double")
+    return snapshot(found.filter("a != b").distinct(), "pairs")
+
+
+def _seat(number: Column, asks: Column | bool) -> Column:
     return F.struct(number.cast("bigint").alias("number"), F.lit(asks).alias("asks"))
 
 
@@ -223,6 +277,23 @@ def _stray_seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
     return snapshot(seats.withColumn("tiles", tiles), "seats")
 
 
+def _pair_seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A tile for every two parts of a block, in which the later asks, and one for each alone."""
+    count, weight = F.count("*"), F.sum(F.least("size", F.lit(settings.tile_shingles)))
+    crowding = F.least(count / settings.tile_documents, F.lit(_COLUMNS))
+    parts = F.ceil(F.greatest(weight / settings.tile_shingles, crowding))
+    blocks = members.groupBy("block").agg(count.alias("count"), parts.alias("parts"))
+    own = F.pmod("name", "parts")
+
+    def meeting(other: Column) -> Column:
+        number = F.greatest(own, other) * F.col("parts") + F.least(own, other)
+        return _seat(number, own >= other)
+
+    tiles = F.transform(_each(F.col("parts")), meeting)
+    seats = _join(members, blocks.filter("count > 1"), "block")
+    return snapshot(seats.withColumns({"group": F.col("doc_id"), "tiles": tiles}), "seats")
+
+
 def _rooted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the id in ``column`` by the smallest of its component."""
     joined = rows.join(roots, F.col(column) == F.col("node"), "left")
@@ -254,6 +325,57 @@ def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return _rooted(result, "component_id", connected_components(links, "a", "b"))
 
 
+def _similarities(docs: DataFrame, settings: JoinSettings) -> Similarities:
+    profiles = _profiles(docs, settings)
+    blocks = partial(_blocks, profiles, _equal_sets(profiles), settings.ratio)
+    seats = _pair_seats(snapshot_result(docs.sparkSession, blocks, "blocks"), settings)
+    rows = profiles.selectExpr(
+        "doc_id", "size AS n_shingles", "if(size > 0 AND doc_id IS NOT NULL, set_hash, NULL) AS a"
+    )
+    equal = rows.filter("a IS NOT NULL").groupBy("a")
+    classes = snapshot(equal.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
+
+    pairs = _search_pairs(docs, seats, settings)
+    for side in "ab":
+        pairs = _join(pairs, classes.toDF(side, f"class_{side}", f"rows_{side}"), side)
+    pairs = snapshot(pairs, "pairs")
+    ends = pairs.selectExpr("stack(2, a, rows_b, b, rows_a) AS (a, rows)")
+    totals = (
+        classes.unionByName(ends, allowMissingColumns=True)
+        .groupBy("a")
+        .agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
+    )
+    return Similarities(
+        _join(rows, totals, "a", "left").select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("first", "doc_id").alias("class_id"),
+            F.coalesce(F.col("rows") - 1, F.lit(0)).alias("n_links"),
+        ),
+        pairs.select(
+            F.least("class_a", "class_b").alias("class_a"),
+            F.greatest("class_a", "class_b").alias("class_b"),
+            "similarity",
+        ),
+    )
+
+
+def similarity_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Similarities:
+    """Every link between different shingle sets, and each row's class and number of links.
+
+    Similarity is that of :func:`near_duplicate_groups`. Copies are counted, not expanded into
+    pairs. A crowd of different near copies does have quadratically many links, so ask for the
+    groups where they suffice.
+
+    A null or blank text is a class of its own, without links. A row without an id has no link
+    and a null ``class_id``. Rows with one id each count, and one id may name a class for each of
+    its texts. Other columns are ignored. An empty table gives empty results.
+    """
+    paths = [scratch_path(docs.sparkSession, name) for name in Similarities._fields]
+    with scratch_space(docs.sparkSession):
+        return Similarities(*map(stored_at, _similarities(_texts(docs), settings), paths))
+
+
 def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -265,7 +387,7 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     Rows with one id are one document, linked through any of its texts. A row without an id has
     no link and a null ``component_id``. An empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = _texts(docs)
     return snapshot_result(docs.sparkSession, lambda: _groups(texts, settings), "near-duplicates")
 
 

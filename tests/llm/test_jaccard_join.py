@@ -8,7 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from smeltery.llm.divide_skip import InvertedLists, Tile
-from smeltery.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups
+from smeltery.llm.jaccard_join import (
+    JoinSettings,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similarity_join,
+)
 from smeltery.llm.words import bounds_of
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, with_clashing_columns
 from tests.support import bag
@@ -36,6 +41,26 @@ def brute_force(rows, wanted):
     return [(doc_id, len(shingles), label.get(doc_id)) for doc_id, shingles in sets]
 
 
+def brute_force_join(rows, wanted):
+    def similar(x, y):
+        return len(x & y) >= ratio * len(x | y)
+
+    sets = [(doc_id, frozenset(shingle_set(text, wanted.shingle_words))) for doc_id, text in rows]
+    ratio, linkable = wanted.ratio, [(doc_id, x) for doc_id, x in sets if x and doc_id is not None]
+    first = {x: min(doc_id for doc_id, y in linkable if x == y) for _, x in linkable}
+    members = [(doc_id, len(x), doc_id, 0) for doc_id, x in sets if not x or doc_id is None]
+    members += [
+        (doc_id, len(x), first[x], sum(similar(x, y) for _, y in linkable) - 1)
+        for doc_id, x in linkable
+    ]
+    pairs = [
+        (*sorted([first[x], first[y]]), len(x & y) / len(x | y))
+        for x, y in combinations(first, 2)
+        if similar(x, y)
+    ]
+    return members, pairs
+
+
 def edited(chance, words, edits):
     words = list(words)
     for place, word in zip(chance.sample(range(len(words)), edits), made_up_words(chance, edits)):
@@ -67,9 +92,8 @@ def test_search_finds_exactly_the_sets_with_their_overlap(sets, data):
     lists = InvertedLists(elements, bounds_of([len(each) for each in sets]))
     required = np.array([data.draw(st.integers(1, len(sets[0]))) for _ in sets])
     wanted = bytearray([True, *(data.draw(st.booleans()) for _ in sets[1:])])
-    enough = [
-        at for at, each in enumerate(sets) if wanted[at] and len(each & sets[0]) >= required[at]
-    ]
+    overlaps = enumerate(len(each & sets[0]) for each in sets)
+    enough = [(at, overlap) for at, overlap in overlaps if wanted[at] and overlap >= required[at]]
     assert list(lists.search(0, required, wanted)) == enough
 
 
@@ -95,6 +119,20 @@ def test_groups_equal_brute_force_however_the_work_is_cut(spark, wanted):
     assert bag(found) == bag(brute_force(rows, wanted))
 
 
+@pytest.mark.parametrize("wanted", [JoinSettings(), JoinSettings(3, 0.9, tile_shingles=2000)])
+def test_pairs_and_link_counts_equal_brute_force(spark, wanted):
+    rows = tangled_corpus(wanted.shingle_words)
+    found = similarity_join(with_clashing_columns(documents(spark, rows)), wanted)
+    members, pairs = brute_force_join(rows, wanted)
+    assert len(pairs) > 100
+    assert bag(found.pairs) == bag(pairs)
+    assert bag(found.documents) == bag(members)
+
+
+def test_joining_an_empty_table_gives_empty_results(spark):
+    assert [part.count() for part in similarity_join(documents(spark, []))] == [0, 0]
+
+
 def test_dropping_reads_whole_texts_and_includes_the_threshold(spark):
     chance = random.Random(1)
     short, long = made_up_words(chance, 104), made_up_words(chance, 200_000)
