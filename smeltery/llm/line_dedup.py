@@ -1,13 +1,12 @@
 """Removing lines that many documents share, such as menus and licence notices."""
 
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.line_index import LineIndex
-from smeltery.llm.sieve import sparse_join
+from smeltery.llm.sieve import may_be_among, sparse_join
 from smeltery.llm.tasks import on_all_cores, quoted
 from smeltery.runtime import scratch_path, snapshot, snapshot_result
 
@@ -40,23 +39,15 @@ def _batch_limits(rows: DataFrame, batches: int) -> list[int]:
     return sorted(set(rows.agg(F.percentile_approx("doc_id", shares)).first()[0] or []))[:-1]
 
 
-def _fingerprint(sightings: DataFrame) -> str:
-    """A name for a delivery that doesn't depend on how its rows are ordered or divided."""
-    each = F.xxhash64("doc_id", "version", "line_no")
-    # The sum tells apart deliveries whose repeated rows cancel out of the exclusive or.
-    totals = sightings.agg(F.count("*"), F.bit_xor(each), F.try_sum(F.shiftright(each, 32)))
-    return ":".join(map(str, totals.first()))
-
-
 def _unowned(sightings: DataFrame, batches: int, index: LineIndex) -> DataFrame:
     """Add the batches to the index, and return the sightings of lines that others own."""
+    owners = index.owners(sightings)
     # The largest ids go first, so the first claim to a line is also the winning one.
-    granted = []
     for number in reversed(range(batches)):
-        own = sightings.filter(F.col("batch") == number)
-        granted.append(index.add(own.groupBy("line_hash").agg(F.max("doc_id").alias("owner"))))
-    owners = reduce(DataFrame.union, granted).withColumnRenamed("owner", "doc_id")
-    return sightings.drop("batch").join(owners, ["line_hash", "doc_id"], "left_anti")
+        by_line = sightings.filter(F.col("batch") == number).groupBy("line_hash")
+        owners = owners.union(index.add(by_line.agg(F.max("doc_id").alias("owner"))))
+    owned = owners.withColumnRenamed("owner", "doc_id")
+    return sightings.drop("batch").join(owned, ["line_hash", "doc_id"], "left_anti")
 
 
 def _lines_to_drop(
@@ -69,13 +60,18 @@ def _lines_to_drop(
     batch = sum(((F.col("doc_id") > limit).cast("int") for limit in limits), F.lit(0))
     numbered = _sightings(on_all_cores(rows), min_length).withColumn("batch", batch)
     sightings = snapshot(numbered, "sightings", partition_by=["batch"])
-    if (delivery := _fingerprint(sightings)) != index.last_delivery:
-        index.commit(delivery, _unowned(sightings, len(limits) + 1, index))
-
-    holders = index.repeats().groupBy("line_hash").agg((F.sum("repeats") + 1).alias("holders"))
+    has_history = bool(index.runs)
+    unowned = snapshot(_unowned(sightings, len(limits) + 1, index), "unowned")
+    index.commit(unowned)
+
+    repeats = index.repeats()
+    if has_history:
+        # Of all earlier repeats, only those of this delivery's lines need to be shuffled.
+        repeats = repeats.filter(may_be_among(unowned.select("line_hash").distinct(), "line_hash"))
+    holders = repeats.groupBy("line_hash").agg((F.count_distinct("doc_id") + 1).alias("holders"))
     # Stored, this side is shuffled afresh, which lets adaptive execution split a hot line.
     common = snapshot(holders.filter(F.col("holders") >= min_documents), "common")
-    dropped = index.last_repeats().join(common, "line_hash", "left_semi")
+    dropped = unowned.join(common, "line_hash", "left_semi")
     return dropped.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("dropped"))
 
 
@@ -94,8 +90,8 @@ def drop_repeated_lines(
 
     The documents enter a :class:`LineIndex` in ``batches`` ranges of ids. Pass a lasting
     ``index`` to clean a new delivery against earlier ones, whose documents keep the lines that
-    they own. The index knows its last delivery by content, so a job that failed before it stored
-    its result can be run again. Only hashes, and the texts that lose a line, are shuffled.
+    they own. A document counts once however often it comes, so any delivery, or part of one, can
+    be run again. Only hashes, and the texts that lose a line, are shuffled.
 
     A null or empty text is one empty line, and comes back as it was. Rows with one id count as
     one document. A row without an id is neither counted nor changed. Columns named like the two

@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.runtime import shuffle_partitions
+from smeltery.runtime import shuffle_partitions, small_frame
 from smeltery.session import default_settings
 from smeltery.sources.store import Contents, TableStore
 
 _RUN_COLUMNS = "line_hash binary, owner bigint"
-_REPEAT_COLUMNS = "line_hash binary, repeats bigint"
+_REPEAT_COLUMNS = "line_hash binary, doc_id bigint"
 # With one file per bucket, this lets a merge join take a run in its stored order.
 _TRUST_STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class LineIndex:
-    """For each line hash, the document that owns it and how many others have repeated it.
+    """For each line hash, the document that owns it and the others that have repeated it.
 
     A run is a Parquet table, bucketed and sorted by hash, so a batch is merged against it
     without shuffling or sorting it again. Each batch adds a run to level 0. When a level has
@@ -71,9 +71,21 @@ class LineIndex:
             )
             return self.spark.table(name)
 
+    @property
+    def runs(self) -> list[str]:
+        """The runs of all levels, the oldest first."""
+        return [run for level in reversed(self.levels) for run in level]
+
+    def owners(self, lines: DataFrame) -> DataFrame:
+        """The ``line_hash`` and ``owner`` of those ``lines`` that are in a run, once each."""
+        hashes = lines.select("line_hash").distinct()
+        found = (hashes.join(self.read(run).hint("merge"), "line_hash") for run in self.runs)
+        nothing = small_frame(self.spark, [], StructType.fromDDL(_RUN_COLUMNS))
+        return reduce(DataFrame.union, found, nothing)
+
     def unseen(self, claims: DataFrame) -> DataFrame:
         """The rows whose ``line_hash`` is in no run."""
-        for run in (run for level in reversed(self.levels) for run in level):
+        for run in self.runs:
             claims = claims.join(self.read(run).hint("merge"), "line_hash", "left_anti")
         return claims
 
@@ -94,28 +106,16 @@ class LineIndex:
             self.levels[level] = []
 
     def repeats(self) -> DataFrame:
-        """The committed ``repeats`` by ``line_hash``. A hash may have several rows, to be added."""
+        """Each committed ``line_hash`` and ``doc_id`` of a repeat, as often as it was seen."""
         nothing = Contents(StructType.fromDDL(_REPEAT_COLUMNS))
         return self.store.scan(self.store.tables.get("repeats", nothing))
 
-    @property
-    def last_delivery(self) -> str | None:
-        """The name that the last commit was given."""
-        return self.store.marks.get("delivery")
-
-    def last_repeats(self) -> DataFrame:
-        """The rows that the last commit was given."""
-        return self.store.read("last_repeats")
-
-    def commit(self, delivery: str, repeats: DataFrame) -> None:
-        """Keep the runs that a ``delivery`` added, and its ``repeats``, in one step.
+    def commit(self, repeats: DataFrame) -> None:
+        """Keep the runs that a delivery added, and its ``repeats``, in one step.
 
         Each of those rows has a ``line_hash`` and a ``doc_id`` that holds it but doesn't own it.
         """
         schema = StructType.fromDDL(_RUN_COLUMNS)
         runs = {f"level_{at}": Contents(schema, tuple(own)) for at, own in enumerate(self.levels)}
-        written = self.store.write("last_repeats", repeats)
-        by_line = self.store.scan(written).groupBy("line_hash")
-        counts = by_line.agg(F.count_distinct("doc_id").alias("repeats"))
-        tables = {"last_repeats": written, "repeats": self.store.write_more("repeats", counts)}
-        self.store.commit(runs | tables, buckets=self.buckets, delivery=delivery)
+        written = self.store.write_more("repeats", repeats.select("line_hash", "doc_id"))
+        self.store.commit(runs | {"repeats": written}, buckets=self.buckets)

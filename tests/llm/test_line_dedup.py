@@ -48,28 +48,37 @@ def test_lines_equal_brute_force_in_any_number_of_batches(spark, batches):
     assert bag(cleaned.filter("lines = 'extra'").select(COLUMNS)) == bag(brute_force(rows))
 
 
-def test_a_lasting_index_cleans_later_deliveries(spark, tmp_path):
-    def deliver(*ids):
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Clean some rows against an index that lasts for the test."""
+
+    def clean(rows):
         index = LineIndex(spark, str(tmp_path / "an index"))
-        docs = documents(spark, [(doc_id, f"{NOTICE}\nown") for doc_id in ids])
-        return bag(drop_repeated_lines(docs, batches=1, index=index).select("doc_id", "text"))
+        cleaned = drop_repeated_lines(documents(spark, rows), batches=1, index=index)
+        return bag(cleaned.select("doc_id", "text"))
 
-    assert deliver(1, 2) == bag([(1, f"{NOTICE}\nown"), (2, f"{NOTICE}\nown")])
-    assert deliver(3) == bag([(3, "own")])
+    return clean
 
 
-def test_a_delivery_that_is_run_again_is_counted_once(spark, tmp_path):
-    def deliver(rows):
-        index = LineIndex(spark, str(tmp_path))
-        cleaned = drop_repeated_lines(documents(spark, rows), batches=1, index=index)
-        return bag(cleaned.select("doc_id", "text"))
+def test_a_lasting_index_cleans_later_deliveries(deliver):
+    first = [(1, f"{NOTICE}\nown"), (2, f"{NOTICE}\nown")]
+    assert deliver(first) == bag(first)
+    assert deliver([(3, f"{NOTICE}\nown")]) == bag([(3, "own")])
+
 
+def test_a_delivery_that_is_run_again_is_counted_once(deliver):
     first = [(1, NOTICE), (2, NOTICE)]
     assert deliver(first) == deliver(first[::-1]) == bag(first)
     second = [(3, f"{NOTICE}\nown")]
     assert deliver(second) == deliver(second) == bag([(3, "own")])
 
 
+def test_a_document_that_comes_again_among_others_counts_once_and_keeps_its_lines(deliver):
+    deliver([(1, NOTICE), (2, NOTICE)])
+    assert deliver([(1, NOTICE), (5, "new")]) == bag([(1, NOTICE), (5, "new")])
+    assert deliver([(2, NOTICE), (3, NOTICE)]) == bag([(2, NOTICE), (3, "")])
+
+
 def test_runs_are_compacted_and_merged_without_a_shuffle(spark, tmp_path):
     def claims(batch):
         rows = [(bytes([line]), batch) for line in range(10 * batch, 10 * batch + 20)]
