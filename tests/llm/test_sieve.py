@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.llm.sieve import may_be_among, sparse_join
-from tests.support import bag
+from smeltery.runtime import snapshot
+from tests.support import bag, final_plan
 
 
 @pytest.mark.parametrize("max_words, most", [(1 << 20, 1400), (40, 20_000), (1, 20_000)])
@@ -13,6 +14,12 @@ def test_no_key_is_lost_however_full_the_filter(spark, max_words, most):
     assert passed.count() <= most
 
 
+def test_rows_are_sieved_in_the_scan_without_python(spark):
+    rows = snapshot(spark.range(1000))
+    plan = final_plan(rows.filter(may_be_among(rows.filter("id < 10"), "id")))
+    assert "Python" not in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 @pytest.mark.parametrize("verdict_count", [0, 30])
 def test_sparse_join_equals_a_plain_one(spark, how, verdict_count):
