@@ -9,9 +9,9 @@ from smeltery.operators.joins import join_groups
 from smeltery.operators.numbering import surrogate_key
 from smeltery.operators.pairs import frequent_pairs
 from smeltery.operators.rows import drop_null_keys, project, union_all
-from smeltery.operators.skew import repeat_rows
+from smeltery.operators.skew import deal, find_crowds, repeat_rows
 from smeltery.plans.gold import Star
-from smeltery.runtime import in_parallel, snapshot
+from smeltery.runtime import snapshot
 
 MIN_SHARED_ORDERS = 3
 
@@ -22,9 +22,14 @@ SMOOTHING_ORDERS = 10
 class _Baskets:
     """The distinct products of each order."""
 
-    def __init__(self, lines: DataFrame, order: str, product: str):
-        keyed = drop_null_keys(lines, [order, product])
-        self.items = snapshot(project(keyed, basket=order, product=match_key(product)).distinct())
+    def __init__(self, lines: DataFrame, order: str, product: Column):
+        items = drop_null_keys(project(lines, basket=order, product=product), ["basket", "product"])
+        # Side by side, the rows of a basket compress well, on storage and in later shuffles.
+        # Only a catch-all order is divided, by product.
+        (crowds,) = find_crowds(items, ["basket"])
+        share = {"_share": F.when(crowds.hold("basket"), F.hash("product"))} if crowds else {}
+        distinct = items.withColumns(share).repartition("basket", *share).distinct().drop("_share")
+        self.items = snapshot(distinct.sortWithinPartitions("basket"))
 
     def count(self) -> Column:
         return self.items.agg(F.count_distinct("basket")).scalar()
@@ -45,11 +50,11 @@ class _Baskets:
 
 def bought_together(sales: DataFrame, at_least: int = MIN_SHARED_ORDERS) -> DataFrame:
     """Product pairs that share ``at_least`` orders, and their ``lift`` over chance."""
-    return _Baskets(sales, "sls_ord_num", "sls_prd_key").pairs(at_least)
+    return _Baskets(sales, "sls_ord_num", match_key("sls_prd_key")).pairs(at_least)
 
 
 def _rules(baskets: _Baskets) -> DataFrame:
-    """The chance (``score``) that an order with product ``because_of`` also has ``product_number``.
+    """The chance (``score``) that an order with product ``because_of`` also has ``product``.
 
     Two products make a rule if they share :data:`MIN_SHARED_ORDERS` orders, and more than they
     would by chance. A null ``because_of`` stands for any order, and so gives plain popularity.
@@ -58,66 +63,130 @@ def _rules(baskets: _Baskets) -> DataFrame:
     directions = (
         F.struct(
             F.col(f"product_{given}").alias("because_of"),
-            F.col(f"product_{other}").alias("product_number"),
+            F.col(f"product_{other}").alias("product"),
             (F.col("shared_orders") / (F.col(f"orders_{given}") + SMOOTHING_ORDERS)).alias("score"),
         )
         for given, other in ("ab", "ba")
     )
-    popular = baskets.per_product("product_number", "orders").select(
-        "product_number", (F.col("orders") / (baskets.count() + SMOOTHING_ORDERS)).alias("score")
+    popular = baskets.per_product("product", "orders").select(
+        "product", (F.col("orders") / (baskets.count() + SMOOTHING_ORDERS)).alias("score")
     )
     return union_all([pairs.select(F.inline(F.array(*directions))), popular])
 
 
-def recommend_products(star: Star, limit: int = 5) -> DataFrame:
-    """The ``limit`` best products for each customer, of those they have not bought.
-
-    A product scores as its strongest rule from something the customer owns, named in
-    ``because_of``, or else by its popularity. A customer who owns ``n`` products can exclude at
-    most ``n`` rules of any list, so reading ``limit + n`` deep gives the exact best ones.
+def _purchases(star: Star) -> tuple[DataFrame, DataFrame]:
+    """The order lines with an integer for their ``product``, and the ``number`` of each integer.
 
-    A rule needs :data:`MIN_SHARED_ORDERS` shared orders and a lift above 1. Every rule counts,
-    however weak.
+    Dimension rows that share a product number all go by the smallest of their keys.
     """
-    lines = star.sales_with("customer_id", "product_number")
-    purchases = project(
-        drop_null_keys(lines, ["customer_id", "product_number"]),
-        customer_id="customer_id",
-        product_number=match_key("product_number"),
+    listed = project(star.products, product_key="product_key", number=match_key("product_number"))
+    numbers = snapshot(listed.groupBy("number").agg(F.min("product_key").alias("product")))
+    aliases = join_groups(listed, numbers, ["number"]).filter("product_key != product")
+    lines = drop_null_keys(star.sales_with("customer_id", "product_number"), ["product_number"])
+    purchases = lines.join(snapshot(aliases.drop("number")), "product_key", "left").select(
+        "order_number", "customer_id", F.coalesce("product", "product_key").alias("product")
     )
+    return snapshot(purchases), numbers
+
 
-    def ranked_rules() -> DataFrame:
-        """The rules numbered list by list (``place``), each list from its strongest rule."""
-        rules = _rules(_Baskets(lines, "order_number", "product_number"))
-        weighed = rules.withColumn("weakness", -F.col("score")).drop("score")
-        return surrogate_key(weighed, ["because_of", "weakness", "product_number"], "place")
+def _ranked_rules(baskets: _Baskets, numbers: DataFrame) -> DataFrame:
+    """The rules with their product numbers, numbered from the strongest in ``rule``."""
+    rules = _rules(baskets).withColumnRenamed("because_of", "given")
+    for key, name in (("product", "product_number"), ("given", "because_of")):
+        names = project(numbers, **{key: "product", name: "number"})
+        rules = join_groups(rules, names, [key], "left")
+    weighed = rules.withColumn("weakness", -F.col("score")).drop("score")
+    ranked = surrogate_key(weighed, ["weakness", "product_number", "because_of"], "rule")
+    return ranked.withColumn("score", -F.col("weakness"))
 
-    rules, owned = in_parallel(
-        lines.sparkSession, ranked_rules, lambda: snapshot(purchases.distinct())
+
+def _shortlists(reasons: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
+    """Each customer's ``best`` offers among the first ``limit`` rules of each of their lists.
+
+    A list stays ``open`` if its next rule could displace one of them. Only a customer with such
+    a list keeps the products that they have ``owned``.
+    """
+    first_rules = top_per_key(rules, ["given"], ["rule"], limit + 1, "step")
+    heads = first_rules.groupBy("given").agg(
+        F.collect_list(F.when(F.col("step") <= limit, F.struct("rule", "product"))).alias("head"),
+        F.max(F.when(F.col("step") > limit, F.col("rule"))).alias("next_rule"),
     )
-    lists = rules.groupBy("because_of").agg(F.min("place").alias("top"), F.count("*").alias("size"))
-    reasons = union_all(
-        [
-            owned.withColumnRenamed("product_number", "because_of"),
-            star.customers.select("customer_id").distinct(),
-        ]
+    heads = heads.selectExpr("given", "head.rule", "head.product", "next_rule")
+    read = deal(join_groups(reasons, heads, ["given"], "left"), reasons.count(), "customer_id")
+    unread = F.when(F.isnotnull("next_rule"), F.struct("given", "next_rule"))
+    gathered = read.groupBy("customer_id").agg(
+        F.collect_set("given").alias("owned"),
+        F.sort_array(F.flatten(F.collect_list(F.arrays_zip("rule", "product")))).alias("offers"),
+        F.collect_set(unread).alias("unread"),
     )
+    lacking = f"slice(array_except(offers.product, owned), 1, {limit})"
+    best = f"transform({lacking}, one -> offers[int(array_position(offers.product, one)) - 1])"
+    return (
+        gathered.withColumn("best", F.expr(best))
+        .withColumn("bar", F.get("best", limit - 1)["rule"])
+        .withColumn("open", F.expr("filter(unread, it -> bar IS NULL OR it.next_rule < bar).given"))
+        .selectExpr("customer_id", "best", "open", "IF(size(open) > 0, owned, NULL) AS owned")
+    )
+
+
+def _deep_offers(reasons: DataFrame, owned: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
+    """Every rule of the customers' lists that can be among their ``limit`` best.
+
+    A customer who owns ``n`` products can exclude at most ``n`` rules of any list, so reading
+    ``limit + n`` deep is enough.
+    """
+    lists = rules.groupBy("given").agg(F.min("place").alias("top"), F.count("*").alias("size"))
     owns = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
-    listed = join_groups(reasons, lists, ["because_of"])
+    listed = join_groups(reasons, lists, ["given"])
     reads = join_groups(listed, owns, ["customer_id"], "left").selectExpr(
         "customer_id", "top", f"least(size, {limit} + coalesce(owns, 0)) AS depth"
     )
     places = repeat_rows(reads, "depth", "step").selectExpr("customer_id", "top + step AS place")
+    return join_groups(places, rules, ["place"]).select("customer_id", "rule", "product")
 
-    # Owning a product acts as a rule of null weakness, which sorts before every offer of it.
-    offers = join_groups(places, rules, ["place"]).drop("place")
-    strongest = (
-        union_all([offers, owned])
-        .groupBy("customer_id", "product_number")
-        .agg(F.min(F.struct("weakness", "because_of")).alias("rule"))
-        .selectExpr("customer_id", "product_number", "-rule.weakness AS score", "rule.because_of")
-        .filter("score IS NOT NULL")
+
+def recommend_products(star: Star, limit: int = 5) -> DataFrame:
+    """The ``limit`` best products for each customer, of those they have not bought.
+
+    A product scores as its strongest rule from something the customer owns, named in
+    ``because_of``, or else by its popularity. The first rules of each list settle most
+    customers. A list is read deeper wherever that could change the result, which is therefore
+    exact. A catch-all account is never gathered in one task: all its lists are read deep.
+
+    A rule needs :data:`MIN_SHARED_ORDERS` shared orders and a lift above 1. Every rule counts,
+    however weak.
+    """
+    purchases, numbers = _purchases(star)
+    ranked = _ranked_rules(_Baskets(purchases, "order_number", F.col("product")), numbers)
+    # The rules that start from one given product form a list, and take consecutive places.
+    rules = surrogate_key(ranked.select("given", "rule", "product"), ["given", "rule"], "place")
+    bought = drop_null_keys(purchases, ["customer_id"])
+    reasons = union_all(
+        [bought.selectExpr("customer_id", "product AS given"), star.customers.select("customer_id")]
+    )
+    (crowds,) = find_crowds(reasons, ["customer_id"])
+    is_catch_all = crowds.hold("customer_id")
+    catch_all = reasons.filter(is_catch_all).distinct()
+    shortlists = snapshot(_shortlists(reasons.filter(~is_catch_all), rules, limit))
+    unsettled = shortlists.filter("size(open) > 0")
+
+    def with_catch_all(products: str) -> DataFrame:
+        return catch_all.union(unsettled.select("customer_id", F.explode(products)))
+
+    owned = with_catch_all("owned").filter("given IS NOT NULL").toDF("customer_id", "product")
+    # Owning a product acts as rule 0, which comes before every offer of it.
+    offers = [
+        owned.withColumn("rule", F.lit(0)),
+        unsettled.select("customer_id", F.inline("best")),
+        _deep_offers(with_catch_all("open"), owned, rules, limit),
+    ]
+    strongest = union_all(offers).groupBy("customer_id", "product").agg(F.min("rule").alias("rule"))
+    lacking = strongest.filter("rule > 0").drop("product")
+    settled = (
+        shortlists.filter("size(open) = 0")
+        .selectExpr("customer_id", "posexplode(best.rule) AS (step, rule)")
+        .selectExpr("customer_id", "step + 1 AS rank", "rule")
     )
-    by_score = [F.desc("score"), "product_number"]
-    best = top_per_key(strongest, ["customer_id"], by_score, limit, "rank")
-    return best.select("customer_id", "rank", "product_number", "score", "because_of")
+    best = settled.unionByName(top_per_key(lacking, ["customer_id"], ["rule"], limit, "rank"))
+    named = join_groups(best, ranked, ["rule"])
+    return named.select("customer_id", "rank", "product_number", "score", "because_of")

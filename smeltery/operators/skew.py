@@ -1,5 +1,8 @@
 """Building blocks that keep a hot key, or a flood of identical rows, out of a single task."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +12,11 @@ from smeltery.runtime import shuffle_partitions
 SALTS = 1024
 ROWS_PER_CHUNK = 1 << 16
 BROADCAST_ROWS = 1_000_000
+ROWS_PER_TASK = 500_000
 
 # A key is hot above this many rows.
 HOT_KEY_ROWS = 250_000
+MAX_CROWDS = 1000
 
 
 def salt() -> Column:
@@ -38,6 +43,45 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame:
     return counts.select(key, F.ceil(F.col("count") / HOT_KEY_ROWS).alias("shares"))
 
 
+@dataclass(frozen=True)
+class Crowds:
+    """The hashes of a key's hot values, and how many ``shares`` the hottest of them needs.
+
+    They only choose the way that a row takes, so no result depends on them.
+    """
+
+    hashes: tuple[int, ...] = ()
+    shares: int = 1
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def hold(self, *key: ColumnOrName) -> Column:
+        """Whether ``key``, which must have the types that were counted, is hot. Never null."""
+        return F.xxhash64(*key).isin(*self.hashes) if self else F.lit(False)
+
+
+NO_CROWDS = Crowds()
+
+
+def find_crowds(df: DataFrame, *keys: Sequence[ColumnOrName]) -> list[Crowds]:
+    """The crowds under each of ``keys``, from one pass that shuffles only bounded sketches."""
+    if df.isStreaming or not keys:
+        return [NO_CROWDS] * len(keys)
+    tops = (F.call_function("approx_top_k", F.xxhash64(*key), F.lit(MAX_CROWDS)) for key in keys)
+    found = []
+    for top in df.agg(*tops).first():
+        hot = {hashed: rows for hashed, rows in top or () if rows > HOT_KEY_ROWS}
+        shares = max(hot.values(), default=0) // HOT_KEY_ROWS + 1
+        found.append(Crowds(tuple(hot), min(shares, SALTS)))
+    return found
+
+
+def deal(df: DataFrame, rows: int, *by: ColumnOrName) -> DataFrame:
+    """Distribute what amounts to ``rows`` rows over tasks that grow in number and not in size."""
+    return df.repartition(max(shuffle_partitions(df.sparkSession), rows // ROWS_PER_TASK), *by)
+
+
 def spread(df: DataFrame, *by: ColumnOrName) -> DataFrame:
     """Distribute a few rows that are about to multiply over all shuffle partitions.
 
