@@ -116,3 +116,10 @@ def test_the_source_suite_reads_the_order_lines_three_times(spark, configure, sm
 def test_gold_checks_join_the_fact_only_to_build_it(spark, configure, small_folder, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert final_plan(query(spark, small_folder)).count("Join") == 2
+
+
+def test_the_fact_takes_product_numbers_through_one_shuffle_only(spark, configure, awkward_folder):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(layers.fact_sales(spark, awkward_folder))
+    last_join, first_join = (line for line in plan.splitlines() if "Join" in line)
+    assert "sls_prd_key" in first_join and "sls_cust_id" in last_join
