@@ -2,7 +2,9 @@
 
 Business keys that are text match ignoring case and trailing spaces, and null matches nothing.
 Spark broadcasts the other side if its measured size allows. Otherwise both sides are shuffled
-in a way that lets adaptive execution split the partition of a hot key.
+in a way that lets adaptive execution split the partition of a hot key. It does so only past a
+compressed size that takes gigabytes to sort, so a join can also be told the ``crowds`` of its
+child table (see :func:`key_crowds`), and then divides those keys itself.
 """
 
 from collections.abc import Sequence
@@ -14,7 +16,15 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.logic import all_of
 from smeltery.functions.text import match_key
-from smeltery.operators.skew import hot_keys, reshuffled, spread
+from smeltery.operators.skew import (
+    NO_CROWDS,
+    Crowds,
+    find_crowds,
+    hot_keys,
+    reshuffled,
+    salt,
+    spread,
+)
 from smeltery.runtime import in_parallel, snapshot
 from smeltery.schemas import TEXT
 
@@ -35,6 +45,11 @@ def business_key(df: DataFrame, key: str) -> Column:
     return match_key(key) if df.schema[key].dataType == TEXT else F.col(key)
 
 
+def key_crowds(df: DataFrame, *keys: str) -> list[Crowds]:
+    """The hot values of each business key. This reads ``df``, so ask before joining it."""
+    return find_crowds(df, *([business_key(df, key)] for key in keys))
+
+
 def _keyed(parent: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
     rows = parent.filter(F.isnotnull(key))
     return rows.select(business_key(parent, key).alias(_PARENT_KEY), *columns)
@@ -45,8 +60,19 @@ def _unpinned(joined: DataFrame, keys: Sequence[str]) -> DataFrame:
     return joined.withColumns({key: reshuffled(key) for key in keys})
 
 
-def _join(df: DataFrame, key: str, keyed: DataFrame, how: str) -> DataFrame:
-    return _unpinned(df.join(keyed, business_key(df, key) == reshuffled(_PARENT_KEY), how), [key])
+def _join(
+    df: DataFrame, key: str, keyed: DataFrame, how: str, crowds: Crowds = NO_CROWDS
+) -> DataFrame:
+    """The rows of a crowd are divided into lanes, and their parent rows go to every lane."""
+    own = business_key(df, key)
+    same = own == reshuffled(_PARENT_KEY)
+    # Equal values of different types have different hashes.
+    if crowds and df.schema[key].dataType == keyed.schema[_PARENT_KEY].dataType:
+        last_lane = F.when(crowds.hold(_PARENT_KEY), crowds.shares - 1).otherwise(0)
+        keyed = keyed.withColumn("_parent_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        df = df.withColumn("_lane", F.when(crowds.hold(own), salt() % crowds.shares).otherwise(0))
+        same &= F.col("_lane") == F.col("_parent_lane")
+    return _unpinned(df.join(keyed, same, how), [key]).drop("_lane", "_parent_lane")
 
 
 class _Parent:
@@ -128,10 +154,15 @@ def unmatched(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> Da
 
 
 def flag_unmatched(
-    df: DataFrame, key: str, parent: DataFrame, parent_key: str, name: str
+    df: DataFrame,
+    key: str,
+    parent: DataFrame,
+    parent_key: str,
+    name: str,
+    crowds: Crowds = NO_CROWDS,
 ) -> DataFrame:
     """Add a boolean column ``name`` that is true on the rows which :func:`unmatched` keeps."""
-    joined = _join(df, key, _keyed(parent, parent_key).distinct(), "left")
+    joined = _join(df, key, _keyed(parent, parent_key).distinct(), "left", crowds)
     return joined.select(*df.columns, F.isnull(_PARENT_KEY).alias(name))
 
 

@@ -12,7 +12,7 @@ from smeltery.functions.measures import inconsistent_measures
 from smeltery.functions.text import match_key
 from smeltery.operators.checks import count_by
 from smeltery.operators.history import latest_per_key
-from smeltery.operators.joins import flag_unmatched, lookup
+from smeltery.operators.joins import flag_unmatched, key_crowds, lookup
 from smeltery.operators.rows import (
     conform,
     drop_null_keys,
@@ -87,8 +87,10 @@ def _store_apart(store: TableStore, df: DataFrame, faults: str, sound: str, faul
 def quarantine_sales(store: TableStore, silver: Tables) -> DataFrame:
     """Store faultless lines as trusted, and return the others with all their ``reasons``."""
     lines = silver.sales.drop(LOAD_TIME)
-    flagged = flag_unmatched(lines, "sls_prd_key", silver.products, "prd_key", "no_product")
-    flagged = flag_unmatched(flagged, "sls_cust_id", silver.customers, "cst_id", "no_customer")
+    sellers, buyers = key_crowds(lines, "sls_prd_key", "sls_cust_id")
+    products, customers = silver.products, silver.customers
+    flagged = flag_unmatched(lines, "sls_prd_key", products, "prd_key", "no_product", sellers)
+    flagged = flag_unmatched(flagged, "sls_cust_id", customers, "cst_id", "no_customer", buyers)
     faults = {
         "date_missing": any_of(map(F.isnull, SALES_DATES)),
         "date_order": out_of_order(SALES_DATES),

@@ -9,7 +9,7 @@ from smeltery import schemas
 from smeltery.functions.logic import total
 from smeltery.functions.text import match_key, split_key
 from smeltery.operators import checks
-from smeltery.operators.joins import Link, flag_unmatched, join_groups
+from smeltery.operators.joins import Link, flag_unmatched, join_groups, key_crowds
 from smeltery.operators.profiles import exact_medians
 from smeltery.operators.rows import (
     drop_null_keys,
@@ -221,8 +221,10 @@ def flag_fact_keys(star: Star) -> DataFrame:
     if star.just_built:
         lost = {"no_customer": F.isnull("customer_key"), "no_product": F.isnull("product_key")}
         return star.sales.withColumns(lost)
-    rows = flag_unmatched(star.sales, "customer_key", star.customers, "customer_key", "no_customer")
-    return flag_unmatched(rows, "product_key", star.products, "product_key", "no_product")
+    lines, customers = star.sales, star.customers
+    buyers, sellers = key_crowds(lines, "customer_key", "product_key")
+    rows = flag_unmatched(lines, "customer_key", customers, "customer_key", "no_customer", buyers)
+    return flag_unmatched(rows, "product_key", star.products, "product_key", "no_product", sellers)
 
 
 def fact_keys(star: Star) -> DataFrame:

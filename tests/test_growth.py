@@ -6,10 +6,11 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 
 from smeltery.operators import skew
-from smeltery.queries import models
+from smeltery.queries import models, quality
 from tests.support import bag, expected, write_tables
 
 START = datetime(2022, 1, 1)
@@ -79,3 +80,41 @@ def test_recommendations_reach_past_owned_products(spark, tmp_path, monkeypatch,
     folder = shop(tmp_path, lines, customers=50, products=40)
     wanted = bag(expected(folder, "exhaustive_recommendations"))
     assert wanted and bag(models.recommend_products(spark, folder)) == wanted
+
+
+LINES = 12_000
+
+
+@pytest.fixture
+def walk_in_shop(tmp_path, configure, monkeypatch) -> str:
+    """A large shop in miniature: half of its lines are one account's, and nothing is broadcast."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 250)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.maxPartitionBytes": "16k",
+        }
+    )
+    lines = [
+        (f"ON{n // 3}" if n % 11 else None, n % 211, [0, n % 1009, 0, n % 997 or None][n % 4])
+        for n in range(LINES)
+    ]
+    folder = shop(tmp_path, lines, customers=1000, products=205)
+    path = f"{folder}/crm_sales_details.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=250)
+    return folder
+
+
+def stages_of(spark, folder: str, query: Callable) -> list[Stage]:
+    """The stages of a query, whose rows are checked against its SQL."""
+    found, stages = measured(spark, lambda: bag(query(spark, folder)))
+    assert found and found == bag(expected(folder, query.__name__))
+    return stages
+
+
+def test_the_quarantine_divides_a_walk_in_account(spark, walk_in_shop):
+    stages = stages_of(spark, walk_in_shop, quality.quarantine_sales)
+    assert max(stage.most_rows_in_a_task for stage in stages) < LINES / 3
