@@ -16,6 +16,7 @@ from smeltery.operators.history import top_per_key
 from smeltery.operators.joins import join_groups
 from smeltery.operators.numbering import running_totals
 from smeltery.operators.rows import drop_null_keys, project, union_all
+from smeltery.operators.summaries import summarize
 from smeltery.plans.gold import Star
 from smeltery.plans.sales import with_product_version
 from smeltery.runtime import snapshot
@@ -28,6 +29,8 @@ AMOUNT_BY_LINE = {
     "unknown_amount": UNKNOWN,
 }
 
+_UNITS_AND_MONEY = {name: (total, name) for name in ("quantity", "sales_amount")}
+
 
 def _totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
@@ -66,10 +69,11 @@ def product_report(star: Star) -> DataFrame:
 
     Products with equal revenue share both, so the running totals go over distinct amounts.
     """
-    sold = star.sales.groupBy("product_key").agg(
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        *_totals("quantity", "sales_amount"),
+    sold = summarize(
+        star.sales,
+        "product_key",
+        {"order_count": "order_number", "customer_count": "customer_key"},
+        **_UNITS_AND_MONEY,
     )
     listed = star.products.select("product_key", "product_number", "category")
     products = snapshot(listed.join(sold, "product_key", "left").fillna(0, sold.columns[1:]))

@@ -85,14 +85,14 @@ class _Parent:
         hot = hot_keys(self._rows, _PARENT_KEY).withColumnRenamed("shares", "_shares")
         self._hot = None if few_matches or hot.isEmpty() else snapshot(hot, "hot-keys")
 
-    def added_to(self, df: DataFrame, key: str) -> DataFrame:
+    def added_to(self, df: DataFrame, key: str, crowds: Crowds = NO_CROWDS) -> DataFrame:
         if self._hot is None:
-            return _join(df, key, self._rows, "left").drop(_PARENT_KEY)
-        children = _join(df, key, self._hot, "left")
+            return _join(df, key, self._rows, "left", crowds).drop(_PARENT_KEY)
+        children = _join(df, key, self._hot, "left", crowds)
         parents = self._rows.join(self._hot, _PARENT_KEY, "left")
         is_hot, by_share = F.isnotnull("_shares"), [_PARENT_KEY, "_share"]
         ordinary = children.filter(~is_hot).select(*df.columns)
-        cold = _join(ordinary, key, parents.filter(~is_hot), "left")
+        cold = _join(ordinary, key, parents.filter(~is_hot), "left", crowds)
 
         # Identical rows can only be dealt out in turn. Storing them fixes whose turn it was.
         turn = F.monotonically_increasing_id() % F.col("_shares")
@@ -106,11 +106,13 @@ class _Parent:
 
 
 def _look_up_all(
-    df: DataFrame, lookups: Sequence[tuple[str, DataFrame, str, Sequence[str]]]
+    df: DataFrame,
+    lookups: Sequence[tuple[str, DataFrame, str, Sequence[str]]],
+    crowds: Sequence[Crowds],
 ) -> DataFrame:
     parents = in_parallel(df.sparkSession, *(partial(_Parent, *parent) for _, *parent in lookups))
-    for (key, *_), parent in zip(lookups, parents, strict=True):
-        df = parent.added_to(df, key)
+    for (key, *_), parent, own in zip(lookups, parents, crowds, strict=True):
+        df = parent.added_to(df, key, own)
     return df
 
 
@@ -121,6 +123,7 @@ def lookup(
     parent_key: str,
     columns: Sequence[str],
     few_matches: bool = False,
+    crowds: Crowds = NO_CROWDS,
 ) -> DataFrame:
     """Add ``columns`` from the matching parent rows.
 
@@ -130,14 +133,14 @@ def lookup(
     hot in the parent are divided into shares here, and its children go to meet each share.
     ``few_matches`` promises that there is no such key, which saves looking for one.
     """
-    return _Parent(parent, parent_key, columns, few_matches).added_to(df, key)
+    return _Parent(parent, parent_key, columns, few_matches).added_to(df, key, crowds)
 
 
 def enrich(
     master: DataFrame, key: str, sources: Sequence[tuple[DataFrame, str, Sequence[str]]]
 ) -> DataFrame:
     """Look one key up in several ``(table, its key, columns)`` sources."""
-    return _look_up_all(master, [(key, *source) for source in sources])
+    return _look_up_all(master, [(key, *source) for source in sources], [NO_CROWDS] * len(sources))
 
 
 def resolve_keys(fact: DataFrame, dimensions: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
@@ -145,7 +148,8 @@ def resolve_keys(fact: DataFrame, dimensions: Sequence[tuple[str, DataFrame, str
 
     All dimension columns are offered; only those selected later are read and joined.
     """
-    return _look_up_all(fact, [(key, rows, own, rows.columns) for key, rows, own in dimensions])
+    lookups = [(key, rows, own, rows.columns) for key, rows, own in dimensions]
+    return _look_up_all(fact, lookups, key_crowds(fact, *(key for key, *_ in dimensions)))
 
 
 def unmatched(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:

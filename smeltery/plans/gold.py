@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from smeltery import schemas
 from smeltery.functions.text import prefer_source
-from smeltery.operators.joins import enrich, lookup, resolve_keys
+from smeltery.operators.joins import enrich, key_crowds, lookup, resolve_keys
 from smeltery.operators.numbering import surrogate_key, unique_key
 from smeltery.operators.rows import current_rows, project
 from smeltery.runtime import in_parallel
@@ -152,5 +152,6 @@ class Star:
         for dimension, key in ((self.customers, "customer_key"), (self.products, "product_key")):
             offered = set(dimension.columns) - set(lines.columns)
             if wanted := [name for name in attributes if name in offered]:
-                lines = lookup(lines, key, dimension, key, wanted, few_matches=True)
+                (crowds,) = key_crowds(self.lines, key)
+                lines = lookup(lines, key, dimension, key, wanted, few_matches=True, crowds=crowds)
         return lines.select(*FACT_COLUMNS, *attributes)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from smeltery.operators import skew
-from smeltery.queries import models, quality
+from smeltery.queries import models, quality, reports
 from tests.support import bag, expected, write_tables
 
 START = datetime(2022, 1, 1)
@@ -118,3 +118,13 @@ def stages_of(spark, folder: str, query: Callable) -> list[Stage]:
 def test_the_quarantine_divides_a_walk_in_account(spark, walk_in_shop):
     stages = stages_of(spark, walk_in_shop, quality.quarantine_sales)
     assert max(stage.most_rows_in_a_task for stage in stages) < LINES / 3
+
+
+def assert_small_tasks(stages: list[Stage]) -> None:
+    """No task takes the walk-in account whole, and the tasks outnumber the session's setting."""
+    assert max(stage.most_rows_in_a_task for stage in stages) < LINES / 3
+    assert max(stage.tasks for stage in stages if stage.most_rows_in_a_task) >= 40
+
+
+def test_the_product_report_counts_in_small_tasks(spark, walk_in_shop):
+    assert_small_tasks(stages_of(spark, walk_in_shop, reports.report_products))
