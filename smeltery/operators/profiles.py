@@ -11,9 +11,8 @@ from smeltery.functions.text import is_blank, prefer_source, text_format
 from smeltery.operators.checks import check_measures, count_by
 from smeltery.operators.joins import join_groups
 from smeltery.operators.numbering import running_totals
-from smeltery.operators.rows import union_all
-from smeltery.runtime import small_frame
-from smeltery.schemas import INT, TEXT, table
+from smeltery.operators.rows import union_labelled
+from smeltery.schemas import TEXT
 
 
 def profile_domain(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -51,66 +50,40 @@ def profile_repairs(df: DataFrame, amount: str, quantity: str, price: str) -> Da
     return repairs.orderBy(*measures)
 
 
-def _cells(name: str, df: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """One row per cell of a table, its value in the column ``slot<i>`` for its type."""
-    cells = []
-    for place, field in enumerate(df.schema):
-        own = field.dataType.simpleString()
-        values = (f"`{field.name}`" if kind == own else f"CAST(NULL AS {kind})" for kind in slots)
-        cells.append(f"{place}, {', '.join(values)}")
-    names = ", ".join(f"slot{number}" for number in range(len(slots)))
-    stacked = df.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, {names})")
-    return count_by(stacked, stacked.columns).withColumn("table_name", F.lit(name))
+def _profile_column(df: DataFrame, name: str) -> DataFrame:
+    """One row of statistics, which all follow from the count of each value."""
+    kind = df.schema[name].dataType
+    value, rows = F.col("value"), F.col("row_count")
+    text = value if kind == TEXT else F.lit(None).cast(TEXT)
+
+    def written(extreme: Column) -> Column:
+        whole = extreme.cast(TEXT)
+        is_timestamp = kind.simpleString().startswith("timestamp")
+        return F.substring_index(whole, ".", 1) if is_timestamp else whole
+
+    return count_by(df, [F.col(f"`{name}`").alias("value")]).agg(
+        total(rows).alias("row_count"),
+        total(F.when(value.isNull(), rows)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        total(F.when(is_blank(text), rows)).alias("blank_count"),
+        F.max(F.length(text)).alias("max_length"),
+        written(F.min(value)).alias("min_value"),
+        written(F.max(value)).alias("max_value"),
+    )
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Completeness, exact distinct count, length and range of every column of every table.
 
-    Each table is scanned once. Its cells are counted per column and value, keeping their types
-    so that each sorts in its own order, and all statistics follow from those counts.
+    Each column is read once and on its own, which suits tables that are stored by column. A task
+    then holds only its share of one column's values, and nothing is sorted.
     """
-    kinds = {field.dataType.simpleString() for df in tables.values() for field in df.schema}
-    slots = ["string", *sorted(kinds - {"string"})]
-    values = [F.col(f"slot{number}") for number in range(len(slots))]
-    present = F.coalesce(*(F.when(value.isNotNull(), True) for value in values), F.lit(False))
-    rows = F.col("row_count")
-
-    def extreme(pick) -> Column:
-        texts = (pick(value).cast("string") for value in values)
-        return F.coalesce(
-            *(
-                F.substring_index(text, ".", 1) if kind.startswith("timestamp") else text
-                for kind, text in zip(slots, texts, strict=True)
-            )
-        )
-
-    counts = {
-        "row_count": F.sum(rows),
-        "null_count": total(F.when(~present, rows)),
-        "distinct_count": F.count_if(present),
-        "blank_count": total(F.when(is_blank(values[0]), rows)),
-    }
-    statistics = (
-        union_all(_cells(name, df, slots) for name, df in tables.items())
-        .groupBy("table_name", "place")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.max(F.length(values[0])).alias("max_length"),
-            extreme(F.min).alias("min_value"),
-            extreme(F.max).alias("max_value"),
-        )
-    )
-    columns = small_frame(
-        statistics.sparkSession,
-        (
-            {"table_name": name, "place": place, "column_name": column}
-            for name, df in tables.items()
-            for place, column in enumerate(df.columns)
-        ),
-        table(table_name=TEXT, place=INT, column_name=TEXT),
-    )
-    profile = columns.join(statistics, ["table_name", "place"], "left")
-    return profile.fillna(0, list(counts)).drop("place")
+
+    def profile(df: DataFrame) -> DataFrame:
+        columns = {name: _profile_column(df, name) for name in df.columns}
+        return union_labelled("column_name", columns)
+
+    return union_labelled("table_name", {name: profile(df) for name, df in tables.items()})
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from smeltery.operators import skew
 from smeltery.queries import models, quality, reports
-from tests.support import bag, expected, write_tables
+from tests.support import bag, expected, final_plan, write_tables
 
 START = datetime(2022, 1, 1)
 
@@ -128,3 +128,9 @@ def assert_small_tasks(stages: list[Stage]) -> None:
 
 def test_the_product_report_counts_in_small_tasks(spark, walk_in_shop):
     assert_small_tasks(stages_of(spark, walk_in_shop, reports.report_products))
+
+
+def test_profiling_does_not_sort_the_distinct_values(spark, awkward_folder):
+    profile = quality.profile_columns(spark, awkward_folder)
+    assert "Sort [" not in final_plan(profile)
+    assert bag(profile) == bag(expected(awkward_folder, "profile_columns"))
