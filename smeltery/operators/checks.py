@@ -17,6 +17,7 @@ from smeltery.functions.measures import inconsistent_measures, missing_or_negati
 from smeltery.functions.text import is_padded, padded_side
 from smeltery.operators.joins import Link, business_key, not_in, unmatched
 from smeltery.operators.rows import drop_null_keys, project, union_all
+from smeltery.operators.skew import NO_CROWDS, Crowds
 
 
 def count_by(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
@@ -86,14 +87,14 @@ def check_date_range(df: DataFrame, name: str, earliest: date, latest: date) ->
     return df.filter(~F.col(name).between(earliest, latest)).select(name).distinct()
 
 
-def check_references(link: Link, null_aware: bool = False) -> DataFrame:
+def check_references(link: Link, null_aware: bool = False, crowds: Crowds = NO_CROWDS) -> DataFrame:
     """The child rows whose key is missing from the parent.
 
     Null keys are ignored on both sides. With ``null_aware`` they act as in SQL's ``NOT IN``,
-    where a single null parent key hides every orphan.
+    where a single null parent key hides every orphan. ``crowds`` are the child's hot keys.
     """
     if null_aware:
-        return not_in(*link)
+        return not_in(*link, crowds)
     return unmatched(*link._replace(child=drop_null_keys(link.child, [link.child_key])))
 
 

@@ -152,9 +152,11 @@ def resolve_keys(fact: DataFrame, dimensions: Sequence[tuple[str, DataFrame, str
     return _look_up_all(fact, lookups, key_crowds(fact, *(key for key, *_ in dimensions)))
 
 
-def unmatched(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def unmatched(
+    df: DataFrame, key: str, parent: DataFrame, parent_key: str, crowds: Crowds = NO_CROWDS
+) -> DataFrame:
     """The rows whose key is null or is not in the parent."""
-    return _join(df, key, _keyed(parent, parent_key).distinct(), "left_anti")
+    return _join(df, key, _keyed(parent, parent_key).distinct(), "left_anti", crowds)
 
 
 def flag_unmatched(
@@ -170,7 +172,9 @@ def flag_unmatched(
     return joined.select(*df.columns, F.isnull(_PARENT_KEY).alias(name))
 
 
-def not_in(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def not_in(
+    df: DataFrame, key: str, parent: DataFrame, parent_key: str, crowds: Crowds = NO_CROWDS
+) -> DataFrame:
     """The rows for which SQL's ``key NOT IN (SELECT parent_key FROM parent)`` is true.
 
     An empty parent keeps every row, and one null parent key keeps none. Spark's own ``NOT IN``
@@ -178,7 +182,7 @@ def not_in(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataF
     """
     has_null = parent.agg(F.bool_or(F.isnull(parent_key))).scalar()
     certain = F.when(~has_null, F.isnotnull(key)).otherwise(has_null.isNull())
-    return unmatched(df, key, parent, parent_key).filter(certain)
+    return unmatched(df, key, parent, parent_key, crowds).filter(certain)
 
 
 def join_groups(

@@ -121,9 +121,12 @@ def sales_links(bronze: Tables, silver: Tables) -> dict[str, Link]:
 def sales_references(bronze: Tables, silver: Tables, null_aware: bool = False) -> DataFrame:
     """Raw order lines, once for each of their product and customer that silver lacks."""
     links = sales_links(bronze, silver)
-    return union_labelled(
-        "missing", {name: checks.check_references(link, null_aware) for name, link in links.items()}
-    )
+    crowds = key_crowds(bronze.sales, *(link.child_key for link in links.values()))
+    orphans = {
+        name: checks.check_references(link, null_aware, own)
+        for (name, link), own in zip(links.items(), crowds, strict=True)
+    }
+    return union_labelled("missing", orphans)
 
 
 def key_alignment(bronze: Tables, silver: Tables, null_aware: bool = False) -> DataFrame:

@@ -134,3 +134,8 @@ def test_profiling_does_not_sort_the_distinct_values(spark, awkward_folder):
     profile = quality.profile_columns(spark, awkward_folder)
     assert "Sort [" not in final_plan(profile)
     assert bag(profile) == bag(expected(awkward_folder, "profile_columns"))
+
+
+def test_the_null_aware_check_divides_a_walk_in_account(spark, walk_in_shop):
+    stages = stages_of(spark, walk_in_shop, quality.check_certain_orphan_sales)
+    assert max(stage.most_rows_in_a_task for stage in stages) < LINES / 3
