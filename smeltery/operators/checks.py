@@ -95,7 +95,7 @@ def check_references(link: Link, null_aware: bool = False, crowds: Crowds = NO_C
     """
     if null_aware:
         return not_in(*link, crowds)
-    return unmatched(*link._replace(child=drop_null_keys(link.child, [link.child_key])))
+    return unmatched(*link._replace(child=drop_null_keys(link.child, [link.child_key])), crowds)
 
 
 def count_orphans(link: Link) -> DataFrame:

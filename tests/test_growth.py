@@ -139,3 +139,8 @@ def test_profiling_does_not_sort_the_distinct_values(spark, awkward_folder):
 def test_the_null_aware_check_divides_a_walk_in_account(spark, walk_in_shop):
     stages = stages_of(spark, walk_in_shop, quality.check_certain_orphan_sales)
     assert max(stage.most_rows_in_a_task for stage in stages) < LINES / 3
+
+
+def test_the_reference_check_divides_a_walk_in_account(spark, walk_in_shop):
+    stages = stages_of(spark, walk_in_shop, quality.check_sales_references)
+    assert max(stage.most_rows_in_a_task for stage in stages) < LINES / 3
