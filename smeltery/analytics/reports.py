@@ -39,13 +39,14 @@ def _totals(*names: str) -> list[Column]:
 def customer_report(star: Star, as_of: date) -> DataFrame:
     """Age, orders, spend and recency of every customer, buyer or not."""
     counts = ["line_count", "order_count", "product_count", "quantity", "sales_amount"]
-    bought = star.sales.groupBy("customer_key").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_number").alias("order_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        *_totals("quantity", "sales_amount"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+    bought = summarize(
+        star.sales,
+        "customer_key",
+        {"order_count": "order_number", "product_count": "product_key"},
+        line_count=(total, F.lit(1)),
+        **_UNITS_AND_MONEY,
+        first_order_date=(F.min, "order_date"),
+        last_order_date=(F.max, "order_date"),
     )
     return (
         star.customers.join(bought, "customer_key", "left")

@@ -144,3 +144,7 @@ def test_the_null_aware_check_divides_a_walk_in_account(spark, walk_in_shop):
 def test_the_reference_check_divides_a_walk_in_account(spark, walk_in_shop):
     stages = stages_of(spark, walk_in_shop, quality.check_sales_references)
     assert max(stage.most_rows_in_a_task for stage in stages) < LINES / 3
+
+
+def test_the_customer_report_counts_in_small_tasks(spark, walk_in_shop):
+    assert_small_tasks(stages_of(spark, walk_in_shop, reports.report_customers))
