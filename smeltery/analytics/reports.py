@@ -16,6 +16,7 @@ from smeltery.operators.history import top_per_key
 from smeltery.operators.joins import join_groups
 from smeltery.operators.numbering import running_totals
 from smeltery.operators.rows import drop_null_keys, project, union_all
+from smeltery.operators.skew import deal
 from smeltery.operators.summaries import summarize
 from smeltery.plans.gold import Star
 from smeltery.plans.sales import with_product_version
@@ -29,6 +30,9 @@ AMOUNT_BY_LINE = {
     "unknown_amount": UNKNOWN,
 }
 
+# The cube's tasks are sized for this many combinations of year and category for each customer.
+CELLS_PER_CUSTOMER = 20
+
 _UNITS_AND_MONEY = {name: (total, name) for name in ("quantity", "sales_amount")}
 
 
@@ -142,8 +146,8 @@ def sales_cube(star: Star) -> DataFrame:
         .withColumn("order_year", F.year("order_date"))
         .groupBy("customer_key", *axes)
         .agg(F.count("*").alias("line_count"), *_totals("sales_amount"))
-        .repartition("customer_key")
     )
+    per_buyer = deal(per_buyer, star.customers.count() * CELLS_PER_CUSTOMER, "customer_key")
     sums = _totals("line_count", "sales_amount")
     per_level = (
         _also_totalled(per_buyer, all_years="order_year", all_categories="category")

@@ -148,3 +148,7 @@ def test_the_reference_check_divides_a_walk_in_account(spark, walk_in_shop):
 
 def test_the_customer_report_counts_in_small_tasks(spark, walk_in_shop):
     assert_small_tasks(stages_of(spark, walk_in_shop, reports.report_customers))
+
+
+def test_the_cube_counts_in_small_tasks(spark, walk_in_shop):
+    assert_small_tasks(stages_of(spark, walk_in_shop, reports.report_sales_cube))
