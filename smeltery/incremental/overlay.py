@@ -5,19 +5,25 @@ all of it. Each change is appended to an overlay instead, under a number that ri
 writes is in proportion to the change alone. A reader takes each group from the last change that
 names it, or else from the base. Once the overlay has grown to a share of the base, the next
 change folds the two together.
+
+Of a large base, only the rows that a Bloom filter of the wanted keys lets through are joined.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.bloom import may_be_among
 from smeltery.operators.joins import join_groups, rows_in_groups, rows_outside_groups
 from smeltery.operators.rows import union_all
 from smeltery.sources.store import Contents, TableStore
 
 COMPACTION_SHARE = 0.25
 
+# A base of up to this size is joined whole sooner than a Bloom filter is built for it.
+SMALL_BASE_BYTES = 8 << 20
+
 
 class OverlayTable:
     """Table ``name`` of a store, changed in groups of rows that are equal in ``keys``.
@@ -44,15 +50,21 @@ class OverlayTable:
 
     def rows(self) -> DataFrame:
         """The table's committed rows."""
-        return self._rows(lambda rows: rows)
+        return self._rows(None)
 
     def rows_of(self, groups: DataFrame) -> DataFrame:
         """The committed rows of the groups that occur in ``groups``."""
-        return self._rows(lambda rows: rows_in_groups(rows, groups, self._keys))
+        return self._rows(groups)
 
-    def _rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _rows(self, groups: DataFrame | None) -> DataFrame:
         """Narrowing the base first spares most of it the join with the overlay."""
-        base = narrow(self._store.read(self._base))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows if groups is None else rows_in_groups(rows, groups, self._keys)
+
+        base = self._store.read(self._base)
+        if groups is not None:
+            base = narrow(base.filter(self._may_be_in(groups)))
         if not self._store.tables[self._overlay].folders:
             return base
         overlay = self._store.read(self._overlay)
@@ -60,7 +72,19 @@ class OverlayTable:
         last = changes.groupBy(*self._keys).agg(F.max("change_no").alias("change_no"))
         changes = join_groups(changes, last, [*self._keys, "change_no"], "left_semi")
         present = changes.filter("is_row").drop("is_row", "change_no")
-        return rows_outside_groups(base, overlay, self._keys).unionByName(present)
+        in_doubt = self._may_be_in(overlay) if groups is None else F.lit(True)
+        kept = rows_outside_groups(base.filter(in_doubt), overlay, self._keys)
+        return base.filter(~in_doubt).unionByName(kept).unionByName(present)
+
+    def _may_be_in(self, groups: DataFrame) -> Column:
+        """True for every base row whose group occurs in ``groups``, and for some others."""
+        if self._store.size(self._base) <= SMALL_BASE_BYTES:
+            return F.lit(True)
+        stored = self._store.tables[self._base].schema
+        # Equal values of different types have different hashes.
+        if any(groups.schema[key].dataType != stored[key].dataType for key in self._keys):
+            return F.lit(True)
+        return may_be_among(groups.select(*self._keys), *self._keys)
 
     def replace_all(self, rows: DataFrame) -> dict[str, Contents]:
         """Write the whole table anew."""

@@ -2,51 +2,14 @@
 
 A verdict on a minority of documents has to meet their texts again. A plain join would shuffle
 the whole corpus for that, and a broadcast of the verdicts would grow with it. A Bloom filter of
-bounded size picks the rows that may have a verdict, and only those are shuffled. The filter is
-the value of a scalar subquery, so the test is part of the scan and needs no Python worker.
+bounded size picks the rows that may have a verdict, and only those are shuffled.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# The filter never exceeds this many 64-bit words, which is 32 MB.
-MAX_WORDS = 1 << 22
-_KEYS_PER_WORD = 4
-_SATURATED_KEYS_PER_WORD = 48
-# A key sets three bits of one word. These are the places of its hash that choose them.
-_BIT_CHOICES = (40, 48, 56)
-
-
-def _place_and_bits(columns: Sequence[Column | str], words: int) -> tuple[Column, Column]:
-    """Which of the filter's ``words`` stands for a key, and the bits that the key sets in it."""
-    hashed, one = F.xxhash64(*columns), F.lit(1).cast("bigint")
-    choices = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in _BIT_CHOICES)
-    first, second, third = (F.call_function("shiftleft", one, choice) for choice in choices)
-    return F.pmod(hashed, F.lit(words)).cast("int"), first.bitwiseOR(second).bitwiseOR(third)
-
-
-def may_be_among(keys: DataFrame, *columns: Column | str, max_words: int = MAX_WORDS) -> Column:
-    """True where ``columns`` equal a row of ``keys``, nulls included, and for 1% of the rest.
-
-    More keys than the filter can hold let more of the rest through, never fewer of the matches.
-    ``keys`` is read twice, and its columns must have the types of ``columns``.
-    """
-    count = keys.count()
-    if not 0 < count <= max_words * _SATURATED_KEYS_PER_WORD:
-        return F.lit(count > 0)
-    words = np.zeros(min(count // _KEYS_PER_WORD + 1, max_words), np.int64)
-    place, bits = _place_and_bits(keys.columns, len(words))
-    filled = keys.groupBy(place).agg(F.bit_or(bits)).toArrow()
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    one_row = pa.table({"unset": pa.ListArray.from_arrays([0, len(words)], ~words)})
-    unset = keys.sparkSession.createDataFrame(one_row).scalar()
-
-    place, bits = _place_and_bits(columns, len(words))
-    return F.get(unset, place).bitwiseAND(bits) == 0
+from smeltery.operators.bloom import may_be_among
 
 
 def sparse_join(docs: DataFrame, verdicts: DataFrame, on: Sequence[str], how: str) -> DataFrame:

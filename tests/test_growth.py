@@ -9,8 +9,9 @@ from typing import NamedTuple
 import pyarrow.parquet as pq
 import pytest
 
+from smeltery.incremental import overlay
 from smeltery.operators import skew
-from smeltery.queries import models, quality, reports
+from smeltery.queries import incremental, models, quality, reports
 from tests.support import bag, expected, final_plan, write_tables
 
 START = datetime(2022, 1, 1)
@@ -152,3 +153,21 @@ def test_the_customer_report_counts_in_small_tasks(spark, walk_in_shop):
 
 def test_the_cube_counts_in_small_tasks(spark, walk_in_shop):
     assert_small_tasks(stages_of(spark, walk_in_shop, reports.report_sales_cube))
+
+
+def test_a_small_change_leaves_most_stored_rows_unshuffled(spark, store, configure, monkeypatch):
+    monkeypatch.setattr(overlay, "SMALL_BASE_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = overlay.OverlayTable(store, "rows", ["k"])
+    store.commit(table.replace_all(spark.range(LINES).selectExpr("nullif(id, 0) AS k", "0 AS v")))
+    change = spark.range(20).selectExpr("nullif(id, 0) AS k", "1 AS v")
+    store.commit(table.replace_groups(change, change))
+    found, stages = measured(spark, lambda: [bag(table.rows_of(change)), bag(table.rows())])
+    assert found == [bag(change), bag((k or None, int(k < 20)) for k in range(LINES))]
+    assert sum(stage.rows_shuffled for stage in stages) < LINES / 10
+
+
+@pytest.mark.parametrize("query", [incremental.update_sales_totals, incremental.update_warehouse])
+def test_merging_through_a_bloom_filter_loses_no_row(spark, awkward_folder, monkeypatch, query):
+    monkeypatch.setattr(overlay, "SMALL_BASE_BYTES", 0)
+    assert bag(query(spark, awkward_folder)) == bag(expected(awkward_folder, query.__name__))
