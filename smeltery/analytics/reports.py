@@ -101,16 +101,15 @@ def product_report(star: Star) -> DataFrame:
 
 def monthly_sales(star: Star) -> DataFrame:
     """Sales per month, with the year to date, the month before and the same month last year."""
-    months = (
-        star.sales.groupBy(month_start("order_date").alias("order_month"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
-            *_totals("quantity", "sales_amount"),
-        )
-        .filter(F.isnotnull("order_month"))
-    )
+    dated = star.sales.withColumn("order_month", month_start("order_date"))
+    distinct = {"order_count": "order_number", "customer_count": "customer_key"}
+    months = summarize(
+        drop_null_keys(dated, ["order_month"]),
+        "order_month",
+        distinct,
+        line_count=(total, F.lit(1)),
+        **_UNITS_AND_MONEY,
+    ).select("order_month", "line_count", *distinct, *_UNITS_AND_MONEY)
     # These windows see one row per calendar month, however many lines there are.
     calendar = Window.orderBy(F.year("order_month") * 12 + F.month("order_month"))
     this_year = Window.partitionBy(F.year("order_month")).orderBy("order_month")

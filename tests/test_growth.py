@@ -171,3 +171,7 @@ def test_a_small_change_leaves_most_stored_rows_unshuffled(spark, store, configu
 def test_merging_through_a_bloom_filter_loses_no_row(spark, awkward_folder, monkeypatch, query):
     monkeypatch.setattr(overlay, "SMALL_BASE_BYTES", 0)
     assert bag(query(spark, awkward_folder)) == bag(expected(awkward_folder, query.__name__))
+
+
+def test_the_monthly_report_counts_in_small_tasks(spark, walk_in_shop):
+    assert_small_tasks(stages_of(spark, walk_in_shop, reports.report_sales_monthly))
