@@ -16,7 +16,7 @@ from smeltery.plans.refresh import FULL_LOAD, publish_gold
 from smeltery.runtime import scratch_space
 from smeltery.sources.store import TableStore
 from smeltery.sources.tables import Tables
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.warehouse import COMPRESSION, Warehouse
 
 MERGED_TABLES = {
     schemas.CUSTOMERS: CustomerTable,
@@ -48,7 +48,7 @@ def update_warehouse(
 
     def merged(table: str) -> DataFrame:
         root = f"{warehouse.root}/merged/{warehouse.silver.marks[FULL_LOAD]}/{table}"
-        store = TableStore(warehouse.spark, root)
+        store = TableStore(warehouse.spark, root, COMPRESSION)
         target = MERGED_TABLES[table](store)
         if not store.tables:
             target.start(bronze[table])

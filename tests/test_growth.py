@@ -173,5 +173,16 @@ def test_merging_through_a_bloom_filter_loses_no_row(spark, awkward_folder, monk
     assert bag(query(spark, awkward_folder)) == bag(expected(awkward_folder, query.__name__))
 
 
+def test_updating_the_warehouse_does_not_shuffle_the_order_lines(
+    spark, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr(overlay, "SMALL_BASE_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = [(f"ON{n // 3}", n % 211, n // 3 % 1009) for n in range(260_000)]
+    folder = shop(tmp_path, lines, customers=1000, products=205)
+    stages = stages_of(spark, folder, incremental.update_warehouse)
+    assert sum(stage.rows_shuffled for stage in stages) < len(lines) / 2
+
+
 def test_the_monthly_report_counts_in_small_tasks(spark, walk_in_shop):
     assert_small_tasks(stages_of(spark, walk_in_shop, reports.report_sales_monthly))
